@@ -85,7 +85,7 @@ def parse_local_time(text: Column | str, offset_ms: int = LOCAL_OFFSET_MS) -> Co
 
 def completed_years(birthday: Column | str, as_of: str) -> Column:
     """Whole years from a ``yyyy-MM-dd`` birthday text to the date ``as_of``."""
-    b = F.try_to_date(_col(birthday), F.lit("yyyy-MM-dd"))
+    b = F.try_to_date(_col(birthday), "yyyy-MM-dd")
     a = F.lit(as_of).cast("date")
     before_birthday = (F.month(a) < F.month(b)) | (
         (F.month(a) == F.month(b)) & (F.dayofmonth(a) < F.dayofmonth(b))

@@ -16,15 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Timestamps in topics keep microseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_topic(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("timestampFormat", TIMESTAMP_FORMAT)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.json(path)
 
 
 def read_topic(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).json(path).select(*schema.fieldNames())
+    return (
+        spark.read.schema(schema)
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .json(path)
+        .select(*schema.fieldNames())
+    )
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists") -> None:
