@@ -92,27 +92,30 @@ def _array_of(v: Column, path: str, make) -> Column:
     return F.transform(arr, make)
 
 
-def clean_events(app_log: DataFrame) -> DataFrame:
-    """One row per clean message with every field the jobs read.
-
-    Columns: log_id, arrived_at, mid, ts, uid, vc, ch, ar, claimed (the sent
-    is_new), os, md, ba, has_start (present and not null), start_nonempty
-    (also not an empty string), has_error, page_is_object, page_id,
-    last_page_id, item, item_type, during_time, source_type, the start timings,
-    error_code, msg, displays and actions (arrays of structs).
+def extract_events(parsed: DataFrame, arrays_as_json: bool = False) -> DataFrame:
+    """Typed fields of parsed clean messages (no de-duplication).
 
-    Fields are extracted before the copies are removed, so the shuffle on
-    ``log_id`` carries only the typed columns a query keeps (Catalyst prunes
-    the rest), never the raw line.
+    With ``arrays_as_json`` the ``displays`` and ``actions`` arrays are kept as
+    JSON text (``displays_json``, ``actions_json``) so they can pass through
+    steps that take flat rows; ``expand_arrays`` turns them back.
     """
-    p = parse_messages(app_log).filter("is_clean")
     v = F.col("v")
     start_kind = V.json_type(v, "$.start")
     has_start = V.is_present(v, "$.start")
     start_nonempty = has_start & ~(
         (start_kind == "STRING") & (F.coalesce(V.text(v, "$.start"), F.lit("")) == "")
     )
-    events = p.select(
+    if arrays_as_json:
+        arrays = [
+            F.to_json(V.node(v, "$.displays")).alias("displays_json"),
+            F.to_json(V.node(v, "$.actions")).alias("actions_json"),
+        ]
+    else:
+        arrays = [
+            _array_of(v, "$.displays", _display_struct).alias("displays"),
+            _array_of(v, "$.actions", _action_struct).alias("actions"),
+        ]
+    return parsed.select(
         "log_id",
         "arrived_at",
         "mid",
@@ -142,10 +145,34 @@ def clean_events(app_log: DataFrame) -> DataFrame:
         V.integer(v, "$.start.open_ad_skip_ms").alias("open_ad_skip_ms"),
         V.integer(v, "$.error.error_code").alias("error_code"),
         V.text(v, "$.error.msg").alias("msg"),
-        _array_of(v, "$.displays", _display_struct).alias("displays"),
-        _array_of(v, "$.actions", _action_struct).alias("actions"),
+        *arrays,
     )
-    return events.dropDuplicates(["log_id"])
+
+
+def expand_arrays(events: DataFrame) -> DataFrame:
+    """Turn ``displays_json``/``actions_json`` back into arrays of structs."""
+    d = V.parse_json("displays_json")
+    a = V.parse_json("actions_json")
+    return events.withColumn("displays", _array_of(d, "$", _display_struct)).withColumn(
+        "actions", _array_of(a, "$", _action_struct)
+    ).drop("displays_json", "actions_json")
+
+
+def clean_events(app_log: DataFrame) -> DataFrame:
+    """One row per clean message with every field the jobs read.
+
+    Columns: log_id, arrived_at, mid, ts, uid, vc, ch, ar, claimed (the sent
+    is_new), os, md, ba, has_start (present and not null), start_nonempty
+    (also not an empty string), has_error, page_is_object, page_id,
+    last_page_id, item, item_type, during_time, source_type, the start timings,
+    error_code, msg, displays and actions (arrays of structs).
+
+    Fields are extracted before the copies are removed, so the shuffle on
+    ``log_id`` carries only the typed columns a query keeps (Catalyst prunes
+    the rest), never the raw line.
+    """
+    parsed = parse_messages(app_log).filter("is_clean")
+    return extract_events(parsed).dropDuplicates(["log_id"])
 
 
 # ---------------------------------------------------------------- new flags

@@ -47,7 +47,7 @@ def traffic_measures(pages: DataFrame, exposures: DataFrame) -> DataFrame:
     return clicks.unionByName(displays).filter(F.col("sku_id").isNotNull())
 
 
-def _fact_rows(changes: DataFrame, table: str, kind: str, with_order: bool) -> DataFrame:
+def change_fact_rows(changes: DataFrame, table: str, kind: str, with_order: bool) -> DataFrame:
     a = F.col("after")
     null_long = F.lit(None).cast("long")
     amount = as_money(a["refund_amount"]) if kind == "refund" else F.lit(None).cast(MONEY)
@@ -83,12 +83,12 @@ def fact_measures(changes: DataFrame, order_wide: DataFrame, payment_wide: DataF
         F.lit(None).cast("boolean").alias("good"), F.col("payment_ts").alias("event_ts"),
     )
     parts = [
-        _fact_rows(changes, "favor_info", "favor", False),
-        _fact_rows(changes, "cart_info", "cart", False),
+        change_fact_rows(changes, "favor_info", "favor", False),
+        change_fact_rows(changes, "cart_info", "cart", False),
         orders,
         payments,
-        _fact_rows(changes, "order_refund_info", "refund", True),
-        _fact_rows(changes, "comment_info", "comment", True),
+        change_fact_rows(changes, "order_refund_info", "refund", True),
+        change_fact_rows(changes, "comment_info", "comment", True),
     ]
     out = parts[0]
     for p in parts[1:]:

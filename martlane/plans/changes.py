@@ -69,7 +69,7 @@ def routed(spark: SparkSession, source_dir: str, tables: list[str] | None = None
     return C.route(captured(spark, source_dir, tables), rules(spark, source_dir))
 
 
-def _dim_specs(spark: SparkSession, source_dir: str) -> list[dict]:
+def dimension_spec_list(spark: SparkSession, source_dir: str) -> list[dict]:
     """The dimension declarations (one per dimension table; a bounded list)."""
     specs = C.dimension_specs(rules(spark, source_dir)).limit(C.MAX_BROADCAST_RULES + 1).collect()
     if len(specs) > C.MAX_BROADCAST_RULES:
@@ -87,11 +87,11 @@ def _store_columns(spec: dict) -> list[str]:
     return [pk] + [c for c in cols if c != pk]
 
 
-def _upsert_dims(spark: SparkSession, dim_rows: DataFrame, specs: list[dict], store: DimensionStore) -> None:
+def upsert_dimensions(spark: SparkSession, dim_rows: DataFrame, specs: list[dict], store: DimensionStore) -> None:
     """Create missing dimension tables and upsert every dimension of the batch."""
     for spec in specs:
         cols = _store_columns(spec)
-        store.create(spec["sink_table"], cols)
+        store.create(spec["sink_table"], cols, spec["pk"])
         rows = dim_rows.filter(F.col("sink_table") == spec["sink_table"])
         merged = C.merge_columns(rows, cols, spec["pk"])
         store.upsert(spec["sink_table"], merged, cols, spec["pk"])
@@ -107,9 +107,9 @@ def change_route(spark: SparkSession, source_dir: str, output_dir: str | None =
     rows = routed(spark, source_dir)
     topics.write_table(rows, f"{out}/routed")
     written = topics.read_table(spark, f"{out}/routed", rows.schema)
-    specs = _dim_specs(spark, source_dir)
+    specs = dimension_spec_list(spark, source_dir)
     store = DimensionStore(spark, f"{out}/dims")
-    _upsert_dims(spark, written.filter(F.col("sink_kind") == "dim"), specs, store)
+    upsert_dimensions(spark, written.filter(F.col("sink_kind") == "dim"), specs, store)
     facts = written.filter(F.col("sink_kind") == "fact").select(
         "sink_table", F.to_json("data").alias("value")
     )
@@ -124,7 +124,7 @@ def dim_route_v2(spark: SparkSession, source_dir: str, output_dir: str | None =
     topics.write_table(rows, f"{out}/routed")
     written = topics.read_table(spark, f"{out}/routed", rows.schema)
     store = DimensionStore(spark, f"{out}/dims")
-    _upsert_dims(spark, written, _dim_specs(spark, source_dir), store)
+    upsert_dimensions(spark, written, dimension_spec_list(spark, source_dir), store)
     return written.select("change_id", "table_name", "type", "sink_table", "data")
 
 
@@ -133,8 +133,8 @@ def dim_table_create(spark: SparkSession, source_dir: str, output_dir: str | Non
     out = output_dir or run_dir(spark, "dim_table_create")
     specs_df = C.dimension_specs(rules(spark, source_dir))
     store = DimensionStore(spark, f"{out}/dims")
-    for spec in _dim_specs(spark, source_dir):
-        store.create(spec["sink_table"], _store_columns(spec))
+    for spec in dimension_spec_list(spark, source_dir):
+        store.create(spec["sink_table"], _store_columns(spec), spec["pk"])
     return specs_df
 
 

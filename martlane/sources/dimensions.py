@@ -7,7 +7,10 @@ version becomes visible whole or not at all, readers never see a half-written
 upsert, and a failed writer leaves only an uncommitted folder behind.
 
 All dimension columns are strings; the key column is named by the rule
-(``id`` unless it says otherwise).  Rows are never deleted.
+(``id`` unless it says otherwise).  Rows are never deleted.  Beside each column
+the table keeps the commit sequence (``change_id``) of the change that wrote
+it, so a change captured late never overwrites a newer value, whatever the
+batch boundaries.
 """
 
 from __future__ import annotations
@@ -17,12 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v="
+SEQ_PREFIX = "__seq__"
 
 
 def string_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
+def stored_schema(columns: list[str], pk: str) -> T.StructType:
+    fields = [T.StructField(c, T.StringType(), True) for c in columns]
+    fields += [T.StructField(SEQ_PREFIX + c, T.LongType(), True) for c in columns if c != pk]
+    return T.StructType(fields)
+
+
 class DimensionStore:
     """Dimension tables under one root folder."""
 
@@ -60,45 +70,57 @@ class DimensionStore:
     def _version_path(self, table: str, version: int) -> str:
         return f"{self.path(table)}/{VERSION_PREFIX}{version:08d}"
 
-    def create(self, table: str, columns: list[str]) -> bool:
+    def create(self, table: str, columns: list[str], pk: str = "id") -> bool:
         """Create an empty table when absent; an existing table is never altered."""
         if self.exists(table):
             return False
-        empty = self.spark.createDataFrame([], string_schema(columns))
+        empty = self.spark.createDataFrame([], stored_schema(columns, pk))
         empty.write.mode("errorifexists").parquet(self._version_path(table, 0))
         return True
 
-    def current(self, table: str) -> DataFrame | None:
+    def _stored(self, table: str) -> DataFrame | None:
         versions = self.versions(table)
         if not versions:
             return None
         return self.spark.read.parquet(self._version_path(table, versions[-1]))
 
+    def current(self, table: str) -> DataFrame | None:
+        """The newest committed version, without the sequence columns."""
+        stored = self._stored(table)
+        if stored is None:
+            return None
+        return stored.select(*[c for c in stored.columns if not c.startswith(SEQ_PREFIX)])
+
     def upsert(self, table: str, merged: DataFrame, columns: list[str], pk: str = "id") -> DataFrame:
         """Apply merged changes (from ``merge_columns``) and publish a new version.
 
-        A column changes only where a change carried it (``<col>__seq`` not
-        null); an explicit null clears it.  Returns the new version.
+        A column takes the change's value where the change carried it with a
+        larger commit sequence than the stored one; an explicit null clears
+        it.  Returns the new version without its sequence columns.
         """
         versions = self.versions(table)
-        current = self.current(table)
+        current = self._stored(table)
         if current is None:
-            current = self.spark.createDataFrame([], string_schema(columns))
+            current = self.spark.createDataFrame([], stored_schema(columns, pk))
         cur_cols = set(current.columns)
         c = current.alias("c")
         m = merged.alias("m")
-        joined = c.join(m, F.col(f"c.{pk}") == F.col(f"m.{pk}"), "full_outer")
-        out = [F.coalesce(F.col(f"m.{pk}"), F.col(f"c.{pk}")).alias(pk)]
+        joined = c.join(m, F.col(f"c.`{pk}`") == F.col(f"m.`{pk}`"), "full_outer")
+        out = [F.coalesce(F.col(f"m.`{pk}`"), F.col(f"c.`{pk}`")).alias(pk)]
+        seqs = []
         for col in columns:
             if col == pk:
                 continue
             old = F.col(f"c.`{col}`") if col in cur_cols else F.lit(None).cast("string")
-            out.append(
-                F.when(F.col(f"m.`{col}__seq`").isNotNull(), F.col(f"m.`{col}`"))
-                .otherwise(old)
-                .alias(col)
+            old_seq = (
+                F.col(f"c.`{SEQ_PREFIX}{col}`") if SEQ_PREFIX + col in cur_cols else F.lit(None).cast("long")
             )
+            new_seq = F.col(f"m.`{col}__seq`")
+            take = new_seq.isNotNull() & (old_seq.isNull() | (new_seq > old_seq))
+            out.append(F.when(take, F.col(f"m.`{col}`")).otherwise(old).alias(col))
+            seqs.append(F.when(take, new_seq).otherwise(old_seq).alias(SEQ_PREFIX + col))
         version = (versions[-1] + 1) if versions else 1
         path = self._version_path(table, version)
-        joined.select(*out).write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        joined.select(*out, *seqs).write.mode("errorifexists").parquet(path)
+        published = self.spark.read.parquet(path)
+        return published.select(*[c for c in published.columns if not c.startswith(SEQ_PREFIX)])

@@ -1,0 +1,127 @@
+"""Per-key state of the continuous traffic jobs (``applyInPandasWithState``).
+
+Three stateful steps follow arrival rather than event-time order, or need
+timers, and so cannot be written as built-in streaming operators:
+
+* ``flag_by_arrival``: per device, the first event to arrive fixes the anchor
+  date of the new-visitor flag; the state is that one date and never expires.
+* ``first_entry_of_day``: per (device, local date), the first session entry to
+  arrive is emitted once; the key is forgotten when the watermark passes the
+  end of the day, after which no entry for it can arrive.
+* ``bounce_watch``: per device, pending session entries wait for their
+  successor page or for the watermark to pass the entry plus the timeout.
+  Pages older than the watermark are pruned, so the buffer holds only the
+  pages that a not-yet-arrived, on-time entry could still need.
+
+Each function sees one key's rows of one micro-batch; no key's history is ever
+gathered in one place.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Functions of this module run inside Python workers; ship them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+DAY_MS = 86_400_000
+LOCAL_OFFSET_MS = 8 * 3600 * 1000
+
+FLAG_STATE = "anchor_day long"
+VISIT_STATE = "emitted boolean"
+BOUNCE_STATE = "buffer string"
+
+
+def _local_day(ts: pd.Series) -> pd.Series:
+    return (ts.astype("int64") + LOCAL_OFFSET_MS) // DAY_MS
+
+
+def flag_by_arrival(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Correct ``claimed`` into ``is_new`` by first day, in ``log_id`` order."""
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return
+    df = pd.concat(frames, ignore_index=True).sort_values("log_id", kind="stable")
+    anchor = int(state.get[0]) if state.exists else None
+    days = _local_day(df["ts"]).tolist()
+    out = []
+    for claimed, day in zip(df["claimed"].tolist(), days):
+        if anchor is None:
+            anchor = day if claimed == "1" else day - 1
+            out.append(claimed)
+        elif claimed == "1":
+            out.append("1" if day == anchor else "0")
+        else:
+            out.append(claimed)
+    state.update((anchor,))
+    df["is_new"] = out
+    yield df
+
+
+def first_entry_of_day(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the first-arriving entry of a (device, day) key once."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    frames = [p for p in pdfs if len(p)]
+    if not frames or state.exists:
+        return
+    df = pd.concat(frames, ignore_index=True).sort_values("log_id", kind="stable")
+    first = df.iloc[[0]].copy()
+    state.update((True,))
+    day_end = int(first["day_end_ms"].iloc[0])
+    watermark = state.getCurrentWatermarkMs()
+    state.setTimeoutTimestamp(max(day_end, watermark + 1))
+    yield first.drop(columns=["day_end_ms"])
+
+
+_BOUNCE_FIELDS = ["ts", "log_id", "entry", "vc", "ch", "ar", "is_new"]
+
+
+def make_bounce_watch(timeout_ms: int):
+    """State function deciding bounces with a ``timeout_ms`` event-time timeout."""
+
+    def bounce_watch(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        mid = key[0]
+        buf = json.loads(state.get[0]) if state.exists else []
+        if not state.hasTimedOut:
+            for p in pdfs:
+                for rec in p[_BOUNCE_FIELDS].itertuples(index=False):
+                    buf.append([int(rec.ts), int(rec.log_id), bool(rec.entry), rec.vc, rec.ch,
+                                rec.ar, rec.is_new, False])
+        buf.sort(key=lambda r: (r[0], r[1]))
+        wm = state.getCurrentWatermarkMs()
+        out = []
+        for i, page in enumerate(buf):
+            ts, log_id, entry, vc, ch, ar, is_new, decided = page
+            if not entry or decided:
+                continue
+            succ = buf[i + 1] if i + 1 < len(buf) else None
+            verdict = None
+            if wm >= ts + timeout_ms:
+                verdict = succ is None or succ[0] - ts >= timeout_ms or succ[2]
+            elif succ is not None and wm >= succ[0]:
+                verdict = succ[0] - ts >= timeout_ms or succ[2]
+            if verdict is None:
+                continue
+            page[7] = True
+            if verdict:
+                out.append((log_id, mid, ts, vc, ch, ar, is_new))
+        # Keep undecided entries and every page an on-time entry could still need.
+        buf = [p for p in buf if (p[2] and not p[7]) or p[0] >= wm]
+        if buf:
+            state.update((json.dumps(buf),))
+            pending = [p[0] + timeout_ms for p in buf if p[2] and not p[7]]
+            nxt = min(pending) if pending else max(p[0] for p in buf) + 1
+            state.setTimeoutTimestamp(max(nxt, wm + 1))
+        else:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=["log_id", "mid", "ts", "vc", "ch", "ar", "is_new"])
+
+    return bounce_watch
