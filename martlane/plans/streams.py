@@ -6,9 +6,12 @@ streaming queries until the available input is consumed, and returns what the
 final query wrote.  The same queries run unchanged against a live source; only
 the replay in front of them is specific to backfills.
 
-``slices`` sets how many micro-batches the replay is cut into.  The restart
-jobs publish part of the history, stop, publish the rest and resume every
-query from its checkpoint.
+``slices`` sets how many parts the replay is cut into.  The history is
+published one slice at a time and, after each slice, every query of the chain
+runs from its checkpoint until it has consumed what is new, as a pipeline that
+keeps up with its input would.  Each stage therefore sees the same sequence of
+micro-batches however often the chain is stopped and resumed, and a restart
+between any two slices gives exactly the uninterrupted result.
 """
 
 from __future__ import annotations
@@ -43,7 +46,7 @@ class StreamRun:
         self.source_dir = source_dir
         self.root = output_dir or run_dir(spark, name)
         self.slices = slices
-        self.files_per_batch = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+        self._edges: dict[str, list] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -53,17 +56,21 @@ class StreamRun:
 
     # -- replayed inputs
 
-    def publish_log(self, start: int = 0, stop: int | None = None) -> None:
-        replay.publish_in_order(
-            read_table(self.spark, self.source_dir, APP_LOG), "log_id", self.path("replay/app_log"),
-            self.slices, start, stop,
-        )
+    def _publish(self, name: str, df: DataFrame, order_column: str, index: int) -> None:
+        if name not in self._edges:
+            self._edges[name] = replay.plan_slices(df, order_column, self.slices)
+        replay.publish_slice(df, order_column, self._edges[name], index, self.path(f"replay/{name}"))
+
+    def publish_log(self, index: int) -> None:
+        """Publish slice ``index`` of the log history, in ``log_id`` order."""
+        self._publish("app_log", read_table(self.spark, self.source_dir, APP_LOG), "log_id", index)
 
-    def publish_changes(self, start: int = 0, stop: int | None = None) -> None:
+    def publish_changes(self, index: int) -> None:
+        """Publish slice ``index`` of snapshot and feed, in ``captured_at`` order."""
         feed = read_table(self.spark, self.source_dir, CATALOG_SNAPSHOT).unionByName(
             read_table(self.spark, self.source_dir, DB_CHANGES)
         )
-        replay.publish_in_order(feed, "captured_at", self.path("replay/changes"), self.slices, start, stop)
+        self._publish("changes", feed, "captured_at", index)
 
     def raw_log(self) -> DataFrame:
         return replay.read_replay(self.spark, self.path("replay/app_log"), SP.APP_LOG_SCHEMA)
@@ -73,7 +80,17 @@ class StreamRun:
 
     def follow(self, name: str, schema, fmt: str = "parquet") -> DataFrame:
         """Stream the output folder of an earlier query."""
-        return SP.stream_folder(self.spark, self.path(name), schema, fmt, self.files_per_batch)
+        return SP.stream_folder(self.spark, self.path(name), schema, fmt)
+
+    def drive(self, steps, log: bool = True, changes: bool = False, slices: range | None = None) -> None:
+        """Publish the history slice by slice and run ``steps`` after each."""
+        for i in slices if slices is not None else range(self.slices):
+            if log:
+                self.publish_log(i)
+            if changes:
+                self.publish_changes(i)
+            for step in steps:
+                step()
 
     # -- log chain
 
@@ -124,8 +141,13 @@ class StreamRun:
     # -- change chain
 
     def changes(self) -> DataFrame:
+        """Changes once each, de-duplicated under a capture-time watermark."""
         return SP.change_stream(self.raw_changes())
 
+    def raw_facts(self) -> DataFrame:
+        """Normalised changes for queries that watermark on event time."""
+        return SP.normalised_changes(self.raw_changes())
+
     def snapshot_dims(self) -> dict[str, DataFrame]:
         """Current dimensions, materialised once so lookups do not recompute them per batch."""
         out = {}
@@ -136,21 +158,21 @@ class StreamRun:
         return out
 
     def run_order_wide(self, dims: dict[str, DataFrame], as_of: str = O.DEFAULT_AGE_AS_OF) -> None:
-        wide = SP.order_wide_stream(self.changes(), dims, as_of)
+        wide = SP.order_wide_stream(self.raw_facts(), dims, as_of)
         SP.run_to_end(SP.file_sink(wide, self.path("order_wide"), self.checkpoint("order_wide")))
 
     def order_wide_schema(self, dims):
-        return SP.order_wide_stream(self.changes(), dims, O.DEFAULT_AGE_AS_OF).schema
+        return SP.order_wide_stream(self.raw_facts(), dims, O.DEFAULT_AGE_AS_OF).schema
 
     def order_wide(self, dims) -> DataFrame:
         return self.follow("order_wide", self.order_wide_schema(dims))
 
     def run_payment_wide(self, dims) -> None:
-        pays = SP.payment_wide_stream(self.changes(), self.order_wide(dims))
+        pays = SP.payment_wide_stream(self.raw_facts(), self.order_wide(dims))
         SP.run_to_end(SP.file_sink(pays, self.path("payment_wide"), self.checkpoint("payment_wide")))
 
     def payment_wide(self, dims) -> DataFrame:
-        schema = SP.payment_wide_stream(self.changes(), self.order_wide(dims)).schema
+        schema = SP.payment_wide_stream(self.raw_facts(), self.order_wide(dims)).schema
         return self.follow("payment_wide", schema)
 
 
@@ -167,17 +189,20 @@ def _read_json_sink(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def raw_log_archive_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                            slices: int = DEFAULT_SLICES) -> DataFrame:
-    """Continuously archive every message once into daily folders by arrival date."""
+    """Continuously archive every message once into daily folders by arrival date.
+
+    The archive query is stopped and resumed from its checkpoint after every
+    slice; the commit log of the file sink keeps each message written once.
+    """
     run = StreamRun(spark, source_dir, "raw_log_archive_stream", output_dir, slices)
-    half = max(1, slices // 2)
-    rows = SP.archive_stream(run.raw_log())
-    # Archive the first part, stop, then resume from the checkpoint for the rest.
-    run.publish_log(0, half)
-    SP.run_to_end(SP.file_sink(rows, run.path("archive"), run.checkpoint("archive"), partition_by="dt"))
-    run.publish_log(half, slices)
-    SP.run_to_end(SP.file_sink(SP.archive_stream(run.raw_log()), run.path("archive"),
-                               run.checkpoint("archive"), partition_by="dt"))
-    return _read_file_sink(spark, run.path("archive"), rows.schema)
+    schema = SP.archive_stream(run.raw_log()).schema
+
+    def archive() -> None:
+        SP.run_to_end(SP.file_sink(SP.archive_stream(run.raw_log()), run.path("archive"),
+                                   run.checkpoint("archive"), partition_by="dt"))
+
+    run.drive([archive])
+    return _read_file_sink(spark, run.path("archive"), schema)
 
 
 def _split_schema(run: StreamRun):
@@ -188,76 +213,81 @@ def log_split_stream(spark: SparkSession, source_dir: str, output_dir: str | Non
                      slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous second-generation log job: quarantine plus five event topics."""
     run = StreamRun(spark, source_dir, "log_split_stream", output_dir, slices)
-    run.publish_log()
-    run.run_quarantine()
-    run.run_events()
-    run.run_split()
+    run.drive([run.run_quarantine, run.run_events, run.run_split])
     return _read_json_sink(spark, run.path("topics"), _split_schema(run))
 
 
 def stream_restart_log_split(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                              slices: int = DEFAULT_SLICES) -> DataFrame:
-    """The continuous log job stopped after part of the history and resumed."""
-    run = StreamRun(spark, source_dir, "stream_restart_log_split", output_dir, slices)
+    """The continuous log job stopped after part of the history and resumed.
+
+    The first run stops halfway; a second ``StreamRun`` over the same folders
+    (as a restarted process would build) resumes every query from its
+    checkpoint and per-device state.
+    """
+    root = output_dir or run_dir(spark, "stream_restart_log_split")
     half = max(1, slices // 2)
-    for start, stop in ((0, half), (half, slices)):
-        run.publish_log(start, stop)
-        run.run_quarantine()
-        run.run_events()
-        run.run_split()
-    return _read_json_sink(spark, run.path("topics"), _split_schema(run))
+    first = StreamRun(spark, source_dir, "stream_restart_log_split", root, slices)
+    first.drive([first.run_quarantine, first.run_events, first.run_split], slices=range(0, half))
+    resumed = StreamRun(spark, source_dir, "stream_restart_log_split", root, slices)
+    resumed._edges = first._edges
+    resumed.drive([resumed.run_quarantine, resumed.run_events, resumed.run_split], slices=range(half, slices))
+    return _read_json_sink(spark, resumed.path("topics"), _split_schema(resumed))
 
 
 def unique_visits_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                          slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous daily unique visitors: the first-arriving entry per device and day."""
     run = StreamRun(spark, source_dir, "unique_visits_stream", output_dir, slices)
-    run.publish_log()
-    run.run_events()
-    run.run_uniques()
-    schema = run.uniques_schema()
+    run.drive([run.run_events, run.run_uniques])
     cols = ["visit_date", "mid", "log_id", "ts", "vc", "ch", "ar", "is_new"]
-    return _read_json_sink(spark, run.path("unique_visit"), schema).select(*cols)
+    return _read_json_sink(spark, run.path("unique_visit"), run.uniques_schema()).select(*cols)
 
 
 def bounce_detail_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                          slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous bounce detection with a ten-second event-time timeout."""
     run = StreamRun(spark, source_dir, "bounce_detail_stream", output_dir, slices)
-    run.publish_log()
-    run.run_events()
-    run.run_bounces()
+    run.drive([run.run_events, run.run_bounces])
     return _read_json_sink(spark, run.path("bounce"), SP.BOUNCE_SCHEMA)
 
 
+def _visitor_steps(run: StreamRun) -> list:
+    return [run.run_events, run.run_uniques, run.run_bounces, run.run_visitor_stats]
+
+
 def visitor_stats_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                          slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous ten-second visitor statistics, each closed window appended once."""
     run = StreamRun(spark, source_dir, "visitor_stats_stream", output_dir, slices)
-    run.publish_log()
-    run.visitor_chain()
+    run.drive(_visitor_steps(run))
     return SP.read_store(spark, run.path("visitor_stats"), VISITOR_COLUMNS)
 
 
 def stream_restart_stats(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                          slices: int = DEFAULT_SLICES) -> DataFrame:
     """The continuous visitor statistics stopped after part of the history and resumed."""
-    run = StreamRun(spark, source_dir, "stream_restart_stats", output_dir, slices)
+    root = output_dir or run_dir(spark, "stream_restart_stats")
     half = max(1, slices // 2)
-    for start, stop in ((0, half), (half, slices)):
-        run.publish_log(start, stop)
-        run.visitor_chain()
-    return SP.read_store(spark, run.path("visitor_stats"), VISITOR_COLUMNS)
+    first = StreamRun(spark, source_dir, "stream_restart_stats", root, slices)
+    first.drive(_visitor_steps(first), slices=range(0, half))
+    resumed = StreamRun(spark, source_dir, "stream_restart_stats", root, slices)
+    resumed._edges = first._edges
+    resumed.drive(_visitor_steps(resumed), slices=range(half, slices))
+    return SP.read_store(spark, resumed.path("visitor_stats"), VISITOR_COLUMNS)
 
 
 def keyword_stats_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                          slices: int = DEFAULT_SLICES, as_of_ms: int = S.DEFAULT_AS_OF_MS) -> DataFrame:
     """Continuous ten-second keyword counts, each closed window appended once."""
     run = StreamRun(spark, source_dir, "keyword_stats_stream", output_dir, slices)
-    run.publish_log()
-    run.run_events()
-    stats = SP.keyword_stats_stream(run.pages(), dictionary(spark, source_dir), as_of_ms)
-    SP.run_to_end(SP.batch_store_sink(stats, run.path("keyword_stats"), run.checkpoint("keyword_stats")))
+    words = dictionary(spark, source_dir)
+
+    def keywords() -> None:
+        stats = SP.keyword_stats_stream(run.pages(), words, as_of_ms)
+        SP.run_to_end(SP.batch_store_sink(stats, run.path("keyword_stats"), run.checkpoint("keyword_stats")))
+
+    run.drive([run.run_events, keywords])
     return SP.read_store(spark, run.path("keyword_stats"), S.KEYWORD_STATS_COLUMNS)
 
 
@@ -269,9 +299,11 @@ def late_log_rows(spark: SparkSession, source_dir: str, output_dir: str | None =
     arrived behind.
     """
     run = StreamRun(spark, source_dir, "late_log_rows", output_dir, slices)
-    run.publish_log()
-    run.run_events()
-    SP.run_to_end(SP.late_rows_sink(run.pages(), run.path("late_rows"), run.checkpoint("late_rows")))
+
+    def late() -> None:
+        SP.run_to_end(SP.late_rows_sink(run.pages(), run.path("late_rows"), run.checkpoint("late_rows")))
+
+    run.drive([run.run_events, late])
     return SP.read_store(spark, run.path("late_rows"), ["log_id", "mid", "ts", "page_id", "watermark_ms"])
 
 
@@ -305,24 +337,27 @@ def _route_batches(run: StreamRun):
     return write, store
 
 
-def _run_change_route(run: StreamRun) -> DimensionStore:
+def _change_route_step(run: StreamRun):
     write, store = _route_batches(run)
-    query = (
-        run.changes().writeStream.foreachBatch(write)
-        .option("checkpointLocation", run.checkpoint("change_route"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    SP.run_to_end(query)
-    return store
+
+    def step() -> None:
+        query = (
+            run.changes().writeStream.foreachBatch(write)
+            .option("checkpointLocation", run.checkpoint("change_route"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        SP.run_to_end(query)
+
+    return step, store
 
 
 def change_route_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                         slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous change routing with the rule table re-read every batch."""
     run = StreamRun(spark, source_dir, "change_route_stream", output_dir, slices)
-    run.publish_changes()
-    _run_change_route(run)
+    step, _ = _change_route_step(run)
+    run.drive([step], log=False, changes=True)
     return SP.read_store(spark, run.path("routed"), C.ROUTE_COLUMNS)
 
 
@@ -333,8 +368,8 @@ def dim_upsert_stream(spark: SparkSession, source_dir: str, output_dir: str | No
     One row per table, key and rule column: ``sink_table, id, col, value``.
     """
     run = StreamRun(spark, source_dir, "dim_upsert_stream", output_dir, slices)
-    run.publish_changes()
-    store = _run_change_route(run)
+    step, store = _change_route_step(run)
+    run.drive([step], log=False, changes=True)
     parts = []
     for spec in CH.dimension_spec_list(spark, source_dir):
         table, pk = spec["sink_table"], spec["pk"]
@@ -354,28 +389,31 @@ def dim_upsert_stream(spark: SparkSession, source_dir: str, output_dir: str | No
     return out
 
 
+ORDER_WIDE_STREAM_COLUMNS = [
+    "order_id", "detail_id", "create_ts", "province_id", "user_id", "sku_id", "sku_num",
+    "order_price", "total_amount", "split_total_amount", "province_name", "user_gender",
+    "user_age", "sku_name", "spu_name", "tm_name", "category3_name",
+]
+
+
 def order_wide_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                       slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous order-wide table from the change stream."""
     run = StreamRun(spark, source_dir, "order_wide_stream", output_dir, slices)
-    run.publish_changes()
     dims = run.snapshot_dims()
-    run.run_order_wide(dims)
-    cols = ["order_id", "detail_id", "create_ts", "province_id", "user_id", "sku_id", "sku_num",
-            "order_price", "total_amount", "split_total_amount", "province_name", "user_gender",
-            "user_age", "sku_name", "spu_name", "tm_name", "category3_name"]
-    return _read_file_sink(spark, run.path("order_wide"), run.order_wide_schema(dims)).select(*cols)
+    run.drive([lambda: run.run_order_wide(dims)], log=False, changes=True)
+    return _read_file_sink(spark, run.path("order_wide"), run.order_wide_schema(dims)).select(
+        *ORDER_WIDE_STREAM_COLUMNS
+    )
 
 
 def payment_wide_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                         slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous payment-wide table: payments joined to the order-wide stream."""
     run = StreamRun(spark, source_dir, "payment_wide_stream", output_dir, slices)
-    run.publish_changes()
     dims = run.snapshot_dims()
-    run.run_order_wide(dims)
-    run.run_payment_wide(dims)
-    schema = SP.payment_wide_stream(run.changes(), run.order_wide(dims)).schema
+    run.drive([lambda: run.run_order_wide(dims), lambda: run.run_payment_wide(dims)], log=False, changes=True)
+    schema = SP.payment_wide_stream(run.raw_facts(), run.order_wide(dims)).schema
     return _read_file_sink(spark, run.path("payment_wide"), schema)
 
 
@@ -383,11 +421,13 @@ def province_stats_stream(spark: SparkSession, source_dir: str, output_dir: str
                           slices: int = DEFAULT_SLICES, as_of_ms: int = S.DEFAULT_AS_OF_MS) -> DataFrame:
     """Continuous ten-second province statistics from the order-wide stream."""
     run = StreamRun(spark, source_dir, "province_stats_stream", output_dir, slices)
-    run.publish_changes()
     dims = run.snapshot_dims()
-    run.run_order_wide(dims)
-    stats = SP.province_stats_stream(run.order_wide(dims), as_of_ms)
-    SP.run_to_end(SP.batch_store_sink(stats, run.path("province_stats"), run.checkpoint("province_stats")))
+
+    def provinces() -> None:
+        stats = SP.province_stats_stream(run.order_wide(dims), as_of_ms)
+        SP.run_to_end(SP.batch_store_sink(stats, run.path("province_stats"), run.checkpoint("province_stats")))
+
+    run.drive([lambda: run.run_order_wide(dims), provinces], log=False, changes=True)
     return SP.read_store(spark, run.path("province_stats"), S.PROVINCE_STATS_COLUMNS)
 
 
@@ -399,20 +439,22 @@ def product_stats_stream(spark: SparkSession, source_dir: str, output_dir: str |
     current when each window closes.
     """
     run = StreamRun(spark, source_dir, "product_stats_stream", output_dir, slices)
-    run.publish_log()
-    run.publish_changes()
-    run.run_events()
     dims = run.snapshot_dims()
-    run.run_order_wide(dims)
-    run.run_payment_wide(dims)
-    events = run.events()
-    traffic = P.traffic_measures(TR.page_log(events), L.display_exposures(L.expand_arrays(events)))
-    changes = run.changes()
-    facts = P.change_fact_rows(changes, "favor_info", "favor", False)
-    for table, kind, with_order in (("cart_info", "cart", False), ("order_refund_info", "refund", True),
-                                    ("comment_info", "comment", True)):
-        facts = facts.unionByName(P.change_fact_rows(changes, table, kind, with_order))
-    measures = SP.product_measure_stream(traffic, facts, run.order_wide(dims), run.payment_wide(dims))
-    SP.run_to_end(SP.batch_store_sink(measures, run.path("product_stats"), run.checkpoint("product_stats"),
-                                      transform=lambda b: SP.enrich_product_batch(b, dims)))
+
+    def products() -> None:
+        events = run.events()
+        traffic = P.traffic_measures(TR.page_log(events), L.display_exposures(L.expand_arrays(events)))
+        changes = run.raw_facts()
+        facts = P.change_fact_rows(changes, "favor_info", "favor", False)
+        for table, kind, with_order in (("cart_info", "cart", False), ("order_refund_info", "refund", True),
+                                        ("comment_info", "comment", True)):
+            facts = facts.unionByName(P.change_fact_rows(changes, table, kind, with_order))
+        measures = SP.product_measure_stream(traffic, facts, run.order_wide(dims), run.payment_wide(dims))
+        SP.run_to_end(SP.batch_store_sink(measures, run.path("product_stats"), run.checkpoint("product_stats"),
+                                          transform=lambda b: SP.enrich_product_batch(b, dims)))
+
+    run.drive(
+        [run.run_events, lambda: run.run_order_wide(dims), lambda: run.run_payment_wide(dims), products],
+        log=True, changes=True,
+    )
     return SP.read_store(spark, run.path("product_stats"), P.PRODUCT_STATS_COLUMNS)

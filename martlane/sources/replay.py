@@ -26,39 +26,34 @@ def _order_key(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("double")
 
 
-def publish_in_order(
-    df: DataFrame,
-    order_column: str,
-    folder: str,
-    slices: int = 4,
-    start: int = 0,
-    stop: int | None = None,
-    relative_error: float = 1e-4,
-) -> int:
-    """Write slices ``start`` to ``stop`` of ``df`` ordered by ``order_column``.
-
-    Publishing can be split over calls (``start``/``stop``) to simulate data
-    that keeps arriving.  Returns the number of slices written.
-    """
+def plan_slices(df: DataFrame, order_column: str, slices: int, relative_error: float = 1e-4) -> list:
+    """Cut points of ``slices`` contiguous ranges of the order key (computed once)."""
     if slices < 1:
         raise ValueError("slices must be at least 1")
     key = _order_key(df, order_column)
     probs = [i / slices for i in range(1, slices)]
     cuts = df.select(key.alias("_k")).approxQuantile("_k", probs, relative_error) if probs else []
-    edges: list[float | None] = [None, *cuts, None]
-    stop = slices if stop is None else stop
-    written = 0
-    for i in range(start, stop):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (key >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (key < F.lit(hi))
-        # One file per slice keeps the micro-batch cut at the slice boundary.
-        df.filter(cond).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{SLICE_PREFIX}{i:05d}")
-        written += 1
-    return written
+    return [None, *cuts, None]
+
+
+def publish_slice(df: DataFrame, order_column: str, edges: list, index: int, folder: str) -> None:
+    """Write slice ``index`` (rows with key in ``[edges[i], edges[i+1])``) as one file."""
+    key = _order_key(df, order_column)
+    lo, hi = edges[index], edges[index + 1]
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (key >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (key < F.lit(hi))
+    # One file per slice keeps the micro-batch cut at the slice boundary.
+    df.filter(cond).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{SLICE_PREFIX}{index:05d}")
+
+
+def publish_in_order(df: DataFrame, order_column: str, folder: str, slices: int = 4) -> None:
+    """Write all slices of ``df`` in order, oldest first."""
+    edges = plan_slices(df, order_column, slices)
+    for i in range(slices):
+        publish_slice(df, order_column, edges, i, folder)
 
 
 def read_replay(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:

@@ -299,15 +299,23 @@ def late_rows_sink(pages: DataFrame, store: str, checkpoint: str, delay_ms: int
 # ------------------------------------------------------------------ change side
 
 
+def normalised_changes(raw: DataFrame, databases=C.DEFAULT_DATABASES) -> DataFrame:
+    """Normalised change envelope; redelivered copies are still present.
+
+    Queries that watermark on an event time remove copies under that
+    watermark (a query has a single watermark definition per input).
+    """
+    return raw.filter(F.col("db_name").isin(list(databases))).select(
+        "change_id", "captured_at", "db_name", "table_name", F.lower("op").alias("type"),
+        F.coalesce("before", C.empty_image()).alias("before"),
+        F.coalesce("after", C.empty_image()).alias("after"),
+    )
+
+
 def change_stream(raw: DataFrame, databases=C.DEFAULT_DATABASES) -> DataFrame:
     """Normalised change envelope, one row per ``change_id``."""
     return (
-        raw.filter(F.col("db_name").isin(list(databases)))
-        .select(
-            "change_id", "captured_at", "db_name", "table_name", F.lower("op").alias("type"),
-            F.coalesce("before", C.empty_image()).alias("before"),
-            F.coalesce("after", C.empty_image()).alias("after"),
-        )
+        normalised_changes(raw, databases)
         .withWatermark("captured_at", DEDUP_DELAY)
         .dropDuplicatesWithinWatermark(["change_id"])
     )
@@ -323,11 +331,13 @@ def order_wide_stream(changes: DataFrame, dims: dict[str, DataFrame], as_of: str
         O.prepare_orders(changes).filter(F.col("create_ts").isNotNull())
         .withColumn("o_time", F.timestamp_millis("create_ts"))
         .withWatermark("o_time", ORDER_DELAY)
+        .dropDuplicatesWithinWatermark(["order_id"])
     )
     lines = (
         O.prepare_lines(changes).filter(F.col("line_ts").isNotNull())
         .withColumn("d_time", F.timestamp_millis("line_ts"))
         .withWatermark("d_time", ORDER_DELAY)
+        .dropDuplicatesWithinWatermark(["detail_id"])
     )
     o = orders.alias("o")
     d = lines.alias("d")
@@ -347,6 +357,7 @@ def payment_wide_stream(changes: DataFrame, order_wide: DataFrame) -> DataFrame:
         O.prepare_payments(changes)
         .withColumn("p_time", F.timestamp_millis("payment_ts"))
         .withWatermark("p_time", ORDER_DELAY)
+        .dropDuplicatesWithinWatermark(["payment_id"])
     )
     wide = order_wide.withColumn("w_time", F.timestamp_millis("create_ts")).withWatermark("w_time", ORDER_DELAY)
     p = pays.alias("p")
@@ -386,21 +397,31 @@ def product_measure_stream(traffic: DataFrame, facts: DataFrame, orders: DataFra
     ten seconds.
     """
     null_long = F.lit(None).cast("long")
+
+    def rid(*cols):
+        return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+
     t = traffic.select("kind", "sku_id", null_long.alias("order_id"), null_long.alias("sku_num"),
                        F.lit(None).cast(MONEY).alias("amount"), F.lit(None).cast("boolean").alias("good"),
-                       F.col("ts").alias("event_ts"))
-    f = facts.select("kind", "sku_id", "order_id", "sku_num", "amount", "good", "event_ts")
+                       F.col("ts").alias("event_ts"), rid("kind", "log_id", "ord").alias("rid"))
+    f = facts.select("kind", "sku_id", "order_id", "sku_num", "amount", "good", "event_ts",
+                     rid("kind", "src_id").alias("rid"))
     o = orders.select(F.lit("order").alias("kind"), "sku_id", "order_id", "sku_num",
                       F.col("order_price").alias("amount"), F.lit(None).cast("boolean").alias("good"),
-                      F.col("create_ts").alias("event_ts"))
+                      F.col("create_ts").alias("event_ts"),
+                      F.concat_ws("/", F.lit("order"), F.col("detail_id").cast("string")).alias("rid"))
     p = payments.select(F.lit("payment").alias("kind"), "sku_id", "order_id", null_long.alias("sku_num"),
                         F.col("order_price").alias("amount"), F.lit(None).cast("boolean").alias("good"),
-                        F.col("payment_ts").alias("event_ts"))
+                        F.col("payment_ts").alias("event_ts"),
+                        F.concat_ws("/", F.lit("payment"), F.col("payment_id").cast("string"),
+                                    F.col("detail_id").cast("string")).alias("rid"))
+    # Redelivered changes and replayed messages count once (copies share rid and time).
     rows = (
         t.unionByName(f).unionByName(o).unionByName(p)
         .filter(F.col("sku_id").isNotNull() & F.col("event_ts").isNotNull())
         .withColumn("event_time", F.timestamp_millis("event_ts"))
         .withWatermark("event_time", PRODUCT_DELAY)
+        .dropDuplicatesWithinWatermark(["rid"])
     )
     k = F.col("kind")
 
