@@ -224,8 +224,12 @@ def new_flag_first_day(events: DataFrame) -> DataFrame:
 SPLIT_V1_COLUMNS = ["topic", "log_id", "ord", "mid", "ts", "is_new", "page_id", "item", "item_type"]
 SPLIT_V2_COLUMNS = SPLIT_V1_COLUMNS + ["action_id"]
 
-_NULL_INT = F.lit(None).cast("int")
-_NULL_STR = F.lit(None).cast("string")
+def _null_int() -> Column:
+    return F.lit(None).cast("int")
+
+
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _record(topic, ord_, page_id, item, item_type, action_id=None) -> Column:
@@ -235,7 +239,7 @@ def _record(topic, ord_, page_id, item, item_type, action_id=None) -> Column:
         page_id.alias("page_id"),
         item.alias("item"),
         item_type.alias("item_type"),
-        (action_id if action_id is not None else _NULL_STR).alias("action_id"),
+        (action_id if action_id is not None else _null_str()).alias("action_id"),
     )
 
 
@@ -250,9 +254,9 @@ def split_v1(events: DataFrame) -> DataFrame:
     array of records that is inlined in one pass: no union, no second scan.
     """
     start = F.col("start_nonempty")
-    start_rec = F.array(_record("start", _NULL_INT, _NULL_STR, _NULL_STR, _NULL_STR))
+    start_rec = F.array(_record("start", _null_int(), _null_str(), _null_str(), _null_str()))
     page_rec = F.array(
-        _record("page", _NULL_INT, F.col("page_id"), F.col("item"), F.col("item_type"))
+        _record("page", _null_int(), F.col("page_id"), F.col("item"), F.col("item_type"))
     )
     display_recs = _indexed(
         F.col("displays"),
@@ -271,22 +275,22 @@ def split_v2(events: DataFrame) -> DataFrame:
     records carry the page's id, device and time.
     """
     start = F.col("has_start")
-    page_id_or_null = F.when(start, _NULL_STR).otherwise(F.col("page_id"))
+    page_id_or_null = F.when(start, _null_str()).otherwise(F.col("page_id"))
     error_rec = F.when(
         F.col("has_error"),
         F.array(
             _record(
                 "error",
-                _NULL_INT,
+                _null_int(),
                 page_id_or_null,
-                F.when(start, _NULL_STR).otherwise(F.col("item")),
-                F.when(start, _NULL_STR).otherwise(F.col("item_type")),
+                F.when(start, _null_str()).otherwise(F.col("item")),
+                F.when(start, _null_str()).otherwise(F.col("item_type")),
             )
         ),
     ).otherwise(F.array())
-    start_rec = F.array(_record("start", _NULL_INT, _NULL_STR, _NULL_STR, _NULL_STR))
+    start_rec = F.array(_record("start", _null_int(), _null_str(), _null_str(), _null_str()))
     page_rec = F.array(
-        _record("page", _NULL_INT, F.col("page_id"), F.col("item"), F.col("item_type"))
+        _record("page", _null_int(), F.col("page_id"), F.col("item"), F.col("item_type"))
     )
     display_recs = _indexed(
         F.col("displays"),
@@ -355,7 +359,7 @@ def error_log(events: DataFrame) -> DataFrame:
         "mid",
         "ts",
         F.when(start, "start").otherwise("page").alias("kind"),
-        F.when(start, _NULL_STR).otherwise(F.col("page_id")).alias("page_id"),
+        F.when(start, _null_str()).otherwise(F.col("page_id")).alias("page_id"),
         "error_code",
         "msg",
     )
