@@ -138,31 +138,59 @@ def dim_table_create(spark: SparkSession, source_dir: str, output_dir: str | Non
     return specs_df
 
 
-def _dimension_rows(spark: SparkSession, source_dir: str, sink_table: str) -> DataFrame:
-    """Routed dimension rows of one sink table.
-
-    The source tables that feed it are looked up in the (small) rule table
-    first, so the change scan reads only those tables.
-    """
-    sources = [
-        r.source_table
-        for r in rules(spark, source_dir)
-        .filter((F.col("kind") == "dim") & (F.col("sink_table") == sink_table))
-        .select("source_table")
+def dimension_sources(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
+    """Source tables feeding each dimension table, from the (small) rule table."""
+    rows = (
+        rules(spark, source_dir)
+        .filter(F.col("kind") == "dim")
+        .select("sink_table", "source_table")
         .distinct()
-        .limit(C.MAX_BROADCAST_RULES)
+        .limit(C.MAX_BROADCAST_RULES + 1)
         .collect()
-    ]
-    return routed(spark, source_dir, sources).filter(
+    )
+    if len(rows) > C.MAX_BROADCAST_RULES:
+        raise ValueError("too many dimension rules")
+    out: dict[str, list[str]] = {}
+    for r in rows:
+        out.setdefault(r.sink_table, []).append(r.source_table)
+    return out
+
+
+def routed_dimension_rows(spark: SparkSession, source_dir: str, sources: dict[str, list[str]]) -> DataFrame:
+    """Routed rows of every dimension table, from one scan of their source tables.
+
+    All dimensions share this plan, so Spark reads and de-duplicates the
+    dimension changes once however many dimensions a job looks up.
+    """
+    tables = sorted({t for ts in sources.values() for t in ts})
+    return routed(spark, source_dir, tables).filter(F.col("sink_kind") == "dim")
+
+
+def _dimension_rows(spark: SparkSession, source_dir: str, sink_table: str) -> DataFrame:
+    """Routed dimension rows of one sink table, scanning only its source tables."""
+    sources = dimension_sources(spark, source_dir)
+    return routed(spark, source_dir, sorted(sources.get(sink_table, []))).filter(
         (F.col("sink_kind") == "dim") & (F.col("sink_table") == sink_table)
     )
 
 
-def current_dimension(spark: SparkSession, source_dir: str, sink_table: str) -> DataFrame:
-    """Current values of one dimension merged from snapshot and changes (lazy).
+def current_dimensions(spark: SparkSession, source_dir: str, sink_tables: list[str]) -> dict[str, DataFrame]:
+    """Current values of several dimensions (lazy), sharing one routed scan.
 
     Columns are those the warehouse reads (``DIMENSIONS``); the key is ``id``.
     """
+    sources = dimension_sources(spark, source_dir)
+    shared = routed_dimension_rows(spark, source_dir, {t: sources.get(t, []) for t in sink_tables})
+    out = {}
+    for table in sink_tables:
+        cols = DIMENSIONS[table]
+        rows = shared.filter(F.col("sink_table") == table)
+        out[table] = C.merge_columns(rows, cols, "id").select(*cols)
+    return out
+
+
+def current_dimension(spark: SparkSession, source_dir: str, sink_table: str) -> DataFrame:
+    """Current values of one dimension merged from snapshot and changes (lazy)."""
     cols = DIMENSIONS[sink_table]
     rows = _dimension_rows(spark, source_dir, sink_table)
     return C.merge_columns(rows, cols, "id").select(*cols)

@@ -10,21 +10,31 @@ from martlane.operators import logs as L
 from martlane.operators import orders as O
 from martlane.operators import products as P
 from martlane.operators import stats as S
-from martlane.plans.changes import captured, current_dimension
+from martlane.plans.changes import captured, current_dimensions
 from martlane.plans.logs import clean_events
 from martlane.plans.traffic import page_log
 from martlane.session import run_dir
 from martlane.sources import topics
 
 FACT_TABLES = ["favor_info", "cart_info", "order_refund_info", "comment_info"]
+ORDER_TABLES = ["order_info", "order_detail", "payment_info"]
+
+
+def fact_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Captured changes of every fact table the order and product jobs read.
+
+    Orders, lines, payments and the product facts all filter this one plan,
+    so Spark scans and de-duplicates the fact changes once per job.
+    """
+    return captured(spark, source_dir, ORDER_TABLES + FACT_TABLES)
 
 
 def orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return O.prepare_orders(captured(spark, source_dir, ["order_info"]))
+    return O.prepare_orders(fact_changes(spark, source_dir))
 
 
 def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return O.prepare_lines(captured(spark, source_dir, ["order_detail"]))
+    return O.prepare_lines(fact_changes(spark, source_dir))
 
 
 def order_prepare(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,14 +51,16 @@ def order_detail_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def catalog(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The current dimensions the lookups read."""
-    return {
-        "users": current_dimension(spark, source_dir, "dim_user_info"),
-        "provinces": current_dimension(spark, source_dir, "dim_base_province"),
-        "skus": current_dimension(spark, source_dir, "dim_sku_info"),
-        "spus": current_dimension(spark, source_dir, "dim_spu_info"),
-        "trademarks": current_dimension(spark, source_dir, "dim_base_trademark"),
-        "categories": current_dimension(spark, source_dir, "dim_base_category3"),
+    roles = {
+        "users": "dim_user_info",
+        "provinces": "dim_base_province",
+        "skus": "dim_sku_info",
+        "spus": "dim_spu_info",
+        "trademarks": "dim_base_trademark",
+        "categories": "dim_base_category3",
     }
+    dims = current_dimensions(spark, source_dir, list(roles.values()))
+    return {role: dims[table] for role, table in roles.items()}
 
 
 def order_wide_frame(spark: SparkSession, source_dir: str, as_of: str = O.DEFAULT_AGE_AS_OF) -> DataFrame:
@@ -76,7 +88,7 @@ def order_wide_json(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def payment_prepare(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed payments; the capture time stands in for an unparseable payment time."""
-    return O.prepare_payments(captured(spark, source_dir, ["payment_info"]))
+    return O.prepare_payments(fact_changes(spark, source_dir))
 
 
 def payment_wide_frame(spark: SparkSession, source_dir: str, wide: DataFrame | None = None) -> DataFrame:
@@ -111,7 +123,7 @@ def product_fact_measures(spark: SparkSession, source_dir: str, wide: DataFrame
     """Favour, cart, order, payment, refund and comment rows per sku."""
     wide = wide if wide is not None else order_wide_frame(spark, source_dir)
     return P.fact_measures(
-        captured(spark, source_dir, FACT_TABLES), wide, payment_wide_frame(spark, source_dir, wide)
+        fact_changes(spark, source_dir), wide, payment_wide_frame(spark, source_dir, wide)
     )
 
 
