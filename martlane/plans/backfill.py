@@ -32,7 +32,7 @@ from martlane.plans.traffic import dictionary
 from martlane.session import run_dir
 from martlane.sources import topics
 from martlane.sources.dimensions import DimensionStore
-from martlane.sources.tables import APP_LOG, read_table
+from martlane.sources.tables import read_log
 
 # Catalog role of each dimension table.
 DIM_ROLES = {
@@ -57,7 +57,7 @@ def warehouse_backfill(spark: SparkSession, source_dir: str, output_dir: str | N
 
     # 1. Log cleaning.
     written["quarantine"] = log_quarantine(spark, source_dir, f"{out}/ods/log_quarantine").filter("is_dirty")
-    events = L.new_flag_first_day(L.clean_events(read_table(spark, source_dir, APP_LOG)))
+    events = L.new_flag_first_day(L.clean_events(read_log(spark, source_dir)))
     events = _materialise(spark, events, f"{out}/dwd/events")
 
     # 2. Event topics and derived traffic detail.

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from martlane.operators import logs as L
 from martlane.session import run_dir
 from martlane.sources import topics
-from martlane.sources.tables import APP_LOG, read_table
+from martlane.sources.tables import read_log
 
 
 def clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.clean_events(read_table(spark, source_dir, APP_LOG))
+    return L.clean_events(read_log(spark, source_dir))
 
 
 def events_first_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def events_first_event(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _write_quarantine(spark: SparkSession, source_dir: str, path: str) -> None:
     dirty = (
-        L.parse_messages(read_table(spark, source_dir, APP_LOG))
+        L.parse_messages(read_log(spark, source_dir))
         .filter(~F.col("is_clean"))
         .select("log_id", "arrived_at", "line")
         .dropDuplicates(["log_id"])
@@ -41,7 +41,7 @@ def log_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None
     the written classification, so each line is parsed once.
     """
     out = output_dir or run_dir(spark, "log_quarantine")
-    result = L.quarantine(read_table(spark, source_dir, APP_LOG))
+    result = L.quarantine(read_log(spark, source_dir))
     topics.write_table(result, f"{out}/messages")
     written = topics.read_table(spark, f"{out}/messages", result.schema)
     topics.write_table(
@@ -53,7 +53,7 @@ def log_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None
 def raw_log_archive(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive each message once, unchanged, into one folder per local arrival date."""
     out = output_dir or run_dir(spark, "raw_log_archive")
-    rows = L.raw_archive_rows(read_table(spark, source_dir, APP_LOG))
+    rows = L.raw_archive_rows(read_log(spark, source_dir))
     topics.write_table(rows, f"{out}/archive", partition_by="dt")
     return topics.read_table(spark, f"{out}/archive", rows.schema)
 

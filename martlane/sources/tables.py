@@ -24,3 +24,21 @@ def table_path(source_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy scan at least one partition per core.
+
+    A large input already arrives in many file splits and is left alone; a
+    small one (a few files or row groups) is spread round-robin so parsing
+    uses every core instead of a handful.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw behaviour log, spread for parsing."""
+    return spread(read_table(spark, source_dir, APP_LOG))
