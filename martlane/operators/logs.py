@@ -278,17 +278,9 @@ def split_v2(events: DataFrame) -> DataFrame:
     page_id_or_null = F.when(start, _null_str()).otherwise(F.col("page_id"))
     error_rec = F.when(
         F.col("has_error"),
-        F.array(
-            _record(
-                "error",
-                _null_int(),
-                page_id_or_null,
-                F.when(start, _null_str()).otherwise(F.col("item")),
-                F.when(start, _null_str()).otherwise(F.col("item_type")),
-            )
-        ),
+        F.array(_record("error", _null_int(), page_id_or_null, F.col("item"), F.col("item_type"))),
     ).otherwise(F.array())
-    start_rec = F.array(_record("start", _null_int(), _null_str(), _null_str(), _null_str()))
+    start_rec = F.array(_record("start", _null_int(), _null_str(), F.col("item"), F.col("item_type")))
     page_rec = F.array(
         _record("page", _null_int(), F.col("page_id"), F.col("item"), F.col("item_type"))
     )

@@ -18,7 +18,8 @@ typed AS (
 ),
 clean AS (
     SELECT
-        log_id, mid, ts,
+        log_id, mid, ts, j,
+        coalesce(json_type(j, '$.error'), 'NULL') <> 'NULL' AS has_error,
         j ->> '$.common.uid' AS uid,
         j ->> '$.common.vc' AS vc,
         j ->> '$.common.ch' AS ch,

@@ -33,6 +33,12 @@ def statements() -> dict[str, str]:
     out = {name: _traffic(_read(name)) for name in traffic}
     out["visitor_stats"] = _visitor_stats(TEN_SECONDS_MS, 0)
     out["visitor_stats_daily"] = _visitor_stats(DAY_MS, LOCAL_OFFSET_MS)
-    out["active_rules"] = _read("active_rules")
-    out["table_current_state"] = _read("table_current_state")
+    for name in ["display_exposures", "page_actions", "log_split_v2"]:
+        out[name] = _read("clean_events") + _read("array_elements") + _read(name)
+    for name in ["error_log", "start_log"]:
+        out[name] = _traffic(_read(name))
+    for name in ["order_prepare", "order_detail_join", "payment_prepare"]:
+        out[name] = _read("fact_changes") + _read(name)
+    for name in ["active_rules", "table_current_state", "log_quarantine", "changelog_retract"]:
+        out[name] = _read(name)
     return out
