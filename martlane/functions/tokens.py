@@ -84,3 +84,14 @@ def tokens_column(text: Column, words: list[str]) -> Column:
         return texts.map(lambda t: tokenize(t, dictionary, longest))
 
     return _tokens(text)
+
+
+def register_sql_function(spark, words: list[str], name: str = "keyword_tokens") -> None:
+    """Register the tokenizer for SQL: ``LATERAL VIEW explode(keyword_tokens(text))``."""
+    dictionary, longest = prepare_dictionary(words)
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def _tokens(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: tokenize(t, dictionary, longest))
+
+    spark.udf.register(name, _tokens)

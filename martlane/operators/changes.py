@@ -36,6 +36,30 @@ def empty_image() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
+# Operation names of the second envelope form and their first-form types.
+FORM_B_TYPES = {"insert": "create", "update": "update", "bootstrap-insert": "read", "delete": "delete"}
+
+
+def from_form_b(changes: DataFrame, database: str = "shopdb") -> DataFrame:
+    """Normalise ``(change_id, captured_at, table, type, data)`` records to the envelope.
+
+    The second envelope form names the table ``table``, carries only the new
+    image as ``data`` and spells operations ``insert``, ``update``,
+    ``bootstrap-insert`` and ``delete``; other operations are dropped.
+    """
+    mapping = F.create_map(*[F.lit(x) for kv in FORM_B_TYPES.items() for x in kv])
+    op = mapping[F.col("type")]
+    return changes.filter(op.isNotNull()).select(
+        "change_id",
+        "captured_at",
+        F.lit(database).alias("db_name"),
+        F.col("table").alias("table_name"),
+        op.alias("op"),
+        empty_image().alias("before"),
+        F.coalesce(F.col("data"), empty_image()).alias("after"),
+    )
+
+
 def capture(
     snapshot: DataFrame | None,
     feed: DataFrame,

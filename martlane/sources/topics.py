@@ -36,6 +36,21 @@ def read_topic(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+def register_topic_view(
+    spark: SparkSession, path: str, schema: StructType, name: str, event_time: str | None = None
+) -> DataFrame:
+    """Expose a JSON topic as a typed SQL view, optionally with an event-time column.
+
+    ``event_time`` is a SQL expression over the topic's columns (for example
+    ``timestamp_millis(ts)``); it becomes the column ``rowtime``.
+    """
+    df = read_topic(spark, path, schema)
+    if event_time:
+        df = df.selectExpr("*", f"{event_time} AS rowtime")
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists") -> None:
     writer = df.write.mode(mode)
     if partition_by:

@@ -321,3 +321,31 @@ def test_changelog_and_current_state(spark):
     log = [(r.is_add, r.image["v"]) for r in C.changelog(ch, "user_info").orderBy("change_id", "step").collect()]
     assert log == [(True, "a"), (False, "a"), (True, "b"), (False, "b")]
     assert C.current_state(ch, "user_info").count() == 0
+
+
+def test_second_envelope_form_is_normalised(spark):
+    rows = [(1, ARRIVED, "sku_info", "bootstrap-insert", {"id": "1"}),
+            (2, ARRIVED, "sku_info", "insert", {"id": "2"}),
+            (3, ARRIVED, "sku_info", "truncate", {})]
+    df = spark.createDataFrame(rows, "change_id long, captured_at timestamp, table string, type string, "
+                                     "data map<string,string>")
+    got = {r.change_id: r.type for r in C.capture(None, C.from_form_b(df)).collect()}
+    assert got == {1: "read", 2: "create"}
+
+
+def test_tokenizer_in_sql(spark):
+    from martlane.functions.tokens import register_sql_function
+
+    register_sql_function(spark, ["蓝牙", "耳机"])
+    rows = spark.sql("SELECT explode(keyword_tokens('蓝牙耳机 USB-c')) AS k").collect()
+    assert [r.k for r in rows] == ["蓝牙", "耳机", "usb", "c"]
+
+
+def test_topic_view_with_event_time(spark, scratch):
+    from martlane.sources import topics
+
+    df = spark.createDataFrame([(1, DAY0 + SEC, "x")], "log_id long, ts long, fullword string")
+    topics.write_topic(df, f"{scratch}/t")
+    topics.register_topic_view(spark, f"{scratch}/t", df.schema, "search_topic", "timestamp_millis(ts)")
+    row = spark.sql("SELECT fullword, unix_millis(rowtime) AS t FROM search_topic").collect()[0]
+    assert (row.fullword, row.t) == ("x", DAY0 + SEC)
