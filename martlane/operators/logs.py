@@ -92,12 +92,13 @@ def _array_of(v: Column, path: str, make) -> Column:
     return F.transform(arr, make)
 
 
-def extract_events(parsed: DataFrame, arrays_as_json: bool = False) -> DataFrame:
+def extract_events(parsed: DataFrame, arrays_as_json: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Typed fields of parsed clean messages (no de-duplication).
 
     With ``arrays_as_json`` the ``displays`` and ``actions`` arrays are kept as
     JSON text (``displays_json``, ``actions_json``) so they can pass through
-    steps that take flat rows; ``expand_arrays`` turns them back.
+    steps that take flat rows; ``expand_arrays`` turns them back.  ``keep``
+    names further columns of ``parsed`` to carry along.
     """
     v = F.col("v")
     start_kind = V.json_type(v, "$.start")
@@ -146,6 +147,7 @@ def extract_events(parsed: DataFrame, arrays_as_json: bool = False) -> DataFrame
         V.integer(v, "$.error.error_code").alias("error_code"),
         V.text(v, "$.error.msg").alias("msg"),
         *arrays,
+        *(keep or []),
     )
 
 
@@ -158,6 +160,20 @@ def expand_arrays(events: DataFrame) -> DataFrame:
     ).drop("displays_json", "actions_json")
 
 
+def messages(app_log: DataFrame) -> DataFrame:
+    """Every message once, parsed: the clean fields (see ``clean_events``) plus
+    ``is_clean`` and ``dirty_line`` (the raw line of a dirty message, else null).
+
+    Jobs that need both the clean events and the quarantine derive them from
+    this one frame, so each line is parsed once and Spark reuses the single
+    de-duplication exchange for both.
+    """
+    parsed = parse_messages(app_log).withColumn(
+        "dirty_line", F.when(~F.col("is_clean"), F.col("line"))
+    )
+    return extract_events(parsed, keep=["is_clean", "dirty_line"]).dropDuplicates(["log_id"])
+
+
 def clean_events(app_log: DataFrame) -> DataFrame:
     """One row per clean message with every field the jobs read.
 
@@ -171,8 +187,7 @@ def clean_events(app_log: DataFrame) -> DataFrame:
     ``log_id`` carries only the typed columns a query keeps (Catalyst prunes
     the rest), never the raw line.
     """
-    parsed = parse_messages(app_log).filter("is_clean")
-    return extract_events(parsed).dropDuplicates(["log_id"])
+    return messages(app_log).filter("is_clean").drop("is_clean", "dirty_line")
 
 
 # ---------------------------------------------------------------- new flags

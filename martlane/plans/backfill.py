@@ -27,12 +27,11 @@ from martlane.operators import products as P
 from martlane.operators import stats as S
 from martlane.operators import traffic as TR
 from martlane.plans import changes as CH
-from martlane.plans.logs import log_quarantine
+from martlane.plans.logs import clean_from, staged_messages
 from martlane.plans.traffic import dictionary
 from martlane.session import run_dir
 from martlane.sources import topics
 from martlane.sources.dimensions import DimensionStore
-from martlane.sources.tables import read_log
 
 # Catalog role of each dimension table.
 DIM_ROLES = {
@@ -55,10 +54,11 @@ def warehouse_backfill(spark: SparkSession, source_dir: str, output_dir: str | N
     out = output_dir or run_dir(spark, "warehouse_backfill")
     written: dict[str, DataFrame] = {}
 
-    # 1. Log cleaning.
-    written["quarantine"] = log_quarantine(spark, source_dir, f"{out}/ods/log_quarantine").filter("is_dirty")
-    events = L.new_flag_first_day(L.clean_events(read_log(spark, source_dir)))
-    events = _materialise(spark, events, f"{out}/dwd/events")
+    # 1. Log cleaning: one parse of the log feeds the quarantine and the events.
+    msgs = staged_messages(spark, source_dir, f"{out}/ods")
+    quarantine = msgs.filter(~F.col("is_clean")).select("log_id", F.col("dirty_line").alias("line"))
+    written["quarantine"] = _materialise(spark, quarantine, f"{out}/ods/quarantine")
+    events = _materialise(spark, L.new_flag_first_day(clean_from(msgs)), f"{out}/dwd/events")
 
     # 2. Event topics and derived traffic detail.
     split = L.split_v2(events)

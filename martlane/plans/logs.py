@@ -11,8 +11,29 @@ from martlane.sources import topics
 from martlane.sources.tables import read_log
 
 
+def staged_messages(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse and de-duplicate the log once and write the typed messages.
+
+    Every log job has several consumers of the parsed log (the events, the
+    per-device aggregate of the flag correction, the quarantine, the pages
+    behind each statistic).  Catalyst prunes each branch to different columns,
+    so the branches would not share one exchange and each would parse every
+    line again.  Writing the typed messages once (columnar, much smaller than
+    the JSON) makes every later branch a pruned Parquet read, and cuts the
+    lineage.
+    """
+    out = output_dir or run_dir(spark, "messages")
+    msgs = L.messages(read_log(spark, source_dir))
+    topics.write_table(msgs, f"{out}/messages")
+    return topics.read_table(spark, f"{out}/messages", msgs.schema)
+
+
+def clean_from(msgs: DataFrame) -> DataFrame:
+    return msgs.filter("is_clean").drop("is_clean", "dirty_line")
+
+
 def clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.clean_events(read_log(spark, source_dir))
+    return clean_from(staged_messages(spark, source_dir))
 
 
 def events_first_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,16 +45,6 @@ def events_first_event(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.new_flag_first_event(clean_events(spark, source_dir))
 
 
-def _write_quarantine(spark: SparkSession, source_dir: str, path: str) -> None:
-    dirty = (
-        L.parse_messages(read_log(spark, source_dir))
-        .filter(~F.col("is_clean"))
-        .select("log_id", "arrived_at", "line")
-        .dropDuplicates(["log_id"])
-    )
-    topics.write_table(dirty, path)
-
-
 def log_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify every message as clean or dirty; dirty lines go to the quarantine table.
 
@@ -66,25 +77,37 @@ def new_flag_first_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return events_first_day(spark, source_dir).select("log_id", "mid", "ts", "claimed", "is_new")
 
 
-def _split_job(spark, source_dir, events, split, name, output_dir) -> DataFrame:
+QUARANTINE_TOPIC = "quarantine"
+
+
+def _split_job(spark, source_dir, correct, split, name, output_dir) -> DataFrame:
+    """Quarantine and topic split from one parse of the log.
+
+    Clean events and dirty lines come from the staged messages, and both
+    outputs are written by one job: each topic and the quarantine is its own
+    ``topic=`` folder.
+    """
     out = output_dir or run_dir(spark, name)
-    _write_quarantine(spark, source_dir, f"{out}/quarantine")
-    records = split(events)
-    topics.write_topic(records, f"{out}/topics", partition_by="topic")
-    return topics.read_topic(spark, f"{out}/topics", records.schema)
+    msgs = staged_messages(spark, source_dir, out)
+    records = split(correct(clean_from(msgs)))
+    dirty = msgs.filter(~F.col("is_clean")).select(
+        F.lit(QUARANTINE_TOPIC).alias("topic"), "log_id", F.col("dirty_line").alias("line")
+    )
+    both = records.withColumn("line", F.lit(None).cast("string")).unionByName(dirty, allowMissingColumns=True)
+    topics.write_topic(both, f"{out}/topics", partition_by="topic")
+    written = topics.read_topic(spark, f"{out}/topics", both.schema)
+    return written.filter(F.col("topic") != QUARANTINE_TOPIC).select(*records.columns)
 
 
 def log_split_v1(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """First-generation log job: start, page and display topics, flags by first claim."""
-    return _split_job(spark, source_dir, events_first_event(spark, source_dir), L.split_v1,
-                      "log_split_v1", output_dir)
+    return _split_job(spark, source_dir, L.new_flag_first_event, L.split_v1, "log_split_v1", output_dir)
 
 
 def log_split_v2(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Second-generation log job: error, start, page, display and action topics,
     flags by first day."""
-    return _split_job(spark, source_dir, events_first_day(spark, source_dir), L.split_v2,
-                      "log_split_v2", output_dir)
+    return _split_job(spark, source_dir, L.new_flag_first_day, L.split_v2, "log_split_v2", output_dir)
 
 
 def display_exposures(spark: SparkSession, source_dir: str) -> DataFrame:

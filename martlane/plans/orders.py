@@ -11,8 +11,8 @@ from martlane.operators import orders as O
 from martlane.operators import products as P
 from martlane.operators import stats as S
 from martlane.plans.changes import captured, current_dimensions
+from martlane.operators import traffic as TR
 from martlane.plans.logs import clean_events
-from martlane.plans.traffic import page_log
 from martlane.session import run_dir
 from martlane.sources import topics
 
@@ -116,7 +116,8 @@ def province_stats(
 
 def product_traffic_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Click and exposure rows per sku from pages."""
-    return P.traffic_measures(page_log(spark, source_dir), L.display_exposures(clean_events(spark, source_dir)))
+    events = clean_events(spark, source_dir)
+    return P.traffic_measures(TR.page_log(L.new_flag_first_day(events)), L.display_exposures(events))
 
 
 def product_fact_measures(spark: SparkSession, source_dir: str, wide: DataFrame | None = None) -> DataFrame:

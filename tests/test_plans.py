@@ -28,10 +28,17 @@ def test_bounce_window_is_split_by_time_bucket(spark, sf001):
     assert "bucket" in plan
 
 
-def test_log_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(traffic.page_log(spark, sf001).select("log_id"))
-    # The raw line must be read, the arrival time need not be.
-    assert "ReadSchema: struct<log_id:bigint,line:string>" in plan
+def test_log_reads_are_pruned(spark, sf001):
+    # Parsing reads only the id, arrival time and line of the raw log.
+    from martlane.operators.logs import messages
+    from martlane.sources.tables import read_log
+
+    raw_plan = _plan(messages(read_log(spark, sf001)))
+    assert "ReadSchema: struct<log_id:bigint,arrived_at:timestamp,line:string>" in raw_plan
+    # Pages read the staged messages without their arrays or raw lines.
+    page_plan = _plan(traffic.page_log(spark, sf001))
+    read_schemas = [line for line in page_plan.splitlines() if "ReadSchema" in line]
+    assert read_schemas and all("displays" not in r and "dirty_line" not in r for r in read_schemas)
 
 
 def test_order_wide_has_no_cartesian(spark, sf001):
