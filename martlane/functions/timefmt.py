@@ -17,6 +17,9 @@ SECOND_MS = 1000
 DAY_MS = 86_400_000
 TEN_SECONDS_MS = 10_000
 
+# Largest epoch-ms magnitude that still fits a microsecond timestamp.
+MAX_TIMESTAMP_MS = 9_000_000_000_000_000
+
 _DATE_TIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -25,10 +28,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def plus(c: Column | str, n: int) -> Column:
+    """``c + n`` for longs; null instead of an overflow error."""
+    return F.try_add(_col(c), F.lit(n))
+
+
+def in_range(ts_ms: Column | str) -> Column:
+    """The epoch-ms value when it fits a timestamp, else null."""
+    ts = _col(ts_ms)
+    return F.when(F.abs(ts) <= F.lit(MAX_TIMESTAMP_MS), ts)
+
+
+def event_timestamp(ts_ms: Column | str) -> Column:
+    """TIMESTAMP of an epoch-ms value; null when it is out of range."""
+    return F.timestamp_millis(in_range(ts_ms))
+
+
 def floor_div(c: Column | str, n: int) -> Column:
     """Exact floor division of a long column by a positive constant."""
     c = _col(c)
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
+    return (F.try_subtract(c, F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
 
 
 def window_start(ts_ms: Column | str, size_ms: int, offset_ms: int = 0) -> Column:
@@ -38,18 +57,18 @@ def window_start(ts_ms: Column | str, size_ms: int, offset_ms: int = 0) -> Colum
     they are epoch-aligned, with the local offset and one day they are local
     calendar days.
     """
-    ts = _col(ts_ms)
+    ts = in_range(ts_ms)
     return ts - F.pmod(ts + F.lit(offset_ms), F.lit(size_ms))
 
 
 def local_date(ts_ms: Column | str, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
     """Calendar date of an epoch-ms instant on the local wall clock."""
-    return F.date_from_unix_date(floor_div(_col(ts_ms) + F.lit(offset_ms), DAY_MS).cast("int"))
+    return F.date_from_unix_date(floor_div(plus(in_range(ts_ms), offset_ms), DAY_MS).cast("int"))
 
 
 def local_text(ts_ms: Column | str, offset_ms: int = LOCAL_OFFSET_MS) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of an epoch-ms instant on the local wall clock."""
-    secs = floor_div(_col(ts_ms) + F.lit(offset_ms), SECOND_MS)
+    secs = floor_div(plus(in_range(ts_ms), offset_ms), SECOND_MS)
     day = floor_div(secs, 86_400)
     sod = F.pmod(secs, F.lit(86_400))
     return F.format_string(

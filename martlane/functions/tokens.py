@@ -30,8 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_DICTIONARY_WORDS = 200_000
 
-# Han runs and runs of other letters and digits.
-_RUN = regex.compile(r"\p{Han}+|[\p{L}\p{N}--\p{Han}]+", regex.V1)
+# Runs of Han letters, and runs of other letters and digits; Han-script
+# symbols (radicals, strokes) are neither and separate tokens.
+_RUN = regex.compile(r"[\p{Han}&&[\p{L}\p{N}]]+|[[\p{L}\p{N}]--\p{Han}]+", regex.V1)
 _HAN_START = regex.compile(r"\p{Han}")
 
 

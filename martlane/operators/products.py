@@ -13,10 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlane.functions.timefmt import TEN_SECONDS_MS, local_date, local_text, window_start
+from martlane.functions.timefmt import (
+    TEN_SECONDS_MS,
+    local_date,
+    local_text,
+    parse_local_time,
+    plus,
+    window_start,
+)
 from martlane.functions.values import MONEY
 from martlane.operators.orders import as_long, as_money, creates, lookup
-from martlane.functions.timefmt import parse_local_time
 
 # Comment appraisal code of a good comment.
 GOOD_APPRAISE = "1201"
@@ -166,7 +172,7 @@ def product_stats(
     df = df.select(
         "*",
         local_text(F.col("ws")).alias("stt"),
-        local_text(F.col("ws") + F.lit(window_ms)).alias("edt"),
+        local_text(plus("ws", window_ms)).alias("edt"),
         as_money(F.col("_price")).alias("sku_price"),
         as_long(F.col("_spu_id")).alias("spu_id"),
         as_long(F.col("_tm_id")).alias("tm_id"),

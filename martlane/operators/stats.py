@@ -21,6 +21,7 @@ from martlane.functions.timefmt import (
     LOCAL_OFFSET_MS,
     TEN_SECONDS_MS,
     local_text,
+    plus,
     window_start,
 )
 from martlane.functions.values import MONEY
@@ -47,7 +48,7 @@ def daily() -> dict:
 
 
 def _bounds(ws: str, window_ms: int):
-    return local_text(F.col(ws)).alias("stt"), local_text(F.col(ws) + F.lit(window_ms)).alias("edt")
+    return local_text(F.col(ws)).alias("stt"), local_text(plus(ws, window_ms)).alias("edt")
 
 
 def visitor_stats(

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlane.functions.timefmt import floor_div, local_date
+from martlane.functions.timefmt import event_timestamp, floor_div, local_date
 
 PAGE_LOG_COLUMNS = [
     "log_id",
@@ -49,7 +49,7 @@ def page_log(events: DataFrame) -> DataFrame:
         ~F.col("has_start") & F.col("page_is_object") & F.col("page_id").isNotNull()
     )
     return pages.select(
-        *PAGE_LOG_COLUMNS[:-1], F.timestamp_millis("ts").alias("event_time")
+        *PAGE_LOG_COLUMNS[:-1], event_timestamp("ts").alias("event_time")
     )
 
 
@@ -135,7 +135,7 @@ def bounces(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
         .filter(~F.col("borrowed") & F.col("entry"))
         .filter(
             F.col("next_ts").isNull()
-            | (F.col("next_ts") - F.col("ts") >= F.lit(timeout_ms))
+            | F.coalesce(F.try_subtract(F.col("next_ts"), F.col("ts")) >= F.lit(timeout_ms), F.lit(True))
             | F.col("next_entry")
         )
         .select("log_id", "mid", "ts", "vc", "ch", "ar", "is_new")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from martlane.functions.timefmt import DAY_MS, LOCAL_OFFSET_MS, local_date, local_text
+from martlane.functions.timefmt import DAY_MS, LOCAL_OFFSET_MS, event_timestamp, floor_div, local_date, local_text, plus
 from martlane.functions.tokens import tokens_column
 from martlane.functions.values import MONEY
 from martlane.operators import changes as C
@@ -166,10 +166,10 @@ def split_stream(events: DataFrame) -> DataFrame:
 
 def first_entry_stream(pages: DataFrame) -> DataFrame:
     """Each (device, local day)'s first-arriving session entry, emitted once."""
-    day = F.floor((F.col("ts") + F.lit(LOCAL_OFFSET_MS)) / F.lit(DAY_MS)).cast("long")
+    day = floor_div(plus("ts", LOCAL_OFFSET_MS), DAY_MS)
     keyed = pages.filter(TR.is_entry("v1")).select(
         local_date("ts").alias("visit_date"), "mid", "log_id", "ts", "vc", "ch", "ar", "is_new",
-        F.timestamp_millis("ts").alias("event_time"),
+        event_timestamp("ts").alias("event_time"),
         ((day + 1) * F.lit(DAY_MS) - F.lit(LOCAL_OFFSET_MS)).alias("day_end_ms"),
     )
     out_schema = T.StructType([f for f in keyed.schema.fields if f.name != "day_end_ms"])
@@ -197,7 +197,7 @@ def bounce_stream(pages: DataFrame, timeout_ms: int = TR.BOUNCE_TIMEOUT_MS) -> D
     """Bounces decided on event time with a timer per pending entry."""
     marked = pages.select(
         "log_id", "mid", "ts", TR.is_entry("v1").alias("entry"), "vc", "ch", "ar", "is_new",
-        F.timestamp_millis("ts").alias("event_time"),
+        event_timestamp("ts").alias("event_time"),
     )
     return (
         marked.withWatermark("event_time", BOUNCE_DELAY)
@@ -226,7 +226,7 @@ def visitor_stats_stream(pages: DataFrame, uniques: DataFrame, bounces: DataFram
                         zero.alias("uj"), zero.alias("dur"))
     uj = bounces.select(*keys, "ts", zero.alias("uv"), zero.alias("pv"), zero.alias("sv"),
                         one.alias("uj"), zero.alias("dur"))
-    measures = pv.unionByName(uv).unionByName(uj).withColumn("event_time", F.timestamp_millis("ts"))
+    measures = pv.unionByName(uv).unionByName(uj).withColumn("event_time", event_timestamp("ts"))
     agg = (
         measures.withWatermark("event_time", VISITOR_DELAY)
         .groupBy(F.window("event_time", WINDOW), *keys)
@@ -242,7 +242,7 @@ def keyword_stats_stream(pages: DataFrame, words: list[str], as_of_ms: int) -> D
     terms = TR.search_terms(pages)
     toks = terms.select("ts", F.explode(tokens_column(F.col("fullword"), words)).alias("keyword"))
     agg = (
-        toks.withColumn("event_time", F.timestamp_millis("ts"))
+        toks.withColumn("event_time", event_timestamp("ts"))
         .withWatermark("event_time", KEYWORD_DELAY)
         .groupBy(F.window("event_time", WINDOW), "keyword")
         .agg(F.count(F.lit(1)).alias("ct"))
@@ -329,13 +329,13 @@ def order_wide_stream(changes: DataFrame, dims: dict[str, DataFrame], as_of: str
     """
     orders = (
         O.prepare_orders(changes).filter(F.col("create_ts").isNotNull())
-        .withColumn("o_time", F.timestamp_millis("create_ts"))
+        .withColumn("o_time", event_timestamp("create_ts"))
         .withWatermark("o_time", ORDER_DELAY)
         .dropDuplicatesWithinWatermark(["order_id"])
     )
     lines = (
         O.prepare_lines(changes).filter(F.col("line_ts").isNotNull())
-        .withColumn("d_time", F.timestamp_millis("line_ts"))
+        .withColumn("d_time", event_timestamp("line_ts"))
         .withWatermark("d_time", ORDER_DELAY)
         .dropDuplicatesWithinWatermark(["detail_id"])
     )
@@ -355,11 +355,11 @@ def order_wide_stream(changes: DataFrame, dims: dict[str, DataFrame], as_of: str
 def payment_wide_stream(changes: DataFrame, order_wide: DataFrame) -> DataFrame:
     pays = (
         O.prepare_payments(changes)
-        .withColumn("p_time", F.timestamp_millis("payment_ts"))
+        .withColumn("p_time", event_timestamp("payment_ts"))
         .withWatermark("p_time", ORDER_DELAY)
         .dropDuplicatesWithinWatermark(["payment_id"])
     )
-    wide = order_wide.withColumn("w_time", F.timestamp_millis("create_ts")).withWatermark("w_time", ORDER_DELAY)
+    wide = order_wide.withColumn("w_time", event_timestamp("create_ts")).withWatermark("w_time", ORDER_DELAY)
     p = pays.alias("p")
     w = wide.alias("w")
     cond = (
@@ -376,7 +376,7 @@ def payment_wide_stream(changes: DataFrame, order_wide: DataFrame) -> DataFrame:
 def province_stats_stream(order_wide: DataFrame, as_of_ms: int) -> DataFrame:
     attrs = ["province_name", "province_area_code", "province_iso_code", "province_3166_2_code"]
     agg = (
-        order_wide.withColumn("event_time", F.timestamp_millis("create_ts"))
+        order_wide.withColumn("event_time", event_timestamp("create_ts"))
         .withWatermark("event_time", ORDER_DELAY)
         .groupBy(F.window("event_time", WINDOW), "province_id")
         .agg(
@@ -419,7 +419,7 @@ def product_measure_stream(traffic: DataFrame, facts: DataFrame, orders: DataFra
     rows = (
         t.unionByName(f).unionByName(o).unionByName(p)
         .filter(F.col("sku_id").isNotNull() & F.col("event_ts").isNotNull())
-        .withColumn("event_time", F.timestamp_millis("event_ts"))
+        .withColumn("event_time", event_timestamp("event_ts"))
         .withWatermark("event_time", PRODUCT_DELAY)
         .dropDuplicatesWithinWatermark(["rid"])
     )

@@ -349,3 +349,12 @@ def test_topic_view_with_event_time(spark, scratch):
     topics.register_topic_view(spark, f"{scratch}/t", df.schema, "search_topic", "timestamp_millis(ts)")
     row = spark.sql("SELECT fullword, unix_millis(rowtime) AS t FROM search_topic").collect()[0]
     assert (row.fullword, row.t) == ("x", DAY0 + SEC)
+
+
+def test_extreme_timestamps_do_not_fail_the_job(spark):
+    # Made-up clean messages whose ts is at the edge of a 64-bit integer.
+    lines = [page("m1", 9223372036854775807), page("m1", -9223372036854775807), page("m1", DAY0 + SEC)]
+    pages = TR.page_log(events_of(spark, lines))
+    rows = S.visitor_stats(pages, TR.unique_visits(pages), TR.bounces(pages)).collect()
+    assert sum(r.pv_ct for r in rows) == 3
+    assert sorted(r.event_time is None for r in pages.collect()) == [False, True, True]
