@@ -110,12 +110,3 @@ def completed_years(birthday: Column | str, as_of: str) -> Column:
         (F.month(a) == F.month(b)) & (F.dayofmonth(a) < F.dayofmonth(b))
     )
     return (F.year(a) - F.year(b) - F.when(before_birthday, 1).otherwise(0)).cast("int")
-
-
-def epoch_ms_of_date(date_text: str, offset_ms: int = LOCAL_OFFSET_MS) -> int:
-    """Epoch ms of local midnight of a ``yyyy-MM-dd`` date (driver-side constant)."""
-    import datetime as _dt
-
-    d = _dt.date.fromisoformat(date_text)
-    epoch_days = (d - _dt.date(1970, 1, 1)).days
-    return epoch_days * DAY_MS - offset_ms

@@ -43,13 +43,3 @@ def text(v: Column, path: str) -> Column:
 def integer(v: Column, path: str, dtype: str = "bigint") -> Column:
     """The value at ``path`` when it is a JSON integer that fits ``dtype``, else null."""
     return F.when(json_type(v, path) == "BIGINT", F.try_variant_get(v, path, dtype))
-
-
-def map_long(m: Column, key: str) -> Column:
-    """A change-image value read as a 64-bit integer, null when it is not one."""
-    return m[key].try_cast("bigint")
-
-
-def map_money(m: Column, key: str) -> Column:
-    """A change-image value read exactly as DECIMAL(16,2), null when not a number."""
-    return m[key].try_cast(MONEY)

@@ -20,7 +20,6 @@ DEFAULT_DATABASES = ("shopdb",)
 STARTUP_MODES = ("initial", "latest")
 MAX_BROADCAST_RULES = 100_000
 
-CHANGE_COLUMNS = ["change_id", "captured_at", "db_name", "table_name", "type", "before", "after"]
 RULE_COLUMNS = [
     "source_table", "operate_type", "sink_type", "sink_table",
     "sink_columns", "sink_pk", "sink_extend", "kind",

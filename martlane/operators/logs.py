@@ -26,8 +26,6 @@ from martlane.functions.timefmt import local_date
 
 DIGITS_RE = r"^[0-9]+$"
 
-DISPLAY_FIELDS = "display_type string, item string, item_type string, pos_id int"
-ACTION_FIELDS = "action_id string, item string, item_type string, ts bigint"
 
 
 def _message_ts(v: Column) -> Column:

@@ -23,10 +23,6 @@ VERSION_PREFIX = "v="
 SEQ_PREFIX = "__seq__"
 
 
-def string_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-
-
 def stored_schema(columns: list[str], pk: str) -> T.StructType:
     fields = [T.StructField(c, T.StringType(), True) for c in columns]
     fields += [T.StructField(SEQ_PREFIX + c, T.LongType(), True) for c in columns if c != pk]

@@ -65,7 +65,3 @@ def append_store(df: DataFrame, path: str) -> None:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def topic_path(root: str, topic: str) -> str:
-    return f"{root.rstrip('/')}/topic={topic}"

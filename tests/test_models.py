@@ -77,3 +77,53 @@ def test_unique_visits_match_sequential_model(spark):
     rows = _random_pages(seed=11)
     got = {r.log_id for r in TR.unique_visits(_pages_df(spark, rows)).collect()}
     assert got == _model_uniques(rows)
+
+
+def _random_claims(seed: int = 5, devices: int = 200):
+    rng = random.Random(seed)
+    rows = []
+    log_id = 0
+    for d in range(devices):
+        ts = DAY0 + rng.randint(-86_400_000, 3 * 86_400_000)
+        for _ in range(300 if d == 0 else rng.randint(1, 8)):
+            ts += rng.choice([0, 1, 3_600_000, 86_400_000, rng.randint(0, 40_000_000)])
+            log_id += 1
+            rows.append((log_id, f"m{d}", ts, rng.choice(["1", "0", None, "1"])))
+    rng.shuffle(rows)
+    return rows
+
+
+def _local_day(ts):
+    return (ts + 8 * 3600 * 1000) // 86_400_000
+
+
+def _model_flags(rows, first_day: bool):
+    by_dev = defaultdict(list)
+    for log_id, mid, ts, claimed in rows:
+        by_dev[mid].append((ts, log_id, claimed))
+    out = {}
+    for seq in by_dev.values():
+        seq.sort()
+        first = seq[0]
+        anchor = _local_day(first[0]) if first[2] == "1" else _local_day(first[0]) - 1
+        seen_claim = False
+        for ts, log_id, claimed in seq:
+            if claimed != "1":
+                out[log_id] = claimed
+            elif first_day:
+                out[log_id] = "1" if _local_day(ts) == anchor else "0"
+            else:
+                out[log_id] = "0" if seen_claim else "1"
+                seen_claim = True
+    return out
+
+
+def test_flag_corrections_match_sequential_model(spark):
+    from martlane.operators.logs import new_flag_first_day, new_flag_first_event
+
+    rows = _random_claims()
+    df = spark.createDataFrame(rows, "log_id long, mid string, ts long, claimed string")
+    day = {r.log_id: r.is_new for r in new_flag_first_day(df).collect()}
+    event = {r.log_id: r.is_new for r in new_flag_first_event(df).collect()}
+    assert day == _model_flags(rows, first_day=True)
+    assert event == _model_flags(rows, first_day=False)
