@@ -1,10 +1,13 @@
-"""Versioned dimension tables.
+"""Versioned, key-bucketed dimension tables.
 
-Parquet tables cannot be updated in place, so a dimension is a folder of
-versions ``<root>/<table>/v=<n>``; an upsert writes version ``n + 1`` in full
-and the newest committed version (one with ``_SUCCESS``) is the table.  A
-version becomes visible whole or not at all, readers never see a half-written
-upsert, and a failed writer leaves only an uncommitted folder behind.
+Parquet tables cannot be updated in place.  A dimension is therefore a folder
+of versions, ``<root>/<table>/v=<n>/bucket=<b>``, where rows are spread over a
+fixed number of buckets by a hash of the key.  An upsert writes version
+``n + 1`` holding only the buckets its changes touch, rewritten in full.  The
+table is, bucket by bucket, the newest committed version (one with
+``_SUCCESS``) that holds it.  Upsert cost therefore follows the change set, not
+the table size.  A version becomes visible whole or not at all, and a failed
+writer leaves only an uncommitted folder behind.
 
 All dimension columns are strings; the key column is named by the rule
 (``id`` unless it says otherwise).  Rows are never deleted.  Beside each column
@@ -20,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v="
+BUCKET_PREFIX = "bucket="
 SEQ_PREFIX = "__seq__"
+DEFAULT_BUCKETS = 16
 
 
 def stored_schema(columns: list[str], pk: str) -> T.StructType:
@@ -29,12 +34,17 @@ def stored_schema(columns: list[str], pk: str) -> T.StructType:
     return T.StructType(fields)
 
 
+def _visible(df: DataFrame) -> DataFrame:
+    return df.select(*[f"`{c}`" for c in df.columns if not c.startswith(SEQ_PREFIX) and c != "bucket"])
+
+
 class DimensionStore:
     """Dimension tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -45,6 +55,9 @@ class DimensionStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _version_path(self, table: str, version: int) -> str:
+        return f"{self.path(table)}/{VERSION_PREFIX}{version:08d}"
+
     def versions(self, table: str) -> list[int]:
         """Committed versions of ``table``, oldest first."""
         fs, p = self._fs(self.path(table))
@@ -53,18 +66,23 @@ class DimensionStore:
         found = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if not name.startswith(VERSION_PREFIX):
-                continue
-            success = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(success):
+            if name.startswith(VERSION_PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
                 found.append(int(name[len(VERSION_PREFIX):]))
         return sorted(found)
 
     def exists(self, table: str) -> bool:
         return bool(self.versions(table))
 
-    def _version_path(self, table: str, version: int) -> str:
-        return f"{self.path(table)}/{VERSION_PREFIX}{version:08d}"
+    def bucket_paths(self, table: str) -> dict[int, str]:
+        """Folder of the newest committed version of each bucket."""
+        latest: dict[int, str] = {}
+        for version in self.versions(table):
+            fs, p = self._fs(self._version_path(table, version))
+            for status in fs.listStatus(p):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(BUCKET_PREFIX):
+                    latest[int(name[len(BUCKET_PREFIX):])] = status.getPath().toString()
+        return latest
 
     def create(self, table: str, columns: list[str], pk: str = "id") -> bool:
         """Create an empty table when absent; an existing table is never altered."""
@@ -74,49 +92,64 @@ class DimensionStore:
         empty.write.mode("errorifexists").parquet(self._version_path(table, 0))
         return True
 
-    def _stored(self, table: str) -> DataFrame | None:
-        versions = self.versions(table)
-        if not versions:
-            return None
-        return self.spark.read.parquet(self._version_path(table, versions[-1]))
+    def _stored(self, table: str, columns: list[str], pk: str, buckets: set[int] | None = None) -> DataFrame:
+        paths = [p for b, p in sorted(self.bucket_paths(table).items()) if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], stored_schema(columns, pk))
+        return self.spark.read.schema(stored_schema(columns, pk)).parquet(*paths)
+
+    def current(self, table: str, columns: list[str] | None = None, pk: str = "id") -> DataFrame | None:
+        """The table as of the newest committed versions, without sequence columns.
 
-    def current(self, table: str) -> DataFrame | None:
-        """The newest committed version, without the sequence columns."""
-        stored = self._stored(table)
-        if stored is None:
+        Without ``columns`` the stored columns are read from the files.
+        """
+        if not self.exists(table):
             return None
-        return stored.select(*[c for c in stored.columns if not c.startswith(SEQ_PREFIX)])
+        if columns is not None:
+            return _visible(self._stored(table, columns, pk))
+        paths = list(self.bucket_paths(table).values()) or [self._version_path(table, 0)]
+        return _visible(self.spark.read.parquet(*paths))
+
+    def _bucket_of(self, key: str):
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
     def upsert(self, table: str, merged: DataFrame, columns: list[str], pk: str = "id") -> DataFrame:
         """Apply merged changes (from ``merge_columns``) and publish a new version.
 
-        A column takes the change's value where the change carried it with a
+        Only the buckets holding a changed key are read and rewritten.  A
+        column takes the change's value where the change carried it with a
         larger commit sequence than the stored one; an explicit null clears
-        it.  Returns the new version without its sequence columns.
+        it.  Returns the whole table after the upsert, without sequence columns.
         """
-        versions = self.versions(table)
-        current = self._stored(table)
-        if current is None:
-            current = self.spark.createDataFrame([], stored_schema(columns, pk))
-        cur_cols = set(current.columns)
-        c = current.alias("c")
-        m = merged.alias("m")
-        joined = c.join(m, F.col(f"c.`{pk}`") == F.col(f"m.`{pk}`"), "full_outer")
-        out = [F.coalesce(F.col(f"m.`{pk}`"), F.col(f"c.`{pk}`")).alias(pk)]
-        seqs = []
-        for col in columns:
-            if col == pk:
-                continue
-            old = F.col(f"c.`{col}`") if col in cur_cols else F.lit(None).cast("string")
-            old_seq = (
-                F.col(f"c.`{SEQ_PREFIX}{col}`") if SEQ_PREFIX + col in cur_cols else F.lit(None).cast("long")
-            )
-            new_seq = F.col(f"m.`{col}__seq`")
-            take = new_seq.isNotNull() & (old_seq.isNull() | (new_seq > old_seq))
-            out.append(F.when(take, F.col(f"m.`{col}`")).otherwise(old).alias(col))
-            seqs.append(F.when(take, new_seq).otherwise(old_seq).alias(SEQ_PREFIX + col))
-        version = (versions[-1] + 1) if versions else 1
-        path = self._version_path(table, version)
-        joined.select(*out, *seqs).write.mode("errorifexists").parquet(path)
-        published = self.spark.read.parquet(path)
-        return published.select(*[c for c in published.columns if not c.startswith(SEQ_PREFIX)])
+        merged = merged.withColumn("bucket", self._bucket_of(pk))
+        stored = self.bucket_paths(table)
+        if stored:
+            # At most ``buckets`` small values reach the driver.
+            touched = {r.bucket for r in merged.select("bucket").distinct().collect()}
+        else:
+            # Nothing stored yet: no bucket needs reading, and no extra pass over the changes.
+            touched = set(range(self.buckets))
+        if touched:
+            versions = self.versions(table)
+            current = self._stored(table, columns, pk, touched).withColumn("bucket", self._bucket_of(pk))
+            c = current.alias("c")
+            m = merged.alias("m")
+            joined = c.join(m, F.col(f"c.`{pk}`") == F.col(f"m.`{pk}`"), "full_outer")
+            out = [
+                F.coalesce(F.col(f"m.`{pk}`"), F.col(f"c.`{pk}`")).alias(pk),
+                F.coalesce(F.col("m.bucket"), F.col("c.bucket")).alias("bucket"),
+            ]
+            seqs = []
+            for col in columns:
+                if col == pk:
+                    continue
+                old, old_seq = F.col(f"c.`{col}`"), F.col(f"c.`{SEQ_PREFIX}{col}`")
+                new_seq = F.col(f"m.`{col}__seq`")
+                take = new_seq.isNotNull() & (old_seq.isNull() | (new_seq > old_seq))
+                out.append(F.when(take, F.col(f"m.`{col}`")).otherwise(old).alias(col))
+                seqs.append(F.when(take, new_seq).otherwise(old_seq).alias(SEQ_PREFIX + col))
+            version = (versions[-1] + 1) if versions else 1
+            # One task and one file per touched bucket.
+            rows = joined.select(*out, *seqs).repartition(len(touched), "bucket")
+            rows.write.mode("errorifexists").partitionBy("bucket").parquet(self._version_path(table, version))
+        return self.current(table, columns, pk)
