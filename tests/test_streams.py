@@ -52,3 +52,24 @@ def test_order_wide_stream_is_within_batch(spark, sf0001, scratch):
     assert len(a) == len(set(a))
     assert set(a) <= set(b)
     assert len(a) >= 0.9 * len(b)
+
+
+def test_unique_visit_stream_has_the_batch_keys(spark, sf0001, scratch):
+    got = {(r.mid, r.visit_date) for r in streams.unique_visits_stream(spark, sf0001, f"{scratch}/s", slices=3).collect()}
+    want = {(r.mid, r.visit_date) for r in traffic.unique_visits(spark, sf0001, f"{scratch}/b").collect()}
+    assert got == want
+
+
+def test_bounce_stream_differs_only_near_late_pages(spark, sf0001, scratch):
+    got = {r.log_id for r in streams.bounce_detail_stream(spark, sf0001, f"{scratch}/s", slices=3).collect()}
+    want = {r.log_id for r in traffic.bounce_detail(spark, sf0001, f"{scratch}/b").collect()}
+    pages = sorted((r.log_id, r.mid, r.ts) for r in traffic.page_log(spark, sf0001).collect())
+    late, top = [], None
+    for log_id, mid, ts in pages:
+        if top is not None and ts < top - 2000:
+            late.append((mid, ts))
+        top = ts if top is None else max(top, ts)
+    by_id = {log_id: (mid, ts) for log_id, mid, ts in pages}
+    for log_id in got ^ want:
+        mid, ts = by_id[log_id]
+        assert any(m == mid and abs(t - ts) <= 10_000 for m, t in late), log_id
