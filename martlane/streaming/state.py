@@ -8,13 +8,15 @@ timers, and so cannot be written as built-in streaming operators:
 * ``first_entry_of_day``: per (device, local date), the first session entry to
   arrive is emitted once; the key is forgotten when the watermark passes the
   end of the day, after which no entry for it can arrive.
-* ``bounce_watch``: per device, pending session entries wait for their
-  successor page or for the watermark to pass the entry plus the timeout.
-  Pages older than the watermark are pruned, so the buffer holds only the
-  pages that a not-yet-arrived, on-time entry could still need.
-
-Each function sees one key's rows of one micro-batch; no key's history is ever
-gathered in one place.
+* ``bounce_watch``: per device and time bucket as long as the timeout,
+  pending session entries wait for their successor page or for the watermark
+  to pass the entry plus the timeout.  Each page also goes, borrowed, to the
+  previous bucket's key, so a key never needs another key's pages and a busy
+  device is spread over its active buckets.  Pages older than the watermark
+  are pruned, and a key is dropped once the watermark passes its borrowed
+  bucket.
+
+Each function sees one key's rows of one micro-batch.
 """
 
 from __future__ import annotations
@@ -80,26 +82,32 @@ def first_entry_of_day(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.
     yield first.drop(columns=["day_end_ms"])
 
 
-_BOUNCE_FIELDS = ["ts", "log_id", "entry", "vc", "ch", "ar", "is_new"]
+_BOUNCE_FIELDS = ["ts", "log_id", "entry", "vc", "ch", "ar", "is_new", "own"]
 
 
 def make_bounce_watch(timeout_ms: int):
-    """State function deciding bounces with a ``timeout_ms`` event-time timeout."""
+    """State function deciding bounces with a ``timeout_ms`` event-time timeout.
+
+    The key is (device, bucket of ``timeout_ms``).  Each key holds its own
+    pages and, borrowed, the pages of the next bucket, which is everything an
+    entry of the bucket needs: a successor further away is at least the
+    timeout later.  Only own entries are decided and emitted.
+    """
 
     def bounce_watch(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        mid = key[0]
+        mid, bucket = key[0], int(key[1])
         buf = json.loads(state.get[0]) if state.exists else []
         if not state.hasTimedOut:
             for p in pdfs:
                 for rec in p[_BOUNCE_FIELDS].itertuples(index=False):
                     buf.append([int(rec.ts), int(rec.log_id), bool(rec.entry), rec.vc, rec.ch,
-                                rec.ar, rec.is_new, False])
+                                rec.ar, rec.is_new, False, bool(rec.own)])
         buf.sort(key=lambda r: (r[0], r[1]))
         wm = state.getCurrentWatermarkMs()
         out = []
         for i, page in enumerate(buf):
-            ts, log_id, entry, vc, ch, ar, is_new, decided = page
-            if not entry or decided:
+            ts, log_id, entry, vc, ch, ar, is_new, decided, own = page
+            if not own or not entry or decided:
                 continue
             succ = buf[i + 1] if i + 1 < len(buf) else None
             verdict = None
@@ -112,12 +120,13 @@ def make_bounce_watch(timeout_ms: int):
             page[7] = True
             if verdict:
                 out.append((log_id, mid, ts, vc, ch, ar, is_new))
-        # Keep undecided entries and every page an on-time entry could still need.
-        buf = [p for p in buf if (p[2] and not p[7]) or p[0] >= wm]
-        if buf:
+        pending = [p[0] + timeout_ms for p in buf if p[8] and p[2] and not p[7]]
+        # Keep undecided own entries and every page an on-time entry could still need.
+        buf = [p for p in buf if (p[8] and p[2] and not p[7]) or p[0] >= wm]
+        horizon = (bucket + 2) * timeout_ms
+        if buf and (pending or wm < horizon):
             state.update((json.dumps(buf),))
-            pending = [p[0] + timeout_ms for p in buf if p[2] and not p[7]]
-            nxt = min(pending) if pending else max(p[0] for p in buf) + 1
+            nxt = min(pending) if pending else horizon
             state.setTimeoutTimestamp(max(nxt, wm + 1))
         else:
             state.remove()
