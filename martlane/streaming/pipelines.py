@@ -194,22 +194,14 @@ BOUNCE_SCHEMA = T.StructType([
 
 
 def bounce_stream(pages: DataFrame, timeout_ms: int = TR.BOUNCE_TIMEOUT_MS) -> DataFrame:
-    """Bounces decided on event time with a timer per pending entry.
-
-    State is keyed by (device, bucket of the timeout); every page is sent to
-    its own bucket and, borrowed, to the previous one.
-    """
-    bucket = floor_div("ts", timeout_ms)
+    """Bounces decided on event time with a timer per pending entry."""
     marked = pages.select(
         "log_id", "mid", "ts", TR.is_entry("v1").alias("entry"), "vc", "ch", "ar", "is_new",
-        event_timestamp("ts").alias("event_time"), bucket.alias("bucket"),
+        event_timestamp("ts").alias("event_time"),
     )
-    copies = marked.select(
-        "*", F.explode(F.array(F.col("bucket"), F.col("bucket") - 1)).alias("key_bucket")
-    ).withColumn("own", F.col("key_bucket") == F.col("bucket"))
     return (
-        copies.withWatermark("event_time", BOUNCE_DELAY)
-        .groupBy("mid", "key_bucket")
+        marked.withWatermark("event_time", BOUNCE_DELAY)
+        .groupBy("mid")
         .applyInPandasWithState(
             ST.make_bounce_watch(timeout_ms), BOUNCE_SCHEMA, ST.BOUNCE_STATE, "append",
             GroupStateTimeout.EventTimeTimeout,
