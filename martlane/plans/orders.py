@@ -63,9 +63,15 @@ def catalog(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {role: dims[table] for role, table in roles.items()}
 
 
-def order_wide_frame(spark: SparkSession, source_dir: str, as_of: str = O.DEFAULT_AGE_AS_OF) -> DataFrame:
+def order_wide_frame(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: str = O.DEFAULT_AGE_AS_OF,
+    dims: dict[str, DataFrame] | None = None,
+) -> DataFrame:
+    """The order-wide rows (lazy); pass ``dims`` to share one catalog across a job."""
     joined = O.join_lines(orders(spark, source_dir), order_lines(spark, source_dir))
-    return O.enrich_order_lines(joined, **catalog(spark, source_dir), as_of=as_of)
+    return O.enrich_order_lines(joined, **(dims or catalog(spark, source_dir)), as_of=as_of)
 
 
 def order_wide(
@@ -132,9 +138,10 @@ def product_stats_frame(
     spark: SparkSession, source_dir: str, window_ms: int = TEN_SECONDS_MS, offset_ms: int = 0
 ) -> DataFrame:
     dims = catalog(spark, source_dir)
+    wide = order_wide_frame(spark, source_dir, dims=dims)
     return P.product_stats(
         product_traffic_measures(spark, source_dir),
-        product_fact_measures(spark, source_dir),
+        product_fact_measures(spark, source_dir, wide),
         dims["skus"], dims["spus"], dims["trademarks"], dims["categories"],
         window_ms, offset_ms,
     )
