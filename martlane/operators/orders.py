@@ -14,7 +14,7 @@ small at run time and splits skewed keys (a busy user) otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlane.functions.timefmt import completed_years, local_text, parse_local_time
@@ -241,3 +241,36 @@ def to_json_messages(order_wide: DataFrame, key: str = "detail_id") -> DataFrame
     return order_wide.select(
         F.col(key), F.to_json(F.struct(*order_wide.columns), {"ignoreNullFields": "true"}).alias("value")
     )
+
+
+def status_changes(changes: DataFrame) -> DataFrame:
+    """Status transitions of each order, in commit order.
+
+    One row per change of ``order_info`` that sets a status different from
+    the order's previous one (the create sets the first status): order_id,
+    change_id, from_status (null for the first), to_status, changed_ts (the
+    change's ``operate_time``, or ``create_time`` for the create, read at
+    UTC+8) and ms_in_previous (time since the previous transition).  Orders
+    have a handful of changes each, so the per-order window is never large.
+    """
+    a = F.col("after")
+    rows = changes.filter(
+        (F.col("table_name") == "order_info") & F.col("type").isin("create", "update", "read")
+    ).select(
+        as_long(a["id"]).alias("order_id"),
+        "change_id",
+        a["order_status"].alias("status"),
+        parse_local_time(F.coalesce(a["operate_time"], a["create_time"])).alias("changed_ts"),
+    ).filter(F.col("order_id").isNotNull() & F.col("status").isNotNull())
+    w = Window.partitionBy("order_id").orderBy("change_id")
+    marked = rows.withColumn("from_status", F.lag("status").over(w))
+    transitions = marked.filter(F.col("from_status").isNull() | (F.col("from_status") != F.col("status")))
+    w2 = Window.partitionBy("order_id").orderBy("change_id")
+    return transitions.select(
+        "order_id",
+        "change_id",
+        "from_status",
+        F.col("status").alias("to_status"),
+        "changed_ts",
+        F.try_subtract(F.col("changed_ts"), F.lag("changed_ts").over(w2)).alias("ms_in_previous"),
+    )

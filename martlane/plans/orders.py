@@ -162,3 +162,8 @@ def product_stats_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_sku_daily_orders(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     return P.approx_daily_orders(order_wide_frame(spark, source_dir), rsd)
+
+
+def order_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status transitions per order (unpaid, paid and later states) with time in each."""
+    return O.status_changes(fact_changes(spark, source_dir))

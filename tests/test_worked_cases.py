@@ -358,3 +358,16 @@ def test_extreme_timestamps_do_not_fail_the_job(spark):
     rows = S.visitor_stats(pages, TR.unique_visits(pages), TR.bounces(pages)).collect()
     assert sum(r.pv_ct for r in rows) == 3
     assert sorted(r.event_time is None for r in pages.collect()) == [False, True, True]
+
+
+def test_order_status_transitions(spark):
+    t = _local(DAY0 + 60 * SEC)
+    feed = spark.createDataFrame([
+        _change(1, "order_info", "create", {"id": "9", "order_status": "1001", "create_time": _local(DAY0)}),
+        _change(2, "order_info", "update", {"id": "9", "order_status": "1001", "operate_time": _local(DAY0 + SEC)}),
+        _change(3, "order_info", "update", {"id": "9", "order_status": "1002", "operate_time": t}),
+    ], CHANGE_SCHEMA)
+    rows = O.status_changes(C.capture(None, feed)).orderBy("change_id").collect()
+    assert [(r.from_status, r.to_status, r.ms_in_previous) for r in rows] == [
+        (None, "1001", None), ("1001", "1002", 60 * SEC)
+    ]
