@@ -113,3 +113,9 @@ def warehouse_backfill(spark: SparkSession, source_dir: str, output_dir: str | N
     counts = [df.select(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows"))
               for name, df in written.items()]
     return reduce(DataFrame.unionByName, counts)
+
+
+# Jobs of this module, by name.
+JOBS = [
+    "warehouse_backfill",
+]

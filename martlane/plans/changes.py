@@ -235,3 +235,21 @@ def changelog_retract(spark: SparkSession, source_dir: str, table: str = "user_i
 
 def table_current_state(spark: SparkSession, source_dir: str, table: str = "order_info") -> DataFrame:
     return C.current_state(captured(spark, source_dir, [table]), table)
+
+
+# Jobs of this module, by name.
+JOBS = [
+    "change_capture",
+    "active_rules",
+    "change_route",
+    "dim_route_v2",
+    "changelog_retract",
+    "table_current_state",
+    "dim_table_create",
+    "dim_user_current",
+    "dim_sku_current",
+    "dim_spu_current",
+    "dim_trademark_current",
+    "dim_category3_current",
+    "dim_province_current",
+]

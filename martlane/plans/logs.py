@@ -124,3 +124,18 @@ def error_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def start_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.start_log(events_first_day(spark, source_dir))
+
+
+# Jobs of this module, by name.
+JOBS = [
+    "log_quarantine",
+    "raw_log_archive",
+    "new_flag_first_event",
+    "new_flag_first_day",
+    "log_split_v1",
+    "log_split_v2",
+    "display_exposures",
+    "page_actions",
+    "error_log",
+    "start_log",
+]

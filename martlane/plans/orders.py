@@ -167,3 +167,21 @@ def approx_sku_daily_orders(spark: SparkSession, source_dir: str, rsd: float = 0
 def order_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status transitions per order (unpaid, paid and later states) with time in each."""
     return O.status_changes(fact_changes(spark, source_dir))
+
+
+# Jobs of this module, by name.
+JOBS = [
+    "order_prepare",
+    "order_detail_join",
+    "order_wide",
+    "order_wide_json",
+    "payment_prepare",
+    "payment_wide",
+    "province_stats",
+    "product_traffic_measures",
+    "product_fact_measures",
+    "product_stats",
+    "product_stats_daily",
+    "approx_sku_daily_orders",
+    "order_status_changes",
+]

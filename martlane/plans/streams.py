@@ -458,3 +458,23 @@ def product_stats_stream(spark: SparkSession, source_dir: str, output_dir: str |
         log=True, changes=True,
     )
     return SP.read_store(spark, run.path("product_stats"), P.PRODUCT_STATS_COLUMNS)
+
+
+# Jobs of this module, by name.
+JOBS = [
+    "raw_log_archive_stream",
+    "log_split_stream",
+    "stream_restart_log_split",
+    "unique_visits_stream",
+    "bounce_detail_stream",
+    "visitor_stats_stream",
+    "stream_restart_stats",
+    "keyword_stats_stream",
+    "late_log_rows",
+    "change_route_stream",
+    "dim_upsert_stream",
+    "order_wide_stream",
+    "payment_wide_stream",
+    "province_stats_stream",
+    "product_stats_stream",
+]

@@ -142,3 +142,20 @@ def approx_daily_visitors(spark: SparkSession, source_dir: str, rsd: float = 0.0
     return pages.groupBy(local_date("ts").alias("visit_date"), "ch").agg(
         F.approx_count_distinct("mid", rsd).cast("double").alias("devices")
     )
+
+
+# Jobs of this module, by name.
+JOBS = [
+    "page_log",
+    "session_entries",
+    "unique_visits",
+    "unique_visits_v2",
+    "bounce_detail",
+    "visitor_stats",
+    "visitor_stats_daily",
+    "search_terms",
+    "keyword_tokens",
+    "keyword_stats",
+    "keyword_stats_daily",
+    "approx_daily_visitors",
+]

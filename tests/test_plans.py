@@ -44,3 +44,15 @@ def test_log_reads_are_pruned(spark, sf001):
 def test_order_wide_has_no_cartesian(spark, sf001):
     plan = _plan(orders.order_wide_frame(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_registry_lists_callable_jobs():
+    import inspect
+
+    from martlane.jobs import registry
+
+    jobs = registry()
+    assert len(jobs) >= 60
+    for name, job in jobs.items():
+        params = list(inspect.signature(job).parameters)
+        assert params[:2] == ["spark", "source_dir"], name
