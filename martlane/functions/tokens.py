@@ -1,6 +1,6 @@
 """Search keyword tokenizer.
 
-Contract: the text is normalised to Unicode NFC and lower-cased; tokens are
+Rules: the text is normalised to Unicode NFC and lower-cased; tokens are
 maximal runs of letters and digits; a run is cut where it changes between Han
 and non-Han characters; a Han part is segmented left to right, each time taking
 the longest dictionary word that starts there, or one character when none does.

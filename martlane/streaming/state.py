@@ -102,15 +102,15 @@ def make_bounce_watch(timeout_ms: int):
             if not entry or decided:
                 continue
             succ = buf[i + 1] if i + 1 < len(buf) else None
-            verdict = None
+            is_bounce = None
             if wm >= ts + timeout_ms:
-                verdict = succ is None or succ[0] - ts >= timeout_ms or succ[2]
+                is_bounce = succ is None or succ[0] - ts >= timeout_ms or succ[2]
             elif succ is not None and wm >= succ[0]:
-                verdict = succ[0] - ts >= timeout_ms or succ[2]
-            if verdict is None:
+                is_bounce = succ[0] - ts >= timeout_ms or succ[2]
+            if is_bounce is None:
                 continue
             page[7] = True
-            if verdict:
+            if is_bounce:
                 out.append((log_id, mid, ts, vc, ch, ar, is_new))
         # Keep undecided entries and every page an on-time entry could still need.
         buf = [p for p in buf if (p[2] and not p[7]) or p[0] >= wm]

@@ -171,7 +171,7 @@ def test_visitor_stats_example(spark):
 # ------------------------------------------------------------------ keywords
 
 
-def test_tokenizer_contract():
+def test_tokenizer_rules():
     words, longest = prepare_dictionary(["小米", "盒子", "蓝牙", "蓝牙耳机", "耳机"])
     assert tokenize("Red red ring", words, longest) == ["red", "red", "ring"]
     assert tokenize("蓝牙耳机", words, longest) == ["蓝牙耳机"]
