@@ -20,6 +20,13 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Shuffle partitions of about a quarter gigabyte after AQE coalescing.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Streaming state (devices, device-days, join buffers) lives off-heap in
+    # RocksDB and checkpoints only its changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
