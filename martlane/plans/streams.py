@@ -97,13 +97,23 @@ class StreamRun:
     def events_schema(self):
         return SP.corrected_event_stream(self.raw_log()).schema
 
+    def start_quarantine(self):
+        return SP.file_sink(SP.quarantine_stream(self.raw_log()), self.path("quarantine"),
+                            self.checkpoint("quarantine"))
+
+    def start_events(self):
+        return SP.file_sink(SP.corrected_event_stream(self.raw_log()), self.path("events"),
+                            self.checkpoint("events"))
+
     def run_quarantine(self) -> None:
-        SP.run_to_end(SP.file_sink(SP.quarantine_stream(self.raw_log()), self.path("quarantine"),
-                                   self.checkpoint("quarantine")))
+        SP.run_to_end(self.start_quarantine())
 
     def run_events(self) -> None:
-        SP.run_to_end(SP.file_sink(SP.corrected_event_stream(self.raw_log()), self.path("events"),
-                                   self.checkpoint("events")))
+        SP.run_to_end(self.start_events())
+
+    def run_quarantine_and_events(self) -> None:
+        """Both read only the raw log, so they run concurrently."""
+        SP.run_together(self.start_quarantine(), self.start_events())
 
     def events(self) -> DataFrame:
         return self.follow("events", self.events_schema())
@@ -115,16 +125,26 @@ class StreamRun:
         SP.run_to_end(SP.file_sink(SP.split_stream(self.events()), self.path("topics"),
                                    self.checkpoint("topics"), fmt="json", partition_by="topic"))
 
+    def start_uniques(self):
+        return SP.file_sink(SP.first_entry_stream(self.pages()), self.path("unique_visit"),
+                            self.checkpoint("unique_visit"), fmt="json")
+
+    def start_bounces(self):
+        return SP.file_sink(SP.bounce_stream(self.pages()), self.path("bounce"),
+                            self.checkpoint("bounce"), fmt="json")
+
     def run_uniques(self) -> None:
-        SP.run_to_end(SP.file_sink(SP.first_entry_stream(self.pages()), self.path("unique_visit"),
-                                   self.checkpoint("unique_visit"), fmt="json"))
+        SP.run_to_end(self.start_uniques())
+
+    def run_uniques_and_bounces(self) -> None:
+        """Both read only the events, so they run concurrently."""
+        SP.run_together(self.start_uniques(), self.start_bounces())
 
     def uniques_schema(self):
         return SP.first_entry_stream(self.pages()).schema
 
     def run_bounces(self) -> None:
-        SP.run_to_end(SP.file_sink(SP.bounce_stream(self.pages()), self.path("bounce"),
-                                   self.checkpoint("bounce"), fmt="json"))
+        SP.run_to_end(self.start_bounces())
 
     def run_visitor_stats(self) -> None:
         uniques = self.follow("unique_visit", self.uniques_schema(), "json")
@@ -132,11 +152,6 @@ class StreamRun:
         stats = SP.visitor_stats_stream(self.pages(), uniques, bounces)
         SP.run_to_end(SP.batch_store_sink(stats, self.path("visitor_stats"), self.checkpoint("visitor_stats")))
 
-    def visitor_chain(self) -> None:
-        self.run_events()
-        self.run_uniques()
-        self.run_bounces()
-        self.run_visitor_stats()
 
     # -- change chain
 
@@ -213,7 +228,7 @@ def log_split_stream(spark: SparkSession, source_dir: str, output_dir: str | Non
                      slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous second-generation log job: quarantine plus five event topics."""
     run = StreamRun(spark, source_dir, "log_split_stream", output_dir, slices)
-    run.drive([run.run_quarantine, run.run_events, run.run_split])
+    run.drive([run.run_quarantine_and_events, run.run_split])
     return _read_json_sink(spark, run.path("topics"), _split_schema(run))
 
 
@@ -228,10 +243,10 @@ def stream_restart_log_split(spark: SparkSession, source_dir: str, output_dir: s
     root = output_dir or run_dir(spark, "stream_restart_log_split")
     half = max(1, slices // 2)
     first = StreamRun(spark, source_dir, "stream_restart_log_split", root, slices)
-    first.drive([first.run_quarantine, first.run_events, first.run_split], slices=range(0, half))
+    first.drive([first.run_quarantine_and_events, first.run_split], slices=range(0, half))
     resumed = StreamRun(spark, source_dir, "stream_restart_log_split", root, slices)
     resumed._edges = first._edges
-    resumed.drive([resumed.run_quarantine, resumed.run_events, resumed.run_split], slices=range(half, slices))
+    resumed.drive([resumed.run_quarantine_and_events, resumed.run_split], slices=range(half, slices))
     return _read_json_sink(spark, resumed.path("topics"), _split_schema(resumed))
 
 
@@ -253,7 +268,7 @@ def bounce_detail_stream(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def _visitor_steps(run: StreamRun) -> list:
-    return [run.run_events, run.run_uniques, run.run_bounces, run.run_visitor_stats]
+    return [run.run_events, run.run_uniques_and_bounces, run.run_visitor_stats]
 
 
 def visitor_stats_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,

@@ -72,6 +72,17 @@ def run_to_end(query) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
+def run_together(*queries) -> None:
+    """Wait for several concurrently started ``availableNow`` queries."""
+    failures = []
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            failures.append(str(query.exception()))
+    if failures:
+        raise RuntimeError("streaming query failed: " + "; ".join(failures))
+
+
 def file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", partition_by: str | None = None):
     writer = (
         df.writeStream.format(fmt)
