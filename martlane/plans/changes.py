@@ -174,13 +174,20 @@ def _dimension_rows(spark: SparkSession, source_dir: str, sink_table: str) -> Da
     )
 
 
-def current_dimensions(spark: SparkSession, source_dir: str, sink_tables: list[str]) -> dict[str, DataFrame]:
+def current_dimensions(
+    spark: SparkSession, source_dir: str, sink_tables: list[str], staging_dir: str | None = None
+) -> dict[str, DataFrame]:
     """Current values of several dimensions (lazy), sharing one routed scan.
 
     Columns are those the warehouse reads (``DIMENSIONS``); the key is ``id``.
+    With ``staging_dir`` the routed rows are written once first, for callers
+    that then run each dimension as its own job.
     """
     sources = dimension_sources(spark, source_dir)
     shared = routed_dimension_rows(spark, source_dir, {t: sources.get(t, []) for t in sink_tables})
+    if staging_dir:
+        topics.write_table(shared, staging_dir)
+        shared = topics.read_table(spark, staging_dir, shared.schema)
     out = {}
     for table in sink_tables:
         cols = DIMENSIONS[table]

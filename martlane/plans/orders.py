@@ -49,8 +49,8 @@ def order_detail_join(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def catalog(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The current dimensions the lookups read."""
+def catalog(spark: SparkSession, source_dir: str, staging_dir: str | None = None) -> dict[str, DataFrame]:
+    """The current dimensions the lookups read (see ``current_dimensions``)."""
     roles = {
         "users": "dim_user_info",
         "provinces": "dim_base_province",
@@ -59,7 +59,7 @@ def catalog(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
         "trademarks": "dim_base_trademark",
         "categories": "dim_base_category3",
     }
-    dims = current_dimensions(spark, source_dir, list(roles.values()))
+    dims = current_dimensions(spark, source_dir, list(roles.values()), staging_dir)
     return {role: dims[table] for role, table in roles.items()}
 
 

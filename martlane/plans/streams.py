@@ -166,15 +166,19 @@ class StreamRun:
     def snapshot_dims(self) -> dict[str, DataFrame]:
         """Current dimensions, materialised once so lookups do not recompute them per batch."""
         out = {}
-        for key, df in catalog(self.spark, self.source_dir).items():
+        staged = catalog(self.spark, self.source_dir, self.path("dims_at_start/_routed"))
+        for key, df in staged.items():
             path = self.path(f"dims_at_start/{key}")
             topics.write_table(df, path, mode="overwrite")
             out[key] = self.spark.read.parquet(path)
         return out
 
-    def run_order_wide(self, dims: dict[str, DataFrame], as_of: str = O.DEFAULT_AGE_AS_OF) -> None:
+    def start_order_wide(self, dims: dict[str, DataFrame], as_of: str = O.DEFAULT_AGE_AS_OF):
         wide = SP.order_wide_stream(self.raw_facts(), dims, as_of)
-        SP.run_to_end(SP.file_sink(wide, self.path("order_wide"), self.checkpoint("order_wide")))
+        return SP.file_sink(wide, self.path("order_wide"), self.checkpoint("order_wide"))
+
+    def run_order_wide(self, dims: dict[str, DataFrame], as_of: str = O.DEFAULT_AGE_AS_OF) -> None:
+        SP.run_to_end(self.start_order_wide(dims, as_of))
 
     def order_wide_schema(self, dims):
         return SP.order_wide_stream(self.raw_facts(), dims, O.DEFAULT_AGE_AS_OF).schema
@@ -468,8 +472,10 @@ def product_stats_stream(spark: SparkSession, source_dir: str, output_dir: str |
         SP.run_to_end(SP.batch_store_sink(measures, run.path("product_stats"), run.checkpoint("product_stats"),
                                           transform=lambda b: SP.enrich_product_batch(b, dims)))
 
+    # The log side and the order side are independent until the statistics.
     run.drive(
-        [run.run_events, lambda: run.run_order_wide(dims), lambda: run.run_payment_wide(dims), products],
+        [lambda: SP.run_together(run.start_events(), run.start_order_wide(dims)),
+         lambda: run.run_payment_wide(dims), products],
         log=True, changes=True,
     )
     return SP.read_store(spark, run.path("product_stats"), P.PRODUCT_STATS_COLUMNS)
