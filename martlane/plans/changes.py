@@ -88,13 +88,32 @@ def _store_columns(spec: dict) -> list[str]:
 
 
 def upsert_dimensions(spark: SparkSession, dim_rows: DataFrame, specs: list[dict], store: DimensionStore) -> None:
-    """Create missing dimension tables and upsert every dimension of the batch."""
+    """Create missing dimension tables and upsert every dimension of the batch.
+
+    One pass finds the buckets each dimension's changes touch (at most
+    tables times buckets small values); dimensions the batch does not touch
+    are left alone.
+    """
+    if not specs:
+        return
+    key = F.lit(None).cast("string")
+    for spec in specs:
+        key = F.when(F.col("sink_table") == spec["sink_table"], F.col("data")[spec["pk"]]).otherwise(key)
+    touched: dict[str, set[int]] = {}
+    for r in (
+        dim_rows.select("sink_table", key.alias("_key")).filter(F.col("_key").isNotNull())
+        .select("sink_table", store.bucket_of(F.col("_key")).alias("bucket")).distinct().collect()
+    ):
+        touched.setdefault(r.sink_table, set()).add(r.bucket)
     for spec in specs:
         cols = _store_columns(spec)
-        store.create(spec["sink_table"], cols, spec["pk"])
-        rows = dim_rows.filter(F.col("sink_table") == spec["sink_table"])
+        table = spec["sink_table"]
+        store.create(table, cols, spec["pk"])
+        if table not in touched:
+            continue
+        rows = dim_rows.filter(F.col("sink_table") == table)
         merged = C.merge_columns(rows, cols, spec["pk"])
-        store.upsert(spec["sink_table"], merged, cols, spec["pk"])
+        store.upsert(table, merged, cols, spec["pk"], touched[table])
 
 
 def change_route(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ batch boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,19 +111,30 @@ class DimensionStore:
         return _visible(self.spark.read.parquet(*paths))
 
     def _bucket_of(self, key: str):
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+        return self.bucket_of(F.col(key))
 
-    def upsert(self, table: str, merged: DataFrame, columns: list[str], pk: str = "id") -> DataFrame:
+    def bucket_of(self, key: Column) -> Column:
+        """Bucket of a key column (string ids hash the same everywhere)."""
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def upsert(
+        self, table: str, merged: DataFrame, columns: list[str], pk: str = "id",
+        touched: set[int] | None = None,
+    ) -> DataFrame:
         """Apply merged changes (from ``merge_columns``) and publish a new version.
 
         Only the buckets holding a changed key are read and rewritten.  A
         column takes the change's value where the change carried it with a
         larger commit sequence than the stored one; an explicit null clears
         it.  Returns the whole table after the upsert, without sequence columns.
+        ``touched`` (the buckets of the changed keys), when the caller knows
+        it, saves a pass over the changes.
         """
         merged = merged.withColumn("bucket", self._bucket_of(pk))
         stored = self.bucket_paths(table)
-        if stored:
+        if touched is not None:
+            pass
+        elif stored:
             # At most ``buckets`` small values reach the driver.
             touched = {r.bucket for r in merged.select("bucket").distinct().collect()}
         else:
