@@ -51,6 +51,7 @@ def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def warehouse_backfill(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                        as_of: str = O.DEFAULT_AGE_AS_OF, as_of_ms: int = S.DEFAULT_AS_OF_MS) -> DataFrame:
+    """Rebuild every warehouse output from raw history in one batch; returns row counts per output."""
     out = output_dir or run_dir(spark, "warehouse_backfill")
     written: dict[str, DataFrame] = {}
 

@@ -61,6 +61,7 @@ def change_capture(
 
 
 def active_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The routing rules in force: latest edit per rule key, deleted rules removed."""
     return C.active_rules(read_table(spark, source_dir, SINK_RULES))
 
 
@@ -232,34 +233,42 @@ def _dimension_job(spark, source_dir, sink_table, output_dir) -> DataFrame:
 
 
 def dim_user_current(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current user dimension, written to a versioned dimension table."""
     return _dimension_job(spark, source_dir, "dim_user_info", output_dir)
 
 
 def dim_sku_current(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current sku dimension, written to a versioned dimension table."""
     return _dimension_job(spark, source_dir, "dim_sku_info", output_dir)
 
 
 def dim_spu_current(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current spu dimension, written to a versioned dimension table."""
     return _dimension_job(spark, source_dir, "dim_spu_info", output_dir)
 
 
 def dim_trademark_current(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current brand dimension, written to a versioned dimension table."""
     return _dimension_job(spark, source_dir, "dim_base_trademark", output_dir)
 
 
 def dim_category3_current(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current leaf-category dimension, written to a versioned dimension table."""
     return _dimension_job(spark, source_dir, "dim_base_category3", output_dir)
 
 
 def dim_province_current(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current province dimension, written to a versioned dimension table."""
     return _dimension_job(spark, source_dir, "dim_base_province", output_dir)
 
 
 def changelog_retract(spark: SparkSession, source_dir: str, table: str = "user_info") -> DataFrame:
+    """Withdraw and add records of one captured table in commit order."""
     return C.changelog(captured(spark, source_dir, [table]), table)
 
 
 def table_current_state(spark: SparkSession, source_dir: str, table: str = "order_info") -> DataFrame:
+    """Latest image per key of one captured table, deleted keys removed."""
     return C.current_state(captured(spark, source_dir, [table]), table)
 
 

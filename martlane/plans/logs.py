@@ -70,10 +70,12 @@ def raw_log_archive(spark: SparkSession, source_dir: str, output_dir: str | None
 
 
 def new_flag_first_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per device, only the first event claiming to be new keeps the claim."""
     return events_first_event(spark, source_dir).select("log_id", "mid", "ts", "claimed", "is_new")
 
 
 def new_flag_first_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A device counts as new only on the local date of its first event."""
     return events_first_day(spark, source_dir).select("log_id", "mid", "ts", "claimed", "is_new")
 
 
@@ -111,18 +113,22 @@ def log_split_v2(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def display_exposures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per product or activity exposure shown on a page, with the page's context."""
     return L.display_exposures(clean_events(spark, source_dir))
 
 
 def page_actions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per user action on a page, stamped with the page's time."""
     return L.page_actions(clean_events(spark, source_dir))
 
 
 def error_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every clean event that reports an app error, with device, page and error code."""
     return L.error_log(clean_events(spark, source_dir))
 
 
 def start_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """App launches with device, version, channel, area and launch timings."""
     return L.start_log(events_first_day(spark, source_dir))
 
 

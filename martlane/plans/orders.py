@@ -161,6 +161,7 @@ def product_stats_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_sku_daily_orders(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct orders per sku and local day (HyperLogLog++)."""
     return P.approx_daily_orders(order_wide_frame(spark, source_dir), rsd)
 
 

@@ -21,6 +21,7 @@ def page_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def session_entries(spark: SparkSession, source_dir: str, rule: str = "v1") -> DataFrame:
+    """Pages that start a session (rule v1: no or empty previous page; v2: none)."""
     return TR.session_entries(page_log(spark, source_dir), rule)
 
 
@@ -86,6 +87,7 @@ def visitor_stats_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Search texts typed on product-list pages."""
     return TR.search_terms(page_log(spark, source_dir))
 
 
@@ -112,6 +114,7 @@ def keyword_occurrences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keyword_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keywords of each search text, one row per occurrence."""
     return keyword_occurrences(spark, source_dir).select("log_id", "pos", "keyword")
 
 
@@ -129,6 +132,7 @@ def keyword_stats(
 
 
 def keyword_stats_daily(spark: SparkSession, source_dir: str, as_of_ms: int = S.DEFAULT_AS_OF_MS) -> DataFrame:
+    """Keyword counts per local calendar day."""
     return S.keyword_stats(keyword_occurrences(spark, source_dir), as_of_ms=as_of_ms, **S.daily())
 
 
