@@ -56,3 +56,13 @@ def test_registry_lists_callable_jobs():
     for name, job in jobs.items():
         params = list(inspect.signature(job).parameters)
         assert params[:2] == ["spark", "source_dir"], name
+
+
+def test_command_line_runner(spark, sf0001, capsys):
+    import json
+
+    from martlane.__main__ import main
+
+    main(["active_rules", sf0001])
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert report["job"] == "active_rules" and report["rows"] > 0
