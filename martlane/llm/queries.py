@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.llm import packing, simhash, token_files
+from martlane.llm import language_id, packing, quality, simhash, token_files, toxicity
 from martlane.llm.encoding import default_tokenizer
+from martlane.llm.samples import fold
 from martlane.session import run_dir
 from martlane.sources.tables import read_table
 
@@ -34,3 +35,31 @@ def token_file_index(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those that name theirs."""
+    docs = read_table(spark, source_dir, "documents")
+    known = docs.where(fold("doc_id", 3) != 1).select("doc_id", F.col("lang").alias("class"))
+    found = language_id.predict(docs, language_id.fit(docs, known))
+    return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
+    known = labels.where(fold("doc_id", 5) != 0).select("doc_id", F.col("quality").alias("class"))
+    found = quality.score(docs, quality.fit(docs, known))
+    return found.select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labels."""
+    docs, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
+    known = labels.where(fold("doc_id", 3) != 1).select("doc_id", F.col("toxic").alias("class"))
+    found = toxicity.score(docs, toxicity.fit(docs, known))
+    return found.select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )

@@ -21,22 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlane.llm.components import connected_components
+from martlane.llm.samples import parts
 from martlane.session import run_dir
 
 #: Most fingerprints of a crowded signature that one comparison block takes from one side.
 BLOCK = 8192
-_SPACE = b" \t\n\x0b\x0c\r"
-
-
-def _cut(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
-    """The text in parts of about ``size`` bytes, cut at white space."""
-    start = 0
-    while len(text) - start > size:
-        end = min((p for p in (text.find(c, start + size) for c in (b" ", b"\n", b"\t", b"\r")) if p >= 0),
-                  default=len(text))
-        yield text[start:end]
-        start = end
-    yield text[start:]
 
 
 def fingerprint(text: bytes | None, width: int = 3) -> int:
@@ -48,7 +37,7 @@ def fingerprint(text: bytes | None, width: int = 3) -> int:
     shingle; no words give zero.
     """
     set_bits, total, words = np.zeros(64, np.uint64), 0, []
-    for part in _cut((text or b"").lower()):
+    for part in parts((text or b"").lower()):
         words += part.split()
         if len(words) >= width:
             shingles = map(b" ".join, zip(*(words[i:] for i in range(width))))
