@@ -42,8 +42,8 @@ def test_fingerprint_equals_plain_loop():
 def test_long_text_is_cut_without_losing_shingles(monkeypatch):
     text = " ".join(str(random.Random(1).randrange(10**6) + i) for i in range(3000))
     whole = simhash.fingerprint(text.encode())
-    cut = simhash._cut
-    monkeypatch.setattr(simhash, "_cut", lambda t: cut(t, 100))
+    cut = simhash.parts
+    monkeypatch.setattr(simhash, "parts", lambda t: cut(t, 100))
     assert simhash.fingerprint(text.encode()) == whole == plain_fingerprint(text)
 
 
