@@ -110,6 +110,16 @@ def fit(
     return FactorisationMachine(machine.bias + odds - sampled, machine.linear, machine.factors)
 
 
+def _scored(
+    batches: Iterator[pa.RecordBatch], machine: FactorisationMachine, metadata: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            part = batch.slice(start, 256)
+            logits = machine.logits(_batch_features(part, metadata)).astype(np.float64)
+            yield part, 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
+
+
 def score(docs: DataFrame, machine: FactorisationMachine, metadata: Sequence[str] = ("n_chars",)) -> DataFrame:
     """``(doc_id, score)``: how likely each whole text has label 1, from 0 to 1.
 
@@ -118,11 +128,19 @@ def score(docs: DataFrame, machine: FactorisationMachine, metadata: Sequence[str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                logits = machine.logits(_batch_features(part, metadata)).astype(np.float64)
-                scores = 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+        for part, scores in _scored(batches, machine, metadata):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text", *metadata).mapInArrow(run, "doc_id long, score double")
+
+
+def keep_from(
+    docs: DataFrame, machine: FactorisationMachine, limit: float, metadata: Sequence[str] = ("n_chars",)
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score ``limit`` or more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, scores in _scored(batches, machine, metadata):
+            yield part.filter(pa.array(scores >= limit))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -191,22 +191,42 @@ def fit(
     return ToxicityModel(letters, weights, math.log((seen.get(1, 0) + 1) / (seen.get(0, 0) + 1)))
 
 
+class Scorer:
+    """Scores texts from 0 to 1; one per task."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model, self.decoder = model, Decoder(model.letters)
+        self.starts = {key.strip()[:STARTS[0]] for key in model.weights}
+
+    def __call__(self, text: str | None) -> float:
+        weight = self.model.weights.get
+        suspects = [word for word in self.decoder.words(text) if word[:STARTS[0]] in self.starts]
+        total = self.model.prior + sum(max(0.0, *(weight(key, 0.0) for key in _keys(word))) for word in suspects)
+        return 1 / (1 + math.exp(-min(total, 50.0)))
+
+
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)``: how likely each whole text is toxic, from 0 to 1.
 
     Texts without words, null ones included, get the score of a text without
     toxic words.  Repeated rows are each scored, other columns ignored.
     """
-    starts = {key.strip()[:STARTS[0]] for key in model.weights}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder, weights = Decoder(model.letters), model.weights
+        scorer = Scorer(model)
         for batch in batches:
-            scores = []
-            for text in batch.column(1).to_pylist():
-                suspects = [word for word in decoder.words(text) if word[:STARTS[0]] in starts]
-                total = model.prior + sum(max(0.0, *(weights.get(key, 0.0) for key in _keys(word))) for word in suspects)
-                scores.append(1 / (1 + math.exp(-min(total, 50.0))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            scores = pa.array(map(scorer, batch.column(1).to_pylist()), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+
+
+def keep_below(docs: DataFrame, model: ToxicityModel, limit: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``limit``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(model)
+        for batch in batches:
+            yield batch.filter(pa.array([scorer(text) < limit for text in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
