@@ -91,7 +91,7 @@ class WordMemo(dict):
 class Encoder:
     """Encodes texts into token-id bytes; one per task, with bounded memory."""
 
-    def __init__(self, path: str, memo_words: int = 1_000_000):
+    def __init__(self, path: str, memo_words: int = 300_000):
         self.memo = WordMemo(path)
         self.memo_words = memo_words
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlane.llm.samples import feature_matrix, labelled_sample, parts
+from martlane.llm.samples import feature_matrix, labelled_sample, parts, slices
 
 #: Families of languages by ISO 639-1 code; a language not named here is a family of its own.
 FAMILIES = {
@@ -123,15 +123,13 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                texts = part.column(1).cast(pa.binary()).to_pylist()
-                found, scores = model.predict(texts) if model else ([UNDETERMINED] * len(texts), np.zeros(len(texts)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array(found, pa.string()), pa.array(scores)],
-                    ["doc_id", "letters", "lang_pred", "score"],
-                )
+        for part in slices(batches):
+            texts = part.column(1).cast(pa.binary()).to_pylist()
+            found, scores = model.predict(texts) if model else ([UNDETERMINED] * len(texts), np.zeros(len(texts)))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(2), pa.array(found, pa.string()), pa.array(scores)],
+                ["doc_id", "letters", "lang_pred", "score"],
+            )
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
     found = docs.select(F.col("doc_id").cast("long"), "text", letters).mapInArrow(

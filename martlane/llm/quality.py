@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlane.llm.samples import feature_matrix, labelled_sample, parts
+from martlane.llm.samples import feature_matrix, labelled_sample, parts, slices
 
 WORDS = 2048
 #: Kinds of bytes whose shares describe a text's structure.
@@ -113,11 +113,9 @@ def fit(
 def _scored(
     batches: Iterator[pa.RecordBatch], machine: FactorisationMachine, metadata: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            part = batch.slice(start, 256)
-            logits = machine.logits(_batch_features(part, metadata)).astype(np.float64)
-            yield part, 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
+    for part in slices(batches):
+        logits = machine.logits(_batch_features(part, metadata)).astype(np.float64)
+        yield part, 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
 
 def score(docs: DataFrame, machine: FactorisationMachine, metadata: Sequence[str] = ("n_chars",)) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.llm import language_id, packing, quality, simhash, token_files, toxicity
+from martlane.llm import divergence, language_id, packing, quality, simhash, token_files, toxicity
 from martlane.llm.encoding import default_tokenizer
 from martlane.llm.samples import fold
 from martlane.session import run_dir
@@ -63,3 +63,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def prose_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plain measures of every document and whether its histograms look like its language's prose."""
+    return divergence.judge(read_table(spark, source_dir, "documents"))

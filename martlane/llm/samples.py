@@ -33,6 +33,13 @@ def labelled_sample(docs: DataFrame, classes: DataFrame, per_class: int) -> Data
     return docs.sparkSession.read.parquet(folder)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of few rows, so that only their texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def parts(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
     """The text in parts of about ``size`` bytes, cut at white space."""
     start = 0
@@ -55,7 +62,7 @@ def without_copies(sample: DataFrame, sketches: int = 4) -> DataFrame:
     factors = np.random.default_rng(1).integers(0, 2**63, sketches, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = np.zeros((batch.num_rows, sketches), np.int64)
             for row, text in zip(rows, batch.column("text").cast(pa.binary()).to_pylist()):
                 words = (text or b"").lower().split()
@@ -80,12 +87,10 @@ def feature_matrix(sample: DataFrame, features: Callable[[pa.RecordBatch], np.nd
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                rows = [x.tobytes() for x in features(part).astype(np.float32)]
-                yield pa.RecordBatch.from_arrays([part.column("class").cast(pa.string()), pa.array(rows, pa.binary())],
-                                                 ["class", "x"])
+        for part in slices(batches):
+            rows = [x.tobytes() for x in features(part).astype(np.float32)]
+            yield pa.RecordBatch.from_arrays([part.column("class").cast(pa.string()), pa.array(rows, pa.binary())],
+                                             ["class", "x"])
 
     found = sample.mapInArrow(run, "class string, x binary").orderBy("class", "x").toArrow()
     x = np.frombuffer(b"".join(found["x"].to_pylist()), np.float32)

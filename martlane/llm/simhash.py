@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlane.llm.components import connected_components
-from martlane.llm.samples import parts
+from martlane.llm.samples import parts, slices
 from martlane.session import run_dir
 
 #: Most fingerprints of a crowded signature that one comparison block takes from one side.
@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame, width: int = 3, id_col: str = "doc_id", text_c
     """``(doc_id, fp)`` of every row; ``fp`` holds the 64 bits as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             prints = [fingerprint(text, width) for text in batch.column(1).cast(pa.binary()).to_pylist()]
             fp = pa.array(np.array(prints, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), fp], ["doc_id", "fp"])

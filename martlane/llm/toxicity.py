@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlane.llm.samples import labelled_sample, parts, without_copies
+from martlane.llm.samples import labelled_sample, parts, slices, without_copies
 from martlane.session import run_dir
 
 #: Letters that each sign may stand for.
@@ -52,7 +52,7 @@ def letter_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS**3, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column(0).to_pylist():
                 for part in parts((text or "").lower().encode("latin-1", "replace")):
                     s = _SYMBOL[np.frombuffer(b" " + part + b" ", np.uint8)]
@@ -157,7 +157,7 @@ def fit(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder, seen = Decoder(letters), (Counter(), Counter())
-        for batch in batches:
+        for batch in slices(batches):
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 seen[int(label)].update({key for word in decoder.words(text) for key in _keys(word)} | {b""})
         for label, counts in enumerate(seen):
@@ -214,7 +214,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
-        for batch in batches:
+        for batch in slices(batches):
             scores = pa.array(map(scorer, batch.column(1).to_pylist()), pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["doc_id", "score"])
 
@@ -226,7 +226,7 @@ def keep_below(docs: DataFrame, model: ToxicityModel, limit: float) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.filter(pa.array([scorer(text) < limit for text in batch.column("text").to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
