@@ -25,7 +25,7 @@ MOST_KIND_DISTANCE, MOST_WORD_DISTANCE = 0.25, 0.6
 #: Fewest words for comparing kinds of characters, and fewest common words for comparing those.
 LEAST_WORDS, LEAST_COMMON = 50, 30
 #: Words in the common-word histogram.
-COMMON = 24
+COMMON = 12
 
 
 def _words(text: Column) -> Column:
@@ -34,26 +34,34 @@ def _words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _SPACE + "+"))
 
 
-def _repeated_words(windows: Column, n_words: Column) -> Column:
+def _repeated_words(windows: Column) -> Column:
     """How many words lie in three-word windows that the text has twice or more.
 
     ``windows`` holds a hash per window.  Each is packed with its place into one
     long, so that sorting brings equal windows together and keeps their places.
     """
-    bits = F.ceil(F.log2(n_words + 1)).cast("int")
-    low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-    packed = F.array_sort(F.transform(windows, lambda x, i: x.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long"))))
-
-    def places(packed: Column) -> Column:
-        same = lambda x, y: F.coalesce(x.bitwiseAND(F.bitwise_not(low)) == y.bitwiseAND(F.bitwise_not(low)), F.lit(False))
-        twice = F.filter(packed, lambda x, i: same(x, F.get(packed, i + 1)) | same(x, F.get(packed, i - 1)))
-        return F.array_sort(F.transform(twice, lambda x: x.bitwiseAND(low)))
-
     def covered(places: Column) -> Column:
         spans = F.transform(places, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(places, i + 1) - x, F.lit(3))))
         return F.aggregate(spans, F.lit(0).cast("long"), lambda total, x: total + x)
 
-    return _let(packed, lambda p: _let(places(p), covered))
+    def counted(windows: Column, low: Column, high: Column) -> Column:
+        packed = F.sort_array(F.transform(windows, lambda x, i: x.bitwiseAND(high).bitwiseOR(i.cast("long"))))
+
+        def places(packed: Column) -> Column:
+            same = lambda x, y: F.coalesce(x.bitwiseXOR(y).bitwiseAND(high) == 0, F.lit(False))
+            twice = F.filter(packed, lambda x, i: same(x, F.get(packed, i + 1)) | same(x, F.get(packed, i - 1)))
+            return F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(low)))
+
+        return _let(packed, lambda p: _let(places(p), covered))
+
+    def of(windows: Column) -> Column:
+        bits = F.ceil(F.log2(F.size(windows) + 1)).cast("int")
+        low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+        sorted_out = _let(low, lambda low: _let(F.bitwise_not(low), lambda high: counted(windows, low, high)))
+        # Most texts repeat no window and need no sorting.
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(sorted_out)
+
+    return _let(windows, of)
 
 
 def _let(value: Column, body) -> Column:
@@ -76,13 +84,13 @@ def measures(docs: DataFrame) -> DataFrame:
         "doc_id", "lang", "words", F.size("words").cast("long").alias("n_words"), chars.alias("word_chars"),
         F.array(*counts).alias("kinds"),
         _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"),
-        _repeated_words(windows, F.size("words")).alias("n_repeat_words"),
+        _repeated_words(windows).alias("n_repeat_words"),
     ).withColumn("n_symbols", F.get("kinds", F.lit(list(KINDS).index("symbol"))).cast("long"))
 
 
 def common_words(docs: DataFrame, most: int = COMMON, tracked: int = 4096) -> DataFrame:
-    """The ``most`` commonest words of each ``lang``, in lower case, from a frequent-items sketch over all texts."""
-    words = docs.select("lang", F.explode(_words(F.lower("text"))).alias("word"))
+    """The ``most`` commonest words of each ``lang``, from a frequent-items sketch over all texts."""
+    words = docs.select("lang", F.explode(_words(F.col("text"))).alias("word"))
     top = F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(tracked))
     return words.groupBy("lang").agg(F.transform(top, lambda x: x["item"]).alias("common"))
 
@@ -115,7 +123,7 @@ def judge(docs: DataFrame) -> DataFrame:
     top = F.broadcast(common_words(docs).select(F.col("lang").alias("of"), "common"))  # a row per language
     rows = measures(docs).join(top, F.col("lang").eqNullSafe(F.col("of")), "left")
     common = F.coalesce("common", F.array().cast("array<string>"))
-    found = F.filter(F.transform("words", lambda w: F.array_position(F.col("common"), F.lower(w))), lambda k: k > 0)
+    found = F.filter(F.transform("words", lambda w: F.array_position(F.col("common"), w)), lambda k: k > 0)
     per_word = _let(found, lambda ks: F.transform(common, lambda _, i: F.size(F.filter(ks, lambda k: k == i + 1)).cast("double")))
     letters = F.col("word_chars") - F.aggregate("kinds", F.lit(0.0), lambda a, b: a + b)
     folder = run_dir(spark, "histograms")

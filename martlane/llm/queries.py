@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.llm import divergence, language_id, packing, quality, simhash, token_files, toxicity
+from martlane.llm import (
+    divergence, language_id, packing, pivot_search, quality, segmentations, simhash, token_files, token_rollups, toxicity,
+)
 from martlane.llm.encoding import default_tokenizer
 from martlane.llm.samples import fold
 from martlane.session import run_dir
@@ -68,3 +70,24 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def prose_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plain measures of every document and whether its histograms look like its language's prose."""
     return divergence.judge(read_table(spark, source_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five other embeddings with the highest inner product, for every fiftieth vector."""
+    return pivot_search.top_products(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token totals by source, language and tokenizer after all documents are added in one batch."""
+    store = run_dir(spark, "token-totals")
+    docs = token_rollups.inserts(read_table(spark, source_dir, "documents"))
+    token_rollups.commit_batch(store, "initial-load", token_rollups.count_changes(docs, default_tokenizer(), "byte_bpe_50k"))
+    return token_rollups.totals(spark, store)
+
+
+def piece_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four best SentencePiece segmentations of every document: score, number of pieces and checksum."""
+    found = segmentations.best_segmentations(
+        read_table(spark, source_dir, "documents"), default_tokenizer("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"))
