@@ -3,8 +3,9 @@
 A forward Viterbi pass gives the best score of every prefix.  Those scores are
 exact estimates of what is left for a search that runs backward from the end,
 so the A* search completes paths in order of their score.  No piece crosses from
-one word to the next, so each word is searched by itself, once for all its
-occurrences, and the best choices of the words are then merged.
+one word to the next, so the best path of each word is found once for all its
+occurrences.  Only the few words whose second choice loses least can differ
+among the n best of a text; those are searched, and their choices merged.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ class Segmenter(dict):
     text do.  Characters without a piece are spelled in bytes.
     """
 
-    def __init__(self, model: str, best: int = 4, memo_words: int = 100_000):
+    def __init__(self, model: str, best: int = 4, memo_words: int = 300_000):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__()
@@ -44,25 +45,35 @@ class Segmenter(dict):
         self.bytes = {int(sp.id_to_piece(i)[3:5], 16): i for i in range(size) if sp.is_byte(i)}
         self.byte_score = -math.log(size) - total - 1
         self.pieces = {
-            sp.id_to_piece(i): (i, -math.log(1 - sp.get_score(i)) - total) for i in range(size)
+            sp.id_to_piece(i): ([i], -math.log(1 - sp.get_score(i)) - total) for i in range(size)
             if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))
         }
         self.longest = max(map(len, self.pieces))
+        for piece in list(self.pieces):  # None marks the beginning of a longer piece
+            for end in range(1, len(piece)):
+                self.pieces.setdefault(piece[:end], None)
 
-    def search(self, word: str) -> list[Path]:
-        """The best segmentations of one word, best first."""
-        top, into = [0.0] + [-math.inf] * len(word), [[] for _ in range(len(word) + 1)]
+    def lattice(self, word: str) -> tuple[list[float], list[list[tuple]]]:
+        """The best score of every prefix, and the pieces that end at each place: start, ids, score."""
+        top, into, pieces = [0.0] + [-math.inf] * len(word), [[] for _ in range(len(word) + 1)], self.pieces
         for start in range(len(word)):
             for end in range(start + 1, min(len(word), start + self.longest) + 1):
-                piece = self.pieces.get(word[start:end])
-                if piece:
-                    into[end].append((start, (piece[0],), piece[1]))
-                elif end == start + 1:
-                    spelled = tuple(self.bytes[b] for b in word[start].encode("utf-8", "replace"))
-                    into[end].append((start, spelled, self.byte_score * len(spelled)))
-                else:
-                    continue
-                top[end] = max(top[end], top[start] + into[end][-1][2])
+                piece = pieces.get(word[start:end], False)
+                if not piece:
+                    if end > start + 1:
+                        if piece is None:
+                            continue
+                        break
+                    spelled = [self.bytes[b] for b in word[start].encode("utf-8", "replace")]
+                    piece = spelled, self.byte_score * len(spelled)
+                into[end].append((start, *piece))
+                if top[start] + piece[1] > top[end]:
+                    top[end] = top[start] + piece[1]
+        return top, into
+
+    def search(self, word: str) -> list[Path]:
+        """The best segmentations of one word, best first."""
+        top, into = self.lattice(word)
         order, found = count(), []
         agenda = [(-top[-1], next(order), 0.0, len(word), None)]
         while agenda and len(found) < self.best:
@@ -78,8 +89,19 @@ class Segmenter(dict):
                 heapq.heappush(agenda, (-(top[start] + score + behind), next(order), score + behind, start, (ids, path)))
         return found
 
-    def __missing__(self, word: str) -> list[Path]:
-        found = self.search(word)
+    def __missing__(self, word: str) -> tuple[float, bytes, float]:
+        """Best score and ids, and what the second choice loses: the least that another last step into the path costs."""
+        top, into = self.lattice(word)
+        at, ids, loss = len(word), [], math.inf
+        while at:
+            chances = [top[start] + score for start, _, score in into[at]]
+            best = chances.index(top[at])
+            if len(chances) > 1:
+                chances[best] = -math.inf
+                loss = min(loss, top[at] - max(chances))
+            at, own, _ = into[at][best]
+            ids.append(own)
+        found = top[-1], np.array([i for own in reversed(ids) for i in own], "<u4").tobytes(), loss
         if len(word) <= 40:
             self[word] = found
         return found
@@ -90,21 +112,21 @@ class Segmenter(dict):
             return [(0.0, b"")]
         if len(self) > self.memo_words:
             self.clear()
-        words = [self[word] for word in _WORD.findall(_GAP + text.replace(" ", _GAP))]
-        score, best = sum(paths[0][0] for paths in words), [paths[0][1] for paths in words]
-        # Only the words whose second choice costs least can differ in the n best.
-        losses = ((paths[0][0] - paths[1][0], k) for k, paths in enumerate(words) if len(paths) > 1)
+        words = _WORD.findall(_GAP + text.replace(" ", _GAP))
+        firsts = [self[word] for word in words]
+        score, best = sum(first[0] for first in firsts), [first[1] for first in firsts]
+        # Only the words whose second choice loses least can differ in the n best.
+        losses = ((first[2], k) for k, first in enumerate(firsts) if first[2] < math.inf)
         merged: list[tuple[float, tuple]] = [(0.0, ())]
         for _, k in heapq.nsmallest(self.best - 1, losses):
-            options = [(loss + words[k][0][0] - path[0], (*taken, (k, n)))
-                       for loss, taken in merged for n, path in enumerate(words[k])]
+            paths = self.search(words[k])
+            options = [(loss + paths[0][0] - own, (*taken, (k, ids))) for loss, taken in merged for own, ids in paths]
             merged = heapq.nsmallest(self.best, options, key=lambda option: option[0])
         found = []
         for loss, taken in merged:
-            own = best.copy() if taken else best
-            for k, n in taken:
-                own[k] = words[k][n][1]
-            found.append((score - loss, b"".join(own)))
+            for k, ids in taken:
+                best[k] = ids
+            found.append((score - loss, b"".join(best)))
         return found
 
     def decode(self, ids: bytes) -> str:
