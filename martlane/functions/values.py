@@ -15,8 +15,15 @@ MONEY = "decimal(16,2)"
 
 
 def parse_json(line: Column | str) -> Column:
-    """VARIANT of a JSON text, or null when the text is not valid JSON."""
-    return F.try_parse_json(F.col(line) if isinstance(line, str) else line)
+    """VARIANT of a text that is one JSON value, or null when it is anything else.
+
+    The parser stops after the first value.  Closing the text in an array before
+    an end mark shows whether something follows that value.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    closed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"end"]')))
+    alone = (F.try_variant_get(closed, "$[1]", "string") == "end") & F.variant_get(closed, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(closed, "$[0]", "variant"))
 
 
 def node(v: Column, path: str) -> Column:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_DATABASES = ("shopdb",)
 STARTUP_MODES = ("initial", "latest")
-MAX_BROADCAST_RULES = 100_000
 
 RULE_COLUMNS = [
     "source_table", "operate_type", "sink_type", "sink_table",
@@ -127,12 +126,6 @@ def active_rules(rules: DataFrame) -> DataFrame:
     return rule_versions(rules).select(*RULE_COLUMNS)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def trim_image(image: Column, sink_columns: Column) -> Column:
     """Keep the image keys listed in the comma list (exact, case- and space-sensitive)."""
     wanted = F.split(sink_columns, ",")
@@ -146,12 +139,10 @@ def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
     and the image trimmed to the rule's columns; unmatched changes are kept
     with kind ``unmatched`` and their full image.  Adds the rule's ``sink_pk``.
     """
-    r = bounded_broadcast(
-        rules.select(
-            F.col("source_table").alias("_src"),
-            F.col("operate_type").alias("_op"),
-            "kind", "sink_table", "sink_columns", "sink_pk",
-        )
+    r = rules.select(
+        F.col("source_table").alias("_src"),
+        F.col("operate_type").alias("_op"),
+        "kind", "sink_table", "sink_columns", "sink_pk",
     )
     live = changes.filter(F.col("type") != "delete")
     joined = live.join(
@@ -189,7 +180,7 @@ def route_dims_by_table(changes: DataFrame, rules: DataFrame) -> DataFrame:
         )
     )
     kept = changes.filter(F.col("type").isin("create", "update", "read"))
-    joined = kept.join(bounded_broadcast(dim_rules), F.col("table_name") == F.col("_src"), "inner")
+    joined = kept.join(dim_rules, F.col("table_name") == F.col("_src"), "inner")
     return joined.select(
         "change_id",
         "table_name",

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from martlane.functions import values as V
 from martlane.functions.timefmt import local_date
 
-DIGITS_RE = r"^[0-9]+$"
+DIGITS_RE = r"\A[0-9]+\z"
 
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from martlane.functions.timefmt import completed_years, local_text, parse_local_time
 from martlane.functions.values import MONEY
 
-INTEGER_RE = r"^[+-]?[0-9]+$"
+INTEGER_RE = r"\A[+-]?[0-9]+\z"
 
 ORDER_JOIN_LOWER_MS = -5_000
 ORDER_JOIN_UPPER_MS = 5_000

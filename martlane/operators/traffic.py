@@ -77,7 +77,8 @@ def unique_visits(pages: DataFrame, rule: str = "v1") -> DataFrame:
 
     Order is ``(ts, log_id)``; arrival order plays no part.
     """
-    entries = session_entries(pages, rule).withColumn("visit_date", local_date("ts"))
+    # Pages often arrive partitioned by device; dealing them out by device and day spreads a busy one.
+    entries = session_entries(pages, rule).withColumn("visit_date", local_date("ts")).repartition("mid", "visit_date")
     first = entries.groupBy("mid", "visit_date").agg(
         F.min(F.struct("ts", "log_id", "vc", "ch", "ar", "is_new")).alias("f")
     )

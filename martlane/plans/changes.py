@@ -71,10 +71,8 @@ def routed(spark: SparkSession, source_dir: str, tables: list[str] | None = None
 
 
 def dimension_spec_list(spark: SparkSession, source_dir: str) -> list[dict]:
-    """The dimension declarations (one per dimension table; a bounded list)."""
-    specs = C.dimension_specs(rules(spark, source_dir)).limit(C.MAX_BROADCAST_RULES + 1).collect()
-    if len(specs) > C.MAX_BROADCAST_RULES:
-        raise ValueError("too many dimension rules")
+    """The dimension declarations (one per dimension table)."""
+    specs = C.dimension_specs(rules(spark, source_dir)).collect()
     return [
         {"sink_table": s.sink_table, "pk": s.pk or "id", "columns": list(s.columns), "extend": s.extend}
         for s in specs
@@ -165,11 +163,8 @@ def dimension_sources(spark: SparkSession, source_dir: str) -> dict[str, list[st
         .filter(F.col("kind") == "dim")
         .select("sink_table", "source_table")
         .distinct()
-        .limit(C.MAX_BROADCAST_RULES + 1)
         .collect()
     )
-    if len(rows) > C.MAX_BROADCAST_RULES:
-        raise ValueError("too many dimension rules")
     out: dict[str, list[str]] = {}
     for r in rows:
         out.setdefault(r.sink_table, []).append(r.source_table)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlane.functions.timefmt import TEN_SECONDS_MS
+from martlane.functions.timefmt import TEN_SECONDS_MS, local_date
+from martlane.functions.values import MONEY
 from martlane.operators import logs as L
 from martlane.operators import orders as O
 from martlane.operators import products as P
@@ -171,7 +172,56 @@ def order_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Jobs of this module, by name.
+def refund_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refunded amount and orders per sku and local day, against the amount ordered that day.
+
+    Refunds count on their own day, so a rate may exceed 1; it is null where
+    nothing was ordered.
+    """
+    kind = F.col("kind")
+    rows = product_fact_measures(spark, source_dir).where(kind.isin("refund", "order")).select(
+        local_date("event_ts").alias("stat_date"), "sku_id", "kind", "order_id",
+        F.when(kind == "order", F.col("amount") * F.col("sku_num")).otherwise(F.col("amount")).alias("value"),
+    )
+    by_order = rows.groupBy("stat_date", "sku_id", "kind", "order_id").agg(F.sum("value").alias("value"))
+
+    def amount(of: str):
+        return F.coalesce(F.sum(F.when(kind == of, F.col("value"))), F.lit(0)).cast(MONEY)
+
+    def orders(of: str):
+        return F.count(F.when(kind == of, F.col("order_id"))).cast("long")
+
+    days = by_order.groupBy("stat_date", "sku_id").agg(
+        amount("refund").alias("refund_amount"), orders("refund").alias("refund_order_ct"),
+        amount("order").alias("ordered_amount"), orders("order").alias("order_ct"),
+    )
+    ordered = F.col("ordered_amount").cast("double")
+    return days.withColumn("refund_rate", F.when(ordered != 0, F.col("refund_amount").cast("double") / ordered))
+
+
+def sales_ranking_daily(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+    """The ``top`` brands, categories and product families by order amount, per local day.
+
+    Ids with a sum above 0 are ranked from the largest; equal sums go to the smaller id.
+    """
+    levels = [("trademark", "tm_id", "tm_name"), ("category3", "category3_id", "category3_name"),
+              ("spu", "spu_id", "spu_name")]
+    level = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("level"), F.col(key).alias("id"), F.col(label).alias("name"))
+        for name, key, label in levels
+    ]))
+    rows = product_stats_daily(spark, source_dir).select(
+        F.to_date(F.substring("stt", 1, 10)).alias("stat_date"), "order_amount", level.alias("l"))
+    sums = rows.where("l.id is not null").groupBy("stat_date", "l.level", "l.id").agg(
+        F.max("l.name").alias("name"), F.sum("order_amount").cast(MONEY).alias("order_amount")).where("order_amount > 0")
+    order = Window.partitionBy("stat_date", "level").orderBy(F.desc("order_amount"), "id")
+    return sums.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        "stat_date", "level", "rank", "id", "name", "order_amount")
+
+
 JOBS = [
+    "refund_rate_daily",
+    "sales_ranking_daily",
     "order_prepare",
     "order_detail_join",
     "order_wide",

@@ -16,6 +16,9 @@ between any two slices gives exactly the uninterrupted result.
 
 from __future__ import annotations
 
+import datetime
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ from martlane.sources.tables import APP_LOG, CATALOG_SNAPSHOT, DB_CHANGES, read_
 from martlane.streaming import pipelines as SP
 
 DEFAULT_SLICES = 4
+#: 2100-01-01 08:00 on the shop clock.
+END_OF_HISTORY_MS = 4_102_444_800_000
 VISITOR_COLUMNS = S.VISITOR_STATS_COLUMNS
 
 
@@ -47,6 +52,7 @@ class StreamRun:
         self.root = output_dir or run_dir(spark, name)
         self.slices = slices
         self._edges: dict[str, list] = {}
+        self.by_clock = False
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -57,13 +63,15 @@ class StreamRun:
     # -- replayed inputs
 
     def _publish(self, name: str, df: DataFrame, order_column: str, index: int) -> None:
-        if name not in self._edges:
-            self._edges[name] = replay.plan_slices(df, order_column, self.slices)
-        replay.publish_slice(df, order_column, self._edges[name], index, self.path(f"replay/{name}"))
+        key = "clock" if self.by_clock else name
+        if key not in self._edges:
+            self._edges[key] = replay.kept_slices(df, order_column, self.slices, self.path(f"replay-edges/{key}"))
+        replay.publish_slice(df, order_column, self._edges[key], index, self.path(f"replay/{name}"))
 
     def publish_log(self, index: int) -> None:
-        """Publish slice ``index`` of the log history, in ``log_id`` order."""
-        self._publish("app_log", read_table(self.spark, self.source_dir, APP_LOG), "log_id", index)
+        """Publish slice ``index`` of the log history, in ``log_id`` order or cut by the clock."""
+        order = "arrived_at" if self.by_clock else "log_id"
+        self._publish("app_log", read_table(self.spark, self.source_dir, APP_LOG), order, index)
 
     def publish_changes(self, index: int) -> None:
         """Publish slice ``index`` of snapshot and feed, in ``captured_at`` order."""
@@ -72,6 +80,23 @@ class StreamRun:
         )
         self._publish("changes", feed, "captured_at", index)
 
+    def publish_end(self) -> None:
+        """Publish rows of the far future on every input.
+
+        They only move the watermarks, so that the windows of the whole history
+        close; their own windows stay open and are never written.
+        """
+        captured = datetime.datetime(2100, 1, 1)
+        page = {"common": {"mid": "end-of-history", "is_new": "0"}, "ts": END_OF_HISTORY_MS}
+        pages = [{"page_id": "good_detail", "item": "0", "item_type": "sku_id"},
+                 {"page_id": "good_list", "item": "end", "item_type": "keyword"}]
+        lines = [(2**62 + k, captured, json.dumps(page | {"page": p})) for k, p in enumerate(pages)]
+        image = {"id": "-1", "order_id": "-1", "sku_id": "0", "create_time": "2100-01-01 08:00:00"}
+        changes = [(2**62 + k, captured, C.DEFAULT_DATABASES[0], table, "create", {}, image)
+                   for k, table in enumerate(["order_info", "order_detail", "payment_info", "favor_info"])]
+        for name, rows, schema in (("app_log", lines, SP.APP_LOG_SCHEMA), ("changes", changes, SP.CHANGE_SCHEMA)):
+            self.spark.createDataFrame(rows, schema).write.parquet(self.path(f"replay/{name}/{replay.SLICE_PREFIX}end"))
+
     def raw_log(self) -> DataFrame:
         return replay.read_replay(self.spark, self.path("replay/app_log"), SP.APP_LOG_SCHEMA)
 
@@ -82,8 +107,14 @@ class StreamRun:
         """Stream the output folder of an earlier query."""
         return SP.stream_folder(self.spark, self.path(name), schema, fmt)
 
-    def drive(self, steps, log: bool = True, changes: bool = False, slices: range | None = None) -> None:
-        """Publish the history slice by slice and run ``steps`` after each."""
+    def drive(self, steps, log: bool = True, changes: bool = False, slices: range | None = None,
+              close: bool = False) -> None:
+        """Publish the history slice by slice and run ``steps`` after each.
+
+        Log and changes together are cut at the same clock times.  With
+        ``close`` the windows still open after the last slice are closed.
+        """
+        self.by_clock = log and changes
         for i in slices if slices is not None else range(self.slices):
             if log:
                 self.publish_log(i)
@@ -91,6 +122,10 @@ class StreamRun:
                 self.publish_changes(i)
             for step in steps:
                 step()
+        if close:
+            self.publish_end()
+            for step in steps:
+                step()
 
     # -- log chain
 
@@ -249,7 +284,6 @@ def stream_restart_log_split(spark: SparkSession, source_dir: str, output_dir: s
     first = StreamRun(spark, source_dir, "stream_restart_log_split", root, slices)
     first.drive([first.run_quarantine_and_events, first.run_split], slices=range(0, half))
     resumed = StreamRun(spark, source_dir, "stream_restart_log_split", root, slices)
-    resumed._edges = first._edges
     resumed.drive([resumed.run_quarantine_and_events, resumed.run_split], slices=range(half, slices))
     return _read_json_sink(spark, resumed.path("topics"), _split_schema(resumed))
 
@@ -279,7 +313,7 @@ def visitor_stats_stream(spark: SparkSession, source_dir: str, output_dir: str |
                          slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous ten-second visitor statistics, each closed window appended once."""
     run = StreamRun(spark, source_dir, "visitor_stats_stream", output_dir, slices)
-    run.drive(_visitor_steps(run))
+    run.drive(_visitor_steps(run), close=True)
     return SP.read_store(spark, run.path("visitor_stats"), VISITOR_COLUMNS)
 
 
@@ -291,8 +325,7 @@ def stream_restart_stats(spark: SparkSession, source_dir: str, output_dir: str |
     first = StreamRun(spark, source_dir, "stream_restart_stats", root, slices)
     first.drive(_visitor_steps(first), slices=range(0, half))
     resumed = StreamRun(spark, source_dir, "stream_restart_stats", root, slices)
-    resumed._edges = first._edges
-    resumed.drive(_visitor_steps(resumed), slices=range(half, slices))
+    resumed.drive(_visitor_steps(resumed), slices=range(half, slices), close=True)
     return SP.read_store(spark, resumed.path("visitor_stats"), VISITOR_COLUMNS)
 
 
@@ -306,7 +339,7 @@ def keyword_stats_stream(spark: SparkSession, source_dir: str, output_dir: str |
         stats = SP.keyword_stats_stream(run.pages(), words, as_of_ms)
         SP.run_to_end(SP.batch_store_sink(stats, run.path("keyword_stats"), run.checkpoint("keyword_stats")))
 
-    run.drive([run.run_events, keywords])
+    run.drive([run.run_events, keywords], close=True)
     return SP.read_store(spark, run.path("keyword_stats"), S.KEYWORD_STATS_COLUMNS)
 
 
@@ -395,7 +428,7 @@ def dim_upsert_stream(spark: SparkSession, source_dir: str, output_dir: str | No
         current = store.current(table)
         if current is None:
             continue
-        cols = [c for c in spec["columns"] if c != pk]
+        cols = list(dict.fromkeys([pk, *spec["columns"]]))
         values = [F.col(f"`{c}`") if c in current.columns else F.lit(None).cast("string") for c in cols]
         pairs = F.map_from_arrays(F.array(*[F.lit(c) for c in cols]), F.array(*values))
         parts.append(
@@ -446,7 +479,7 @@ def province_stats_stream(spark: SparkSession, source_dir: str, output_dir: str
         stats = SP.province_stats_stream(run.order_wide(dims), as_of_ms)
         SP.run_to_end(SP.batch_store_sink(stats, run.path("province_stats"), run.checkpoint("province_stats")))
 
-    run.drive([lambda: run.run_order_wide(dims), provinces], log=False, changes=True)
+    run.drive([lambda: run.run_order_wide(dims), provinces], log=False, changes=True, close=True)
     return SP.read_store(spark, run.path("province_stats"), S.PROVINCE_STATS_COLUMNS)
 
 
@@ -476,7 +509,7 @@ def product_stats_stream(spark: SparkSession, source_dir: str, output_dir: str |
     run.drive(
         [lambda: SP.run_together(run.start_events(), run.start_order_wide(dims)),
          lambda: run.run_payment_wide(dims), products],
-        log=True, changes=True,
+        log=True, changes=True, close=True,
     )
     return SP.read_store(spark, run.path("product_stats"), P.PRODUCT_STATS_COLUMNS)
 

@@ -70,6 +70,13 @@ class DimensionStore:
                 found.append(int(name[len(VERSION_PREFIX):]))
         return sorted(found)
 
+    def _next_version(self, table: str) -> int:
+        """A number above every version folder, so one that a failed writer left behind is never reused."""
+        fs, p = self._fs(self.path(table))
+        names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+        taken = [int(n[len(VERSION_PREFIX):]) for n in names if n.startswith(VERSION_PREFIX)]
+        return max(taken, default=-1) + 1
+
     def exists(self, table: str) -> bool:
         return bool(self.versions(table))
 
@@ -89,7 +96,7 @@ class DimensionStore:
         if self.exists(table):
             return False
         empty = self.spark.createDataFrame([], stored_schema(columns, pk))
-        empty.write.mode("errorifexists").parquet(self._version_path(table, 0))
+        empty.write.mode("errorifexists").parquet(self._version_path(table, self._next_version(table)))
         return True
 
     def _stored(self, table: str, columns: list[str], pk: str, buckets: set[int] | None = None) -> DataFrame:
@@ -107,7 +114,7 @@ class DimensionStore:
             return None
         if columns is not None:
             return _visible(self._stored(table, columns, pk))
-        paths = list(self.bucket_paths(table).values()) or [self._version_path(table, 0)]
+        paths = list(self.bucket_paths(table).values()) or [self._version_path(table, self.versions(table)[0])]
         return _visible(self.spark.read.parquet(*paths))
 
     def _bucket_of(self, key: str):
@@ -141,7 +148,6 @@ class DimensionStore:
             # Nothing stored yet: no bucket needs reading, and no extra pass over the changes.
             touched = set(range(self.buckets))
         if touched:
-            versions = self.versions(table)
             current = self._stored(table, columns, pk, touched).withColumn("bucket", self._bucket_of(pk))
             c = current.alias("c")
             m = merged.alias("m")
@@ -159,7 +165,7 @@ class DimensionStore:
                 take = new_seq.isNotNull() & (old_seq.isNull() | (new_seq > old_seq))
                 out.append(F.when(take, F.col(f"m.`{col}`")).otherwise(old).alias(col))
                 seqs.append(F.when(take, new_seq).otherwise(old_seq).alias(SEQ_PREFIX + col))
-            version = (versions[-1] + 1) if versions else 1
+            version = self._next_version(table)
             # One task and one file per touched bucket.
             rows = joined.select(*out, *seqs).repartition(len(touched), "bucket")
             rows.write.mode("errorifexists").partitionBy("bucket").parquet(self._version_path(table, version))

@@ -2,16 +2,16 @@
 
 Backfills and tests feed the streaming jobs from stored history: the table is
 published as a sequence of slices in a chosen order (the order in which the
-topic delivered it), and a file stream source reads them oldest first, a
-bounded number of files per micro-batch.
+topic delivered it), and a file stream source reads them oldest first.
 
 Slices are cut at approximate quantiles of the order key, so each slice is a
-contiguous key range of roughly equal size, and they are written one after the
-other so that their modification times follow the order.
+contiguous key range of roughly equal size.  Each is written by many tasks, and
+one micro-batch takes a whole slice when it is published between two runs.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,8 +36,22 @@ def plan_slices(df: DataFrame, order_column: str, slices: int, relative_error: f
     return [None, *cuts, None]
 
 
+def kept_slices(df: DataFrame, order_column: str, slices: int, path: str) -> list:
+    """Cut points as ``plan_slices`` gives them, planned once and kept at ``path`` for later runs."""
+    spark = df.sparkSession
+    try:
+        rows = spark.read.parquet(path).orderBy("place").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        edges = plan_slices(df, order_column, slices)
+        spark.createDataFrame(list(enumerate(edges)), "place int, edge double").write.parquet(path)
+        return edges
+    return [row["edge"] for row in rows]
+
+
 def publish_slice(df: DataFrame, order_column: str, edges: list, index: int, folder: str) -> None:
-    """Write slice ``index`` (rows with key in ``[edges[i], edges[i+1])``) as one file."""
+    """Write slice ``index``: the rows with key in ``[edges[i], edges[i+1])``."""
     key = _order_key(df, order_column)
     lo, hi = edges[index], edges[index + 1]
     cond = F.lit(True)
@@ -45,8 +59,7 @@ def publish_slice(df: DataFrame, order_column: str, edges: list, index: int, fol
         cond = cond & (key >= F.lit(lo))
     if hi is not None:
         cond = cond & (key < F.lit(hi))
-    # One file per slice keeps the micro-batch cut at the slice boundary.
-    df.filter(cond).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{SLICE_PREFIX}{index:05d}")
+    df.filter(cond).write.mode("errorifexists").parquet(f"{folder}/{SLICE_PREFIX}{index:05d}")
 
 
 def publish_in_order(df: DataFrame, order_column: str, folder: str, slices: int = 4) -> None:
@@ -56,11 +69,10 @@ def publish_in_order(df: DataFrame, order_column: str, folder: str, slices: int
         publish_slice(df, order_column, edges, i, folder)
 
 
-def read_replay(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the published slices oldest first."""
+def read_replay(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Stream the published slices oldest first, all that are new in one micro-batch."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .parquet(f"{folder}/{SLICE_PREFIX}*")
     )

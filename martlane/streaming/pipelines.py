@@ -14,6 +14,7 @@ wait for bounce decisions), 1 s for the order joins and province statistics.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -277,8 +278,10 @@ def late_rows_sink(pages: DataFrame, store: str, checkpoint: str, delay_ms: int
     def load_progress() -> dict[int, int]:
         try:
             rows = spark.read.json(progress_path).collect()
-        except Exception:
-            return {}
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}  # no batch has been written yet
         return {int(r.batch_id): int(r.max_ts) for r in rows if r.max_ts is not None}
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -426,14 +429,17 @@ def product_measure_stream(traffic: DataFrame, facts: DataFrame, orders: DataFra
                         F.col("payment_ts").alias("event_ts"),
                         F.concat_ws("/", F.lit("payment"), F.col("payment_id").cast("string"),
                                     F.col("detail_id").cast("string")).alias("rid"))
+
+    def timed(side):
+        """Each input has its own watermark, and windows close behind the slowest."""
+        return (
+            side.filter(F.col("sku_id").isNotNull() & F.col("event_ts").isNotNull())
+            .withColumn("event_time", event_timestamp("event_ts"))
+            .withWatermark("event_time", PRODUCT_DELAY)
+        )
+
     # Redelivered changes and replayed messages count once (copies share rid and time).
-    rows = (
-        t.unionByName(f).unionByName(o).unionByName(p)
-        .filter(F.col("sku_id").isNotNull() & F.col("event_ts").isNotNull())
-        .withColumn("event_time", event_timestamp("event_ts"))
-        .withWatermark("event_time", PRODUCT_DELAY)
-        .dropDuplicatesWithinWatermark(["rid"])
-    )
+    rows = timed(t).unionByName(timed(f)).unionByName(timed(o)).unionByName(timed(p)).dropDuplicatesWithinWatermark(["rid"])
     k = F.col("kind")
 
     def cnt(kind):
