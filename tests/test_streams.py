@@ -73,3 +73,14 @@ def test_bounce_stream_differs_only_near_late_pages(spark, sf0001, scratch):
     for log_id in got ^ want:
         mid, ts = by_id[log_id]
         assert any(m == mid and abs(t - ts) <= 10_000 for m, t in late), log_id
+
+
+def test_product_stream_equals_batch_but_for_late_traffic(spark, sf0001, scratch):
+    measures = ["stt", "sku_id", "display_ct", "click_ct", "favor_ct", "cart_ct", "order_ct", "order_amount",
+                "paid_order_ct", "refund_order_ct", "comment_ct"]
+    got = streams.product_stats_stream(spark, sf0001, f"{scratch}/s", slices=2).select(measures).collect()
+    want = orders.product_stats(spark, sf0001, f"{scratch}/b").select(measures).collect()
+    facts = lambda rows: sorted(tuple(r)[:2] + tuple(r)[4:] for r in rows if any(tuple(r)[4:]))
+    assert facts(got) == facts(want)  # no fact of these tables is late in its slice
+    key = {(r.stt, r.sku_id): r for r in want}
+    assert all((r.stt, r.sku_id) in key and r.click_ct <= key[r.stt, r.sku_id].click_ct for r in got)

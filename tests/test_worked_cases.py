@@ -63,11 +63,19 @@ def test_dirty_lines_are_quarantined(spark):
         '{"page":{"page_id":"home"},"ts":1}',            # no common
         '{"common":{"mid":"m"},"ts":"1772380800000"}',   # digits as text: clean
         '{"common":{"mid":"m","zz":1},"ts":7,"extra":[1]}',  # unknown fields: clean
+        '{"common":{"mid":"m"},"ts":1} garbage',         # text after the object
+        '{"common":{"mid":"m"},"ts":1}{"a":1}',          # two objects
+        '{"common":{"mid":"m"},"ts":1},{"a":1}',
+        '{"common":{"mid":"m"},"ts":1}],["end"',
+        '{"common":{"mid":"m"},"ts":"12\\n"}',            # digits, then a newline
+        '{"common":{"mid":"m"},"ts":8} \n',              # white space at the end: clean
     ]
     rows = {r.log_id: r for r in L.quarantine(app_log(spark, lines)).collect()}
     assert [rows[i].is_dirty for i in range(1, 14)] == [True] * 13
     assert rows[14].is_dirty is False and rows[14].ts == 1772380800000 and rows[14].mid == "m"
     assert rows[15].is_dirty is False and rows[15].ts == 7
+    assert [rows[i].is_dirty for i in range(16, 21)] == [True] * 5
+    assert rows[21].is_dirty is False and rows[21].ts == 8
     assert rows[1].line == "{bad" and rows[5].line is None
 
 
@@ -310,6 +318,19 @@ def test_dimension_merge_and_store(spark, scratch):
     assert len(store.versions("dim_t")) == 3
 
 
+def test_dimension_writes_pass_a_folder_left_by_a_failed_writer(spark, scratch):
+    store = DimensionStore(spark, f"{scratch}/dims")
+    left_over = spark.createDataFrame([("9", "lost")], "id string, a string")
+    for version in (0, 3):  # a committed version has a _SUCCESS file, these have none
+        left_over.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+            f"{scratch}/dims/dim_t/v={version:08d}")
+        assert store.create("dim_t", ["id", "a"]) is (version == 0)
+        feed = spark.createDataFrame([("1", {"id": "1", "a": str(version)}, version + 1)],
+                                     "k string, data map<string,string>, change_id long")
+        out = store.upsert("dim_t", C.merge_columns(feed, ["id", "a"]), ["id", "a"]).collect()
+        assert [tuple(r) for r in out] == [("1", str(version))]
+
+
 def test_changelog_and_current_state(spark):
     feed = spark.createDataFrame([
         _change(1, "user_info", "create", {"id": "1", "v": "a"}),
