@@ -25,8 +25,14 @@ def labelled_sample(docs: DataFrame, classes: DataFrame, per_class: int) -> Data
     ``classes`` holds ``doc_id`` and ``class``; rows with a null class are left
     out.  The sample is written once, so that fitting doesn't scan ``docs`` again.
     """
-    order = Window.partitionBy("class").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = classes.where("class is not null").withColumn("nth", F.row_number().over(order))
+    span = 1 << 40
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(span))
+    known = classes.where("class is not null").select("doc_id", "class", place.alias("place"))
+    sizes = F.broadcast(known.groupBy("class").count())  # a row per class
+    # Twice the rows needed are ranked, however large a class is.
+    near = known.join(sizes, "class").where(F.col("place").cast("double") * F.col("count") <= 2.0 * per_class * span)
+    order = Window.partitionBy("class").orderBy("place", "doc_id")
+    chosen = near.withColumn("nth", F.row_number().over(order))
     ids = chosen.where(F.col("nth") <= per_class).select("doc_id", "class")
     folder = run_dir(docs.sparkSession, "sample")
     docs.join(F.broadcast(ids), "doc_id").write.parquet(folder)  # per_class bounds the broadcast side

@@ -84,7 +84,7 @@ class Decoder:
         if char.isalpha():
             return [(char, 0.0)] if n == 1 else [(char * 2, 0.0), (char, -4.0 if n == 2 else 0.0)]
         if char in " ._-":
-            return [("", 0.0), (" ", -1.0)]
+            return [("", 0.0), (" ", -4.0)]  # spaced-out letters mostly belong to one word
         letters = [(letter * k, -1.0) for letter in SIGNS.get(char, "") for k in range(1, min(n, 2) + 1)]
         return [*letters, (" ", -5.0 if letters else 0.0)]
 
