@@ -1,9 +1,9 @@
 """Flat binary token files for training loaders, with 64-bit document offsets.
 
 A shard is three files: ``<name>.ids`` holds the token ids of its documents end
-to end as little-endian unsigned 32-bit integers, ``<name>.offsets`` the place
-of every document and the shard's end as unsigned 64-bit integers, and
-``<name>.docs`` the document ids.  Shards follow each other in document order;
+to end as little-endian unsigned integers, of 16 bits if the vocabulary allows
+and else of 32, ``<name>.offsets`` the place of every document and the shard's
+end as unsigned 64-bit integers, and ``<name>.docs`` the document ids.  Shards follow each other in document order;
 the prefix sum of their sizes gives each shard's place in the whole corpus.
 
 Task attempts write under names of their own, and the manifest lists the shards
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from martlane.llm.encoding import Encoder
 
-_MANIFEST = "shard int, name string, documents long, tokens long"
+_MANIFEST = "shard int, name string, documents long, tokens long, width int"
 
 
 def write_token_files(
@@ -42,7 +42,8 @@ def write_token_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         shard, name = TaskContext.get().partitionId(), f"part-{uuid.uuid4().hex}"
-        encoder, end = Encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder = Encoder(tokenizer, memo_words=700_000)
+        width = 2 if max(encoder.memo.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         lengths, ids = [], []
         out = None
         for batch in batches:
@@ -52,9 +53,9 @@ def write_token_files(
                 store.create_dir(root, recursive=True)
                 out = store.open_output_stream(f"{root}/{name}.ids")
             for text in batch.column(1):
-                tokens = encoder.encode(text.as_py()) + end
-                lengths.append(len(tokens) // 4)
-                out.write(tokens)
+                tokens = np.append(np.frombuffer(encoder.encode(text.as_py()), "<u4"), end_id)
+                lengths.append(len(tokens))
+                out.write(tokens.astype(f"<u{width}").tobytes())
             ids.append(batch.column(0).fill_null(-1).to_numpy())
         if out is None:
             return
@@ -63,10 +64,10 @@ def write_token_files(
         for kind, values in (("offsets", offsets), ("docs", np.concatenate(ids).astype("<i8"))):
             with store.open_output_stream(f"{root}/{name}.{kind}") as part:
                 part.write(values.tobytes())
-        row = [[shard], [name], [len(lengths)], [int(offsets[-1])]]
-        types = [pa.int32(), pa.string(), pa.int64(), pa.int64()]
+        row = [[shard], [name], [len(lengths)], [int(offsets[-1])], [width]]
+        types = [pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.int32()]
         yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)],
-                                         ["shard", "name", "documents", "tokens"])
+                                         ["shard", "name", "documents", "tokens", "width"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -92,22 +93,22 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, start, ids)`` of every document, read back from the files.
 
     ``start`` counts the tokens before the document in the whole corpus, and
-    ``ids`` holds its token ids as they are in the file.
+    ``ids`` holds its token ids as little-endian unsigned 32-bit integers.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
-            for name, base in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for name, base, width in zip(*(column.to_pylist() for column in batch.columns)):
                 tokens, offsets, docs = (
                     _mapped(store, f"{root}/{name}.{kind}", code)
-                    for kind, code in (("ids", "<u4"), ("offsets", "<u8"), ("docs", "<i8"))
+                    for kind, code in (("ids", f"<u{width}"), ("offsets", "<u8"), ("docs", "<i8"))
                 )
                 offsets = offsets.astype(np.int64)
                 first = 0
                 while first < len(docs):  # about 4 MB of ids at a time, or one document
                     last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + (1 << 20), "right")) - 1)
-                    ids = [tokens[a:b].tobytes() for a, b in zip(offsets[first:last], offsets[first + 1:last + 1])]
+                    ids = [tokens[a:b].astype("<u4").tobytes() for a, b in zip(offsets[first:last], offsets[first + 1:last + 1])]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(docs[first:last]), pa.array(offsets[first:last] + base), pa.array(ids, pa.binary())],
                         ["doc_id", "start", "ids"],
@@ -116,4 +117,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     shards = shard_bases(spark, folder)
     spread = shards.repartition(max(1, shards.count()), "shard")
-    return spread.select("name", "base").mapInArrow(run, "doc_id long, start long, ids binary")
+    return spread.select("name", "base", "width").mapInArrow(run, "doc_id long, start long, ids binary")
