@@ -3,8 +3,8 @@
 A forward Viterbi pass gives the best score of every prefix.  Those scores are
 exact estimates of what is left for a search that runs backward from the end,
 so the A* search completes paths in order of their score.  No piece crosses from
-one word to the next, so the best path of each word is found once for all its
-occurrences.  Only the few words whose second choice loses least can differ
+one word to the next, or from letters to punctuation, so the best path of each
+such part is found once for all its occurrences.  Only the few words whose second choice loses least can differ
 among the n best of a text; those are searched, and their choices merged.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -24,10 +24,27 @@ from pyspark.sql import functions as F
 from martlane.llm.samples import slices
 
 _GAP = "▁"
-_WORD = re.compile(f"{_GAP}+[^{_GAP}]*|[^{_GAP}]+")
+_LETTER = re.compile(r"[^\W\d_]")
 Path = tuple[float, bytes]
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Parts of a text that no piece reaches across: gaps with the letters, or the other characters, after them.
+
+    Letters that share a piece with other characters count among those.
+    """
+    joined: set[str] = set()
+    pieces = [piece.lstrip(_GAP) for piece in pieces]
+    while True:
+        apart = {piece: [c for c in piece if c not in joined and _LETTER.match(c)] for piece in pieces}
+        found = {c for piece, letters in apart.items() if len(letters) < len(piece) for c in letters}
+        if not found:
+            break
+        joined |= found
+    letter = rf"[^\W\d_{re.escape(''.join(sorted(joined)))}]"
+    return re.compile(rf"{_GAP}*(?:{letter}+|(?:(?!{letter})[^{_GAP}])+)|{_GAP}+")
+
+
 class Segmenter(dict):
     """Segmentations of words by score, found on demand; a path is its log chance and 32-bit ids.
 
@@ -44,31 +61,40 @@ class Segmenter(dict):
         total = math.log(sum(1 / r for r in range(1, size + 1)))
         self.bytes = {int(sp.id_to_piece(i)[3:5], 16): i for i in range(size) if sp.is_byte(i)}
         self.byte_score = -math.log(size) - total - 1
-        self.pieces = {
+        pieces = {
             sp.id_to_piece(i): ([i], -math.log(1 - sp.get_score(i)) - total) for i in range(size)
             if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))
         }
-        self.longest = max(map(len, self.pieces))
-        for piece in list(self.pieces):  # None marks the beginning of a longer piece
-            for end in range(1, len(piece)):
-                self.pieces.setdefault(piece[:end], None)
+        self.pieces, self.longest, self.words = pieces, max(map(len, pieces)), _word_pattern(pieces).findall
+        # By character: the tree of what may follow, and the ids and score of the piece that ends here, if any.
+        self.tree: dict[str, tuple] = {}
+        for piece in sorted(pieces):  # shorter pieces come before those that they begin
+            branch = self.tree
+            for char in piece[:-1]:
+                branch = branch.setdefault(char, ({}, None, 0.0))[0]
+            branch[piece[-1]] = branch.get(piece[-1], ({},))[0], *pieces[piece]
+
+    def spell_new(self, word: str) -> None:
+        """Give every character of ``word`` that is no piece its spelling in bytes."""
+        for char in set(word):
+            branch, ids, _ = self.tree.get(char, ({}, None, 0.0))
+            if not ids:
+                ids = [self.bytes[b] for b in char.encode("utf-8", "replace")]
+                self.tree[char] = branch, ids, self.byte_score * len(ids)
 
     def lattice(self, word: str) -> tuple[list[float], list[list[tuple]]]:
         """The best score of every prefix, and the pieces that end at each place: start, ids, score."""
-        top, into, pieces = [0.0] + [-math.inf] * len(word), [[] for _ in range(len(word) + 1)], self.pieces
+        self.spell_new(word)
+        top, into = [0.0] + [-math.inf] * len(word), [[] for _ in range(len(word) + 1)]
         for start in range(len(word)):
-            for end in range(start + 1, min(len(word), start + self.longest) + 1):
-                piece = pieces.get(word[start:end], False)
-                if not piece:
-                    if end > start + 1:
-                        if piece is None:
-                            continue
-                        break
-                    spelled = [self.bytes[b] for b in word[start].encode("utf-8", "replace")]
-                    piece = spelled, self.byte_score * len(spelled)
-                into[end].append((start, *piece))
-                if top[start] + piece[1] > top[end]:
-                    top[end] = top[start] + piece[1]
+            branch = self.tree
+            for end, char in enumerate(word[start:start + self.longest], start + 1):
+                if char not in branch:
+                    break
+                branch, ids, score = branch[char]
+                if ids:
+                    into[end].append((start, ids, score))
+                    top[end] = max(top[end], top[start] + score)
         return top, into
 
     def search(self, word: str) -> list[Path]:
@@ -91,18 +117,30 @@ class Segmenter(dict):
 
     def __missing__(self, word: str) -> tuple[float, bytes, float]:
         """Best score and ids, and what the second choice loses: the least that another last step into the path costs."""
-        top, into = self.lattice(word)
-        at, ids, loss = len(word), [], math.inf
+        self.spell_new(word)
+        size = len(word)
+        top, second, last = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1), [(0, [])] * (size + 1)
+        for start in range(size):
+            branch, before, end = self.tree, top[start], start
+            for char in word[start:start + self.longest]:
+                node = branch.get(char)
+                if node is None:
+                    break
+                end += 1
+                branch, ids, score = node
+                if ids:
+                    score += before
+                    if score > top[end]:
+                        second[end], top[end], last[end] = top[end], score, (start, ids)
+                    elif score > second[end]:
+                        second[end] = score
+        at, path, loss = size, [], math.inf
         while at:
-            chances = [top[start] + score for start, _, score in into[at]]
-            best = chances.index(top[at])
-            if len(chances) > 1:
-                chances[best] = -math.inf
-                loss = min(loss, top[at] - max(chances))
-            at, own, _ = into[at][best]
-            ids.append(own)
-        found = top[-1], np.array([i for own in reversed(ids) for i in own], "<u4").tobytes(), loss
-        if len(word) <= 40:
+            loss = min(loss, top[at] - second[at])
+            at, ids = last[at]
+            path.append(ids)
+        found = top[-1], np.array([i for ids in reversed(path) for i in ids], "<u4").tobytes(), loss
+        if size <= 40:
             self[word] = found
         return found
 
@@ -112,13 +150,14 @@ class Segmenter(dict):
             return [(0.0, b"")]
         if len(self) > self.memo_words:
             self.clear()
-        words = _WORD.findall(_GAP + text.replace(" ", _GAP))
-        firsts = [self[word] for word in words]
-        score, best = sum(first[0] for first in firsts), [first[1] for first in firsts]
+        words = self.words(_GAP + text.replace(" ", _GAP))
+        scores, firsts, losses = zip(*map(self.__getitem__, words))
+        score, best = sum(scores), list(firsts)
         # Only the words whose second choice loses least can differ in the n best.
-        losses = ((first[2], k) for k, first in enumerate(firsts) if first[2] < math.inf)
         merged: list[tuple[float, tuple]] = [(0.0, ())]
-        for _, k in heapq.nsmallest(self.best - 1, losses):
+        for k in np.argsort(losses, kind="stable")[:self.best - 1].tolist():
+            if losses[k] == math.inf:
+                break
             paths = self.search(words[k])
             options = [(loss + paths[0][0] - own, (*taken, (k, ids))) for loss, taken in merged for own, ids in paths]
             merged = heapq.nsmallest(self.best, options, key=lambda option: option[0])
