@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.functions.tokens import tokens_column
+from martlane.functions.tokens import with_tokens
 from martlane.operators import logs as L
 from martlane.operators import orders as O
 from martlane.operators import products as P
@@ -96,9 +96,8 @@ def warehouse_backfill(spark: SparkSession, source_dir: str, output_dir: str | N
     topics.append_store(visitor, f"{out}/dws/visitor_stats")
     written["visitor_stats"] = spark.read.parquet(f"{out}/dws/visitor_stats")
 
-    terms = TR.search_terms(pages)
-    toks = terms.select("ts", F.explode(tokens_column(F.col("fullword"), dictionary(spark, source_dir)))
-                        .alias("keyword"))
+    terms = with_tokens(TR.search_terms(pages).select("ts", "fullword"), dictionary(spark, source_dir), "fullword")
+    toks = terms.select("ts", F.explode("tokens").alias("keyword"))
     topics.append_store(S.keyword_stats(toks, as_of_ms=as_of_ms), f"{out}/dws/keyword_stats")
     written["keyword_stats"] = spark.read.parquet(f"{out}/dws/keyword_stats")
 

@@ -336,8 +336,9 @@ def keyword_stats_stream(spark: SparkSession, source_dir: str, output_dir: str |
     words = dictionary(spark, source_dir)
 
     def keywords() -> None:
-        stats = SP.keyword_stats_stream(run.pages(), words, as_of_ms)
-        SP.run_to_end(SP.batch_store_sink(stats, run.path("keyword_stats"), run.checkpoint("keyword_stats")))
+        SP.run_to_end(SP.batch_store_sink(
+            SP.search_text_stream(run.pages()), run.path("keyword_stats"), run.checkpoint("keyword_stats"),
+            transform=lambda batch: SP.keyword_batch(batch, words, as_of_ms)))
 
     run.drive([run.run_events, keywords], close=True)
     return SP.read_store(spark, run.path("keyword_stats"), S.KEYWORD_STATS_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlane.functions.timefmt import TEN_SECONDS_MS, local_date
-from martlane.functions.tokens import MAX_DICTIONARY_WORDS, tokens_column
+from martlane.functions.tokens import with_tokens
 from martlane.operators import stats as S
 from martlane.operators import traffic as TR
 from martlane.plans.logs import events_first_day
@@ -91,24 +91,16 @@ def search_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return TR.search_terms(page_log(spark, source_dir))
 
 
-def dictionary(spark: SparkSession, source_dir: str) -> list[str]:
-    """The segmentation word list, refused when it exceeds the shipping bound."""
-    words = (
-        read_table(spark, source_dir, SEARCH_WORDS)
-        .select("word")
-        .limit(MAX_DICTIONARY_WORDS + 1)
-        .collect()
-    )
-    if len(words) > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"search_words exceeds {MAX_DICTIONARY_WORDS} entries")
-    return [r.word for r in words if r.word is not None]
+def dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The segmentation word list."""
+    return read_table(spark, source_dir, SEARCH_WORDS).select("word")
 
 
 def keyword_occurrences(spark: SparkSession, source_dir: str) -> DataFrame:
     """``log_id, pos, keyword, ts``: one row per token of each search text."""
     terms = search_terms(spark, source_dir)
-    toks = terms.select("log_id", "ts", tokens_column(F.col("fullword"), dictionary(spark, source_dir)).alias("t"))
-    return toks.select("log_id", "ts", F.posexplode("t").alias("pos", "keyword")).select(
+    toks = with_tokens(terms.select("log_id", "ts", "fullword"), dictionary(spark, source_dir), "fullword")
+    return toks.select("log_id", "ts", F.posexplode("tokens").alias("pos", "keyword")).select(
         "log_id", (F.col("pos") + 1).cast("int").alias("pos"), "keyword", "ts"
     )
 

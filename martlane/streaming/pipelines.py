@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from martlane.functions.timefmt import DAY_MS, LOCAL_OFFSET_MS, event_timestamp, floor_div, local_date, local_text, plus
-from martlane.functions.tokens import tokens_column
+from martlane.functions.timefmt import event_timestamp, local_date, local_text
+from martlane.functions.tokens import with_tokens
 from martlane.functions.values import MONEY
 from martlane.operators import changes as C
 from martlane.operators import logs as L
@@ -30,11 +30,6 @@ from martlane.operators import products as P
 from martlane.operators import traffic as TR
 from martlane.streaming import state as ST
 
-# Copies of a message or change carry the same arrival time; this bounds how
-# long their ids are remembered for de-duplication.
-DEDUP_DELAY = "10 minutes"
-# A daily unique visit may arrive this late; its key is then forgotten.
-VISIT_LATENESS = "3 days"
 BOUNCE_DELAY = "2 seconds"
 VISITOR_DELAY = "12 seconds"
 KEYWORD_DELAY = "2 seconds"
@@ -101,12 +96,13 @@ def batch_store_sink(df: DataFrame, store: str, checkpoint: str, transform=None)
     """Append each micro-batch to ``store`` under its batch id, idempotently.
 
     A batch replayed after a restart overwrites its own folder, so the store
-    holds every window exactly once.
+    holds every window exactly once.  ``transform`` may read its batch several times.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
+        out = transform(batch.persist()) if transform else batch
         out.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id:010d}")
+        batch.unpersist()
 
     return (
         df.writeStream.foreachBatch(write)
@@ -138,16 +134,17 @@ def quarantine_stream(raw: DataFrame) -> DataFrame:
         L.parse_messages(raw)
         .filter(~F.col("is_clean"))
         .select("log_id", "arrived_at", "line")
-        .withWatermark("arrived_at", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["log_id"])
+        .dropDuplicates(["log_id"])
     )
 
 
 def archive_stream(raw: DataFrame) -> DataFrame:
-    """Every message once, dated by its local arrival date."""
+    """Every message once, dated by its local arrival date.
+
+    Ids are remembered for good, as a message may be replayed or delivered at any time.
+    """
     return (
-        raw.withWatermark("arrived_at", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["log_id"])
+        raw.dropDuplicates(["log_id"])
         .select("log_id", local_date(F.unix_millis("arrived_at")).alias("dt"), "line")
     )
 
@@ -162,8 +159,7 @@ def corrected_event_stream(raw: DataFrame) -> DataFrame:
     events = (
         L.extract_events(parsed, arrays_as_json=True)
         .select(*FLAT_EVENT_COLUMNS)
-        .withWatermark("arrived_at", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["log_id"])
+        .dropDuplicates(["log_id"])
     )
     out_schema = T.StructType(events.schema.fields + [T.StructField("is_new", T.StringType())])
     return events.groupBy("mid").applyInPandasWithState(
@@ -177,20 +173,13 @@ def split_stream(events: DataFrame) -> DataFrame:
 
 
 def first_entry_stream(pages: DataFrame) -> DataFrame:
-    """Each (device, local day)'s first-arriving session entry, emitted once."""
-    day = floor_div(plus("ts", LOCAL_OFFSET_MS), DAY_MS)
+    """Each (device, local day)'s first-arriving session entry, emitted once, however late it arrives."""
     keyed = pages.filter(TR.is_entry("v1")).select(
         local_date("ts").alias("visit_date"), "mid", "log_id", "ts", "vc", "ch", "ar", "is_new",
         event_timestamp("ts").alias("event_time"),
-        ((day + 1) * F.lit(DAY_MS) - F.lit(LOCAL_OFFSET_MS)).alias("day_end_ms"),
     )
-    out_schema = T.StructType([f for f in keyed.schema.fields if f.name != "day_end_ms"])
-    return (
-        keyed.withWatermark("event_time", VISIT_LATENESS)
-        .groupBy("mid", "visit_date")
-        .applyInPandasWithState(
-            ST.first_entry_of_day, out_schema, ST.VISIT_STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
+    return keyed.groupBy("mid", "visit_date").applyInPandasWithState(
+        ST.first_entry_of_day, keyed.schema, ST.VISIT_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -250,17 +239,22 @@ def visitor_stats_stream(pages: DataFrame, uniques: DataFrame, bounces: DataFram
     return agg.select(*_window_bounds(), *keys, "uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum", "ts")
 
 
-def keyword_stats_stream(pages: DataFrame, words: list[str], as_of_ms: int) -> DataFrame:
-    terms = TR.search_terms(pages)
-    toks = terms.select("ts", F.explode(tokens_column(F.col("fullword"), words)).alias("keyword"))
+def search_text_stream(pages: DataFrame) -> DataFrame:
+    """How often each search text was typed per window."""
     agg = (
-        toks.withColumn("event_time", event_timestamp("ts"))
+        TR.search_terms(pages).withColumn("event_time", event_timestamp("ts"))
         .withWatermark("event_time", KEYWORD_DELAY)
-        .groupBy(F.window("event_time", WINDOW), "keyword")
+        .groupBy(F.window("event_time", WINDOW), "fullword")
         .agg(F.count(F.lit(1)).alias("ct"))
     )
-    return agg.select("keyword", "ct", F.lit("SEARCH").alias("source"), *_window_bounds(),
-                      F.lit(as_of_ms).cast("long").alias("ts"))
+    return agg.select("fullword", "ct", *_window_bounds())
+
+
+def keyword_batch(batch: DataFrame, words: DataFrame, as_of_ms: int) -> DataFrame:
+    """Keyword counts of the windows that one batch of search texts closes; a window closes in one batch."""
+    toks = with_tokens(batch, words, "fullword").select("stt", "edt", "ct", F.explode("tokens").alias("keyword"))
+    return toks.groupBy("keyword", "stt", "edt").agg(F.sum("ct").alias("ct")).select(
+        "keyword", "ct", F.lit("SEARCH").alias("source"), "stt", "edt", F.lit(as_of_ms).cast("long").alias("ts"))
 
 
 def late_rows_sink(pages: DataFrame, store: str, checkpoint: str, delay_ms: int = 12_000,
@@ -330,8 +324,7 @@ def change_stream(raw: DataFrame, databases=C.DEFAULT_DATABASES) -> DataFrame:
     """Normalised change envelope, one row per ``change_id``."""
     return (
         normalised_changes(raw, databases)
-        .withWatermark("captured_at", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["change_id"])
+        .dropDuplicates(["change_id"])
     )
 
 

@@ -6,8 +6,7 @@ timers, and so cannot be written as built-in streaming operators:
 * ``flag_by_arrival``: per device, the first event to arrive fixes the anchor
   date of the new-visitor flag; the state is that one date and never expires.
 * ``first_entry_of_day``: per (device, local date), the first session entry to
-  arrive is emitted once; the key is forgotten when the watermark passes the
-  end of the day, after which no entry for it can arrive.
+  arrive is emitted once; the key is kept, since an entry may arrive at any time.
 * ``bounce_watch``: per device, pending session entries wait for their
   successor page or for the watermark to pass the entry plus the timeout.
   Pages older than the watermark are pruned, so the buffer holds only the
@@ -65,19 +64,12 @@ def flag_by_arrival(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
 
 def first_entry_of_day(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Emit the first-arriving entry of a (device, day) key once."""
-    if state.hasTimedOut:
-        state.remove()
-        return
     frames = [p for p in pdfs if len(p)]
     if not frames or state.exists:
         return
     df = pd.concat(frames, ignore_index=True).sort_values("log_id", kind="stable")
-    first = df.iloc[[0]].copy()
     state.update((True,))
-    day_end = int(first["day_end_ms"].iloc[0])
-    watermark = state.getCurrentWatermarkMs()
-    state.setTimeoutTimestamp(max(day_end, watermark + 1))
-    yield first.drop(columns=["day_end_ms"])
+    yield df.iloc[[0]]
 
 
 _BOUNCE_FIELDS = ["ts", "log_id", "entry", "vc", "ch", "ar", "is_new"]

@@ -392,3 +392,17 @@ def test_order_status_transitions(spark):
     assert [(r.from_status, r.to_status, r.ms_in_previous) for r in rows] == [
         (None, "1001", None), ("1001", "1002", 60 * SEC)
     ]
+
+
+def test_long_word_lists_segment_like_the_sequential_walk(spark):
+    from martlane.functions.tokens import with_tokens
+
+    made = spark.range(300_000).select(F.concat(
+        F.lit("猫"), F.expr("char(19968 + id % 5000)"), F.lit("耳"), F.col("id").cast("string")).alias("word"))
+    short = ["小米", "盒子", "蓝牙", "蓝牙耳机", "耳机", "Cafe\u0301", "猫耳", None, ""]
+    words = made.unionAll(spark.createDataFrame([(w,) for w in short], "word string"))
+    texts = ["Red red ring", "蓝牙耳机蓝牙 盒", "小米phone　X", "Cafe\u0301", "猫耳猫", "", None, "猫", "耳机耳" * 700, "猫耳猫"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = {r.id: r.tokens for r in with_tokens(rows, words, "text").collect()}
+    known, longest = prepare_dictionary([w for w in short if w])
+    assert found == {k: tokenize(text, known, longest) for k, text in enumerate(texts)}
