@@ -14,7 +14,7 @@ from martlane.sources.tables import read_log
 def staged_messages(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse and de-duplicate the log once and write the typed messages.
 
-    Every log job has several consumers of the parsed log (the events, the
+    Most log jobs have several consumers of the parsed log (the events, the
     per-device aggregate of the flag correction, the quarantine, the pages
     behind each statistic).  Catalyst prunes each branch to different columns,
     so the branches would not share one exchange and each would parse every
@@ -114,17 +114,17 @@ def log_split_v2(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 def display_exposures(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per product or activity exposure shown on a page, with the page's context."""
-    return L.display_exposures(clean_events(spark, source_dir))
+    return L.display_exposures(L.clean_events(read_log(spark, source_dir)))
 
 
 def page_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per user action on a page, stamped with the page's time."""
-    return L.page_actions(clean_events(spark, source_dir))
+    return L.page_actions(L.clean_events(read_log(spark, source_dir)))
 
 
 def error_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every clean event that reports an app error, with device, page and error code."""
-    return L.error_log(clean_events(spark, source_dir))
+    return L.error_log(L.clean_events(read_log(spark, source_dir)))
 
 
 def start_log(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -84,3 +84,9 @@ def test_product_stream_equals_batch_but_for_late_traffic(spark, sf0001, scratch
     assert facts(got) == facts(want)  # no fact of these tables is late in its slice
     key = {(r.stt, r.sku_id): r for r in want}
     assert all((r.stt, r.sku_id) in key and r.click_ct <= key[r.stt, r.sku_id].click_ct for r in got)
+
+
+def test_keyword_stream_closes_every_window(spark, sf0001, scratch):
+    got = spark_rows(streams.keyword_stats_stream(spark, sf0001, f"{scratch}/s", slices=2))
+    want = spark_rows(traffic.keyword_stats(spark, sf0001, f"{scratch}/b"))
+    assert got == want, diff(got, want)
