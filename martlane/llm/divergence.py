@@ -3,8 +3,8 @@
 Prose of one language uses kinds of characters and common words in steady
 shares.  A text whose histogram of either lies far from that of its language,
 by Jensen-Shannon distance, is a table, a list of codes, shouting or another
-kind of non-prose.  Short texts have noisy histograms, so they are judged by
-the plain rules alone.  Everything here is DataFrame functions.
+kind of non-prose.  Words that are not common have a bin too, so a text without
+any common word lies far away.  Everything here is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ KINDS = {
     "upper": r"\p{Lu}", "digit": r"\p{N}", "stop": r"[.,]", "mark": r"[!?;:'\"()-]", "symbol": r"[#*$%&|<>]",
 }
 #: Farthest distances from the language's histograms that prose keeps to.
-MOST_KIND_DISTANCE, MOST_WORD_DISTANCE = 0.25, 0.6
-#: Fewest words for comparing kinds of characters, and fewest common words for comparing those.
-LEAST_WORDS, LEAST_COMMON = 50, 30
-#: Words in the common-word histogram.
-COMMON = 12
+MOST_KIND_DISTANCE, MOST_WORD_DISTANCE = 0.25, 0.355
+#: Fewest words for a comparison; shorter texts have noisy histograms.
+LEAST_WORDS = 50
+#: Common words of a language, and how many of them have a bin of their own.  The others share
+#: one: single rare words come and go by chance, but prose always has some of them.
+COMMON, OWN_BINS = 32, 12
 
 
 def _words(text: Column) -> Column:
@@ -120,11 +121,24 @@ def judge(docs: DataFrame) -> DataFrame:
     judged, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    top = F.broadcast(common_words(docs).select(F.col("lang").alias("of"), "common"))  # a row per language
-    rows = measures(docs).join(top, F.col("lang").eqNullSafe(F.col("of")), "left")
+    folder = run_dir(spark, "common-words")
+    common_words(docs).select(F.col("lang").alias("of"), "common").write.parquet(folder)
+    top = spark.read.parquet(folder)  # a row per language
+    anywhere = [row["word"] for row in top.select(F.explode("common").alias("word")).distinct().collect()]
+    rows = measures(docs).join(F.broadcast(top), F.col("lang").eqNullSafe(F.col("of")), "left")
     common = F.coalesce("common", F.array().cast("array<string>"))
-    found = F.filter(F.transform("words", lambda w: F.array_position(F.col("common"), w)), lambda k: k > 0)
-    per_word = _let(found, lambda ks: F.transform(common, lambda _, i: F.size(F.filter(ks, lambda k: k == i + 1)).cast("double")))
+    # Most words are common in no language, which one look into a hash set tells.
+    likely = F.filter("words", lambda w: w.isin(anywhere))
+    found = F.filter(F.transform(likely, lambda w: F.array_position(common, w)), lambda k: k > 0)
+    own = F.array(*[F.lit(k).cast("long") for k in range(1, OWN_BINS + 1)])
+
+    def word_bins(found: Column) -> Column:
+        """How often a text has each of the commonest words, of the other common words, and of all other words."""
+        counts = F.transform(own, lambda k: (F.size(found) - F.size(F.array_remove(found, k))).cast("double"))
+        shared = F.size(F.filter(found, lambda k: k > OWN_BINS)).cast("double")
+        return F.concat(counts, F.array(shared, (F.col("n_words") - F.size(found)).cast("double")))
+
+    per_word = _let(found, word_bins)
     letters = F.col("word_chars") - F.aggregate("kinds", F.lit(0.0), lambda a, b: a + b)
     folder = run_dir(spark, "histograms")
     rows.select(
@@ -135,7 +149,7 @@ def judge(docs: DataFrame) -> DataFrame:
     rows = spark.read.parquet(folder)
 
     total = {name: F.aggregate(name, F.lit(0.0), lambda a, b: a + b) for name in ("kinds", "per_word")}
-    sizes = {"kinds": len(KINDS) + 1, "per_word": COMMON}
+    sizes = {"kinds": len(KINDS) + 1, "per_word": OWN_BINS + 2}
 
     def mean(name: str) -> Column:
         """The mean histogram, every text weighing the same."""
@@ -149,7 +163,7 @@ def judge(docs: DataFrame) -> DataFrame:
         (F.col("n_words") >= LEAST_WORDS) & F.col("kinds_reference").isNotNull(),
         _distance(F.col("kinds"), F.col("kinds_reference")))
     far_words = F.when(
-        (total["per_word"] >= LEAST_COMMON) & F.col("words_reference").isNotNull(),
+        (F.col("n_words") >= LEAST_WORDS) & F.col("words_reference").isNotNull(),
         _distance(F.col("per_word"), F.col("words_reference")))
     judged = judged.withColumn("kind_distance", far_kinds).withColumn("word_distance", far_words)
     close = (F.coalesce("kind_distance", F.lit(0.0)) <= MOST_KIND_DISTANCE) & (

@@ -100,3 +100,14 @@ def test_prose_rules_equal_a_plain_recount(docs, rows):
         assert r.base_failed == (len(words) < 50 or 2 * repeated > len(words))
         assert r.kept == (not r.base_failed and bool(good))
     assert divergence.judge(docs.where("false")).count() == 0
+
+
+def test_prose_without_common_words_is_not_kept(spark):
+    rng = random.Random(5)
+    made = [text(rng, "en", 300) for _ in range(60)]
+    made += [" ".join(w for w in text(rng, "en", 500).split() if w not in COMMON["en"].split()) for _ in range(3)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(made)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in divergence.judge(docs).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert [i for i, r in found.items() if not r.kept] == [60, 61, 62]
+    assert all(found[i].word_distance > divergence.MOST_WORD_DISTANCE for i in (60, 61, 62))
