@@ -3,7 +3,8 @@
 Leetspeak, spaced-out letters and stretched letters make a lattice of possible
 spellings.  A Viterbi search picks the likeliest one under a character language
 model, counted over all documents.  Words without any disguise have a single
-path and are taken as they are.  The restored words are then scored by word
+path and are taken as they are.  A doubled letter is a disguise only if the word
+without it is toxic and the documents rarely have it as written.  The restored words are then scored by word
 starts that labelled documents show to be toxic.
 """
 
@@ -13,7 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -30,10 +31,14 @@ SIGNS = {
     "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou",
 }
 _SIGN = re.escape("".join(SIGNS))
-_DISGUISED = re.compile(rf"[{_SIGN}][^\W\d_]|[^\W\d_][0-9@$]{{1,2}}(?![\w@$])|([^\W\d_])\1\1")
+_DISGUISED = re.compile(rf"[{_SIGN}][^\W\d_]|[^\W\d_][{_SIGN}]{{1,2}}(?![\w{_SIGN}])|([^\W\d_])\1\1")
 _SPACED = re.compile(rf"(?<![\w{_SIGN}])(?:[a-z{_SIGN}][ ._-]){{3,}}[a-z{_SIGN}](?![\w{_SIGN}])")
+_DOUBLED = re.compile(r"([^\W\d_])\1")
 _RUN = re.compile(r"(.)\1*", re.S)
 
+#: Punctuation around a word; an opening bracket after it is a sign.
+_OPENING, _CLOSING = ".,;:?\"'()", ".,;:?\"')"
+
 #: Symbols of the language model: 0 parts words, 1 to 26 are a to z, 27 is any other letter.
 SYMBOLS = 28
 _SYMBOL = np.zeros(256, np.int32)
@@ -45,6 +50,9 @@ _LETTERS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(25
 STARTS = (4, 5, 6)
 #: Word starts count if toxic documents have them at least twenty times as often.
 LEAST_WEIGHT = math.log(20)
+#: A word with a doubled letter is a word of its own if so many documents have it, and at least
+#: this share of the number that have the toxic word it could stand for.
+OFTEN, OFTEN_SHARE = 5, 0.2
 
 
 def letter_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -116,7 +124,7 @@ class Decoder:
         words = set(low.encode("utf-8", "replace").translate(_LETTERS_ONLY).split())
         restored = [self.decode(found[0]) for found in _SPACED.finditer(low)]
         if _DISGUISED.search(low):
-            restored += [self.decode(word.strip(".,;:?\"'()")) for word in set(low.split()) if _DISGUISED.search(word)]
+            restored += [self.decode(word.lstrip(_OPENING).rstrip(_CLOSING)) for word in set(low.split()) if _DISGUISED.search(word)]
         if restored:
             words.update(" ".join(restored).encode("utf-8", "replace").translate(_LETTERS_ONLY).split())
         return words
@@ -131,6 +139,8 @@ class ToxicityModel:
     letters: np.ndarray
     weights: dict[bytes, float]
     prior: float
+    #: Words with a doubled letter that are no disguise.
+    proper: frozenset[bytes] = frozenset()
 
 
 def _surprise(toxic: int, clean: int, toxic_docs: int, clean_docs: int) -> float:
@@ -188,7 +198,43 @@ def fit(
         if bytes(key) not in narrow and weight >= LEAST_WEIGHT and _surprise(t, c, toxic, clean) >= least_surprise:
             weights[bytes(key)] = weight
     seen = {r["class"]: r["count"] for r in labels.groupBy("class").count().collect()}
-    return ToxicityModel(letters, weights, math.log((seen.get(1, 0) + 1) / (seen.get(0, 0) + 1)))
+    model = ToxicityModel(letters, weights, math.log((seen.get(1, 0) + 1) / (seen.get(0, 0) + 1)))
+    return replace(model, proper=proper_words(docs, model)) if weights else model
+
+
+def proper_words(docs: DataFrame, model: ToxicityModel) -> frozenset[bytes]:
+    """Words such as 'looser' that ``docs`` often have as written, though one letter less makes them toxic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer, seen = Scorer(model), Counter()
+        for batch in slices(batches):
+            for text in batch.column(0).to_pylist():
+                words = set((text or "").lower().encode("utf-8", "replace").translate(_LETTERS_ONLY).split())
+                seen.update(word for word in words if scorer.undoubled[word] or word[:STARTS[0]] in scorer.starts)
+        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+
+    counts = docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    often = {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") >= OFTEN).collect()}  # only words close to toxic ones
+    undoubled = Scorer(model).undoubled
+    return frozenset(w for w, n in often.items() if undoubled[w] and n >= OFTEN_SHARE * often.get(undoubled[w], 0))
+
+
+class Undoubled(dict):
+    """By word: the toxic word that it spells with a letter doubled, or an empty one; found on demand."""
+
+    def __init__(self, decoder: Decoder, weight, proper: frozenset[bytes], memo_words: int = 300_000):
+        super().__init__()
+        self.decoder, self.weight, self.proper, self.memo_words = decoder, weight, proper, memo_words
+
+    def __missing__(self, word: bytes) -> bytes:
+        found, text = b"", word.decode("utf-8", "replace")
+        if word not in self.proper and _DOUBLED.search(text) and not self.weight(word):
+            restored = self.decoder.decode(text).encode("utf-8", "replace")
+            found = restored if restored != word and self.weight(restored) else b""
+        if len(self) >= self.memo_words:
+            self.clear()
+        self[word] = found
+        return found
 
 
 class Scorer:
@@ -197,11 +243,17 @@ class Scorer:
     def __init__(self, model: ToxicityModel):
         self.model, self.decoder = model, Decoder(model.letters)
         self.starts = {key.strip()[:STARTS[0]] for key in model.weights}
+        self.undoubled = Undoubled(self.decoder, self.weight, model.proper)
+
+    def weight(self, word: bytes) -> float:
+        if word[:STARTS[0]] not in self.starts:
+            return 0.0
+        return max(0.0, *(self.model.weights.get(key, 0.0) for key in _keys(word)))
 
     def __call__(self, text: str | None) -> float:
-        weight = self.model.weights.get
-        suspects = [word for word in self.decoder.words(text) if word[:STARTS[0]] in self.starts]
-        total = self.model.prior + sum(max(0.0, *(weight(key, 0.0) for key in _keys(word))) for word in suspects)
+        words = self.decoder.words(text)
+        words |= {self.undoubled[word] for word in words}
+        total = self.model.prior + sum(map(self.weight, words))
         return 1 / (1 + math.exp(-min(total, 50.0)))
 
 

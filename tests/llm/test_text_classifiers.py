@@ -111,3 +111,15 @@ def test_prose_without_common_words_is_not_kept(spark):
     assert not any(r.base_failed for r in found.values())
     assert [i for i, r in found.items() if not r.kept] == [60, 61, 62]
     assert all(found[i].word_distance > divergence.MOST_WORD_DISTANCE for i in (60, 61, 62))
+
+
+def test_doubled_letters_and_signs_at_the_end_are_disguises(spark, docs):
+    # Made up for the test: disguised insults, and a proper word that differs from one by a doubled letter.
+    proper = spark.createDataFrame([(5000 + i, "the blockheead of", None) for i in range(60)], "doc_id long, text string, toxic int")
+    docs = docs.select("doc_id", "text", "toxic").unionAll(proper)
+    model = toxicity.fit(docs, docs.where("toxic is not null").select("doc_id", F.col("toxic").alias("class")))
+    score = toxicity.Scorer(model)
+    texts = ["the scounddrel", "the sscoundrel", "the bloockhead", "the blockheead", "the of!", "the otter"]
+    assert [score(t) >= 0.7 for t in texts] == [True] * 3 + [False] * 3
+    decoder = toxicity.Decoder(toxicity.letter_counts(spark.createDataFrame([("the idiot in public",)], "text string")))
+    assert b"idiot" in decoder.words("the idio+ in") and b"public" in decoder.words("in publi( the")
