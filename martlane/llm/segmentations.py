@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from martlane.llm.samples import slices
 
@@ -193,3 +194,18 @@ def best_segmentations(docs: DataFrame, model: str, best: int = 4, id_col: str =
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
         run, "doc_id long, rank int, score double, ids binary")
+
+
+def decode_segmentations(rows: DataFrame, model: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """``rows`` with the text that the piece ids in ``ids_col`` spell; null ids spell a null text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from sentencepiece import SentencePieceProcessor
+
+        decode = SentencePieceProcessor(model_file=model).decode
+        for batch in slices(batches, 64):
+            texts = [None if ids is None else decode(np.frombuffer(ids, "<u4").tolist()) if ids else ""
+                     for ids in batch.column(ids_col).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField(text_col, StringType())]))

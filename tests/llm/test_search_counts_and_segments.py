@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martlane.llm import pivot_search, segmentations, token_rollups
+from martlane.llm import pivot_search, queries, segmentations, token_rollups
 from martlane.llm.encoding import Encoder, default_tokenizer
 from martlane.session import run_dir
 
@@ -114,3 +114,12 @@ def test_segmentations_of_odd_rows(spark):
     assert {(r.doc_id, segmenter.decode(r.ids)) for r in rows} == {(i, t or "") for i, t in enumerate(texts)}
     assert [r.rank for r in rows if r.doc_id == 4] == [1, 2, 3]
     assert segmentations.best_segmentations(docs.where("false"), model).count() == 0
+
+
+def test_every_segmentation_decodes_to_its_document(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", F.crc32(F.col("text").cast("binary")).alias("own"))
+    found = queries.piece_segmentations(spark, sf0001).join(docs, "doc_id")
+    assert found.count() > 0 and found.where("not text_crc32 <=> own").count() == 0
+    odd = spark.createDataFrame([(1, None), (2, b"")], "doc_id long, ids binary")
+    decoded = segmentations.decode_segmentations(odd, default_tokenizer("piece_bpe_32k.model"))
+    assert {tuple(r) for r in decoded.select("doc_id", "text").collect()} == {(1, None), (2, "")}
