@@ -21,7 +21,7 @@ from martlane.session import run_dir
 _FOUND = "query_id long, vec_id long, score long"
 
 
-def _usable(vector: Column) -> Column:
+def usable(vector: Column) -> Column:
     """Whether a vector is there and all its components are finite numbers."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     return F.coalesce(vector.isNotNull() & F.forall(vector, finite), F.lit(False))
@@ -89,7 +89,7 @@ def top_products(
     spark = vectors.sparkSession
     whole = F.transform(F.col(vector_col), lambda x: F.floor(x.cast("double") * scale).cast("long"))
     folder = run_dir(spark, "vectors")
-    vectors.where(_usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
+    vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("vec_id"), whole.alias("x"), is_query.alias("asks")).write.parquet(folder)
     rows = spark.read.parquet(folder)
     size = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("asking"), F.max(F.size("x")).alias("width")).first()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlane.llm import (
-    divergence, language_id, packing, pivot_search, quality, segmentations, simhash, token_files, token_rollups, toxicity,
+    disclosure, divergence, language_id, packing, pivot_search, quality, segmentations, simhash, token_files, token_rollups,
+    toxicity, whitening,
 )
 from martlane.llm.encoding import default_tokenizer
 from martlane.llm.samples import fold
@@ -92,3 +93,40 @@ def piece_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
     return segmentations.decode_segmentations(found, model).select(
         "doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+
+
+def private_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document, with the terms that disclose whose it is.
+
+    Counts by kind, a checksum of the spans found by pattern, and all spans as
+    ``kind:start:end``.
+    """
+    docs = read_table(spark, source_dir, "documents")
+    found = disclosure.sanitise(docs, disclosure.disclosing_terms(docs))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    by_pattern = F.filter("spans", lambda s: s["kind"].isin(disclosure.KINDS))
+    return found.select("doc_id", *map(count, disclosure.KINDS), F.sha2(written(by_pattern), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def whitened_components(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
+    """The ``k`` widest whitened components of all embeddings, one row each.
+
+    Components are first made whole numbers (steps of 1/1024, moved by 100,000),
+    so that ``deviation``, a vector's squared distance from the mean times n
+    squared, is exact; it is null where it doesn't fit.
+    """
+    vectors = read_table(spark, source_dir, "embeddings").where(pivot_search.usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")).cast("long") + 100_000)
+    rows = vectors.select("vec_id", whole.alias("x"))
+    model = whitening.fit(rows, k, "x")
+    folder = run_dir(spark, "whitened")
+    whitening.whiten(rows, model, "x").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    gaps = F.zip_with("x", F.lit(model.sums).cast("array<long>"), lambda x, s: (model.n * x - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(gaps, F.lit(0).cast("decimal(38,0)"), lambda total, gap: (total + gap * gap).cast("decimal(38,0)"))
+    shares = F.lit((model.variances / (model.total_variance or 1)).tolist()).cast("array<double>")
+    error = whitening.identity_error(rows, len(model.variances))
+    return rows.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
