@@ -5,8 +5,8 @@ after)`` where the images are string maps (an absent image is an empty map).
 ``change_id`` is the commit sequence, so "latest" always means the largest
 ``change_id``, never arrival order.
 
-The routing rule table is tiny (a handful of rules per source table) and is
-broadcast behind an explicit row-count check.  Dimension merges are one
+The routing rule table is small (a handful of rules per source table), so Spark
+broadcasts it.  Dimension merges are one
 ``groupBy(id)`` with ``max_by`` per column, so they combine map-side and scale
 with the number of changes, not with the size of any one key.
 """
@@ -215,18 +215,13 @@ def merge_columns(rows: DataFrame, columns: list[str], pk: str = "id") -> DataFr
     ``rows`` has ``change_id`` and ``data`` (a string map).  For each column,
     the value comes from the change with the largest ``change_id`` whose data
     carries the key; an explicit null clears, an absent key leaves the value.
-    Also returns ``<column>__seq``, the deciding ``change_id`` (null when no
-    change carried the column), which an upsert needs.
     """
-    aggs = []
-    for c in columns:
-        if c == pk:
-            continue
-        carried = F.when(F.map_contains_key("data", c), F.col("change_id"))
-        aggs.append(F.max_by(F.col("data")[c], carried).alias(c))
-        aggs.append(F.max(carried).alias(f"{c}__seq"))
+    aggs = [
+        F.max_by(F.col("data")[c], F.when(F.map_contains_key("data", c), F.col("change_id"))).alias(c)
+        for c in columns if c != pk
+    ]
     keyed = rows.select(F.col("data")[pk].alias(pk), "change_id", "data").filter(F.col(pk).isNotNull())
-    return keyed.groupBy(pk).agg(*aggs)
+    return keyed.groupBy(pk).agg(*aggs) if aggs else keyed.select(pk).distinct()
 
 
 def changelog(changes: DataFrame, table: str = "user_info") -> DataFrame:

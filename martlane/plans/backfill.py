@@ -6,7 +6,7 @@ many outputs depend on it:
 
 1. clean events with corrected flags (``dwd/events``) and the quarantine table;
 2. the five event topics, unique visits and bounces, from the events;
-3. routed changes, fact topics and the dimension tables (one version each);
+3. routed changes, fact topics and the dimension tables;
 4. the order-wide and payment-wide tables, looked up against those dimensions;
 5. the four statistics: visitors, keywords, provinces and products.
 
@@ -30,18 +30,7 @@ from martlane.plans import changes as CH
 from martlane.plans.logs import clean_from, staged_messages
 from martlane.plans.traffic import dictionary
 from martlane.session import run_dir
-from martlane.sources import topics
-from martlane.sources.dimensions import DimensionStore
-
-# Catalog role of each dimension table.
-DIM_ROLES = {
-    "users": "dim_user_info",
-    "provinces": "dim_base_province",
-    "skus": "dim_sku_info",
-    "spus": "dim_spu_info",
-    "trademarks": "dim_base_trademark",
-    "categories": "dim_base_category3",
-}
+from martlane.sources import dimensions, topics
 
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -73,13 +62,8 @@ def warehouse_backfill(spark: SparkSession, source_dir: str, output_dir: str | N
     # 3. Change routing and dimensions.
     routed = CH.change_route(spark, source_dir, f"{out}/routing")
     written["routed_changes"] = routed
-    store = DimensionStore(spark, f"{out}/routing/dims")
-    dims = {}
-    for role, table in DIM_ROLES.items():
-        current = store.current(table)
-        cols = CH.DIMENSIONS[table]
-        dims[role] = current.select(*[F.col(c) if c in current.columns else F.lit(None).cast("string").alias(c)
-                                      for c in cols])
+    dims = {role: dimensions.current(spark, f"{out}/routing/dims", table, CH.DIMENSIONS[table])
+            for role, table in CH.DIMENSION_ROLES.items()}
 
     # 4. Wide tables.
     captured = CH.captured(spark, source_dir, ["order_info", "order_detail", "payment_info",

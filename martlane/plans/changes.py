@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from martlane.operators import changes as C
 from martlane.session import run_dir
-from martlane.sources import topics
-from martlane.sources.dimensions import DimensionStore
+from martlane.sources import dimensions, topics
 from martlane.sources.tables import CATALOG_SNAPSHOT, DB_CHANGES, SINK_RULES, read_table
 
 # Columns the warehouse reads from each dimension (key first).
@@ -23,6 +22,16 @@ DIMENSIONS = {
     "dim_base_province": ["id", "name", "region_id", "area_code", "iso_code", "iso_3166_2"],
 }
 
+# What each dimension is called where facts look it up.
+DIMENSION_ROLES = {
+    "users": "dim_user_info",
+    "provinces": "dim_base_province",
+    "skus": "dim_sku_info",
+    "spus": "dim_spu_info",
+    "trademarks": "dim_base_trademark",
+    "categories": "dim_base_category3",
+}
+
 
 def captured(
     spark: SparkSession,
@@ -70,49 +79,10 @@ def routed(spark: SparkSession, source_dir: str, tables: list[str] | None = None
     return C.route(captured(spark, source_dir, tables), rules(spark, source_dir))
 
 
-def dimension_spec_list(spark: SparkSession, source_dir: str) -> list[dict]:
-    """The dimension declarations (one per dimension table)."""
-    specs = C.dimension_specs(rules(spark, source_dir)).collect()
-    return [
-        {"sink_table": s.sink_table, "pk": s.pk or "id", "columns": list(s.columns), "extend": s.extend}
-        for s in specs
-    ]
-
-
-def _store_columns(spec: dict) -> list[str]:
-    """Stored columns: the rule's list, key first, items that no image can carry left out."""
-    cols = [c for c in spec["columns"] if c == c.strip() and c]
-    pk = spec["pk"]
-    return [pk] + [c for c in cols if c != pk]
-
-
-def upsert_dimensions(spark: SparkSession, dim_rows: DataFrame, specs: list[dict], store: DimensionStore) -> None:
-    """Create missing dimension tables and upsert every dimension of the batch.
-
-    One pass finds the buckets each dimension's changes touch (at most
-    tables times buckets small values); dimensions the batch does not touch
-    are left alone.
-    """
-    if not specs:
-        return
-    key = F.lit(None).cast("string")
-    for spec in specs:
-        key = F.when(F.col("sink_table") == spec["sink_table"], F.col("data")[spec["pk"]]).otherwise(key)
-    touched: dict[str, set[int]] = {}
-    for r in (
-        dim_rows.select("sink_table", key.alias("_key")).filter(F.col("_key").isNotNull())
-        .select("sink_table", store.bucket_of(F.col("_key")).alias("bucket")).distinct().collect()
-    ):
-        touched.setdefault(r.sink_table, set()).add(r.bucket)
-    for spec in specs:
-        cols = _store_columns(spec)
-        table = spec["sink_table"]
-        store.create(table, cols, spec["pk"])
-        if table not in touched:
-            continue
-        rows = dim_rows.filter(F.col("sink_table") == table)
-        merged = C.merge_columns(rows, cols, spec["pk"])
-        store.upsert(table, merged, cols, spec["pk"], touched[table])
+def upsert_dimensions(spark: SparkSession, source_dir: str, dim_rows: DataFrame, root: str, batch_id: int = 0) -> None:
+    """Create the missing dimension tables below ``root`` and apply one batch of routed rows to all of them."""
+    dimensions.create_tables(C.dimension_specs(rules(spark, source_dir)), root)
+    dimensions.append_batch(dim_rows, root, batch_id)
 
 
 def change_route(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,9 +95,7 @@ def change_route(spark: SparkSession, source_dir: str, output_dir: str | None =
     rows = routed(spark, source_dir)
     topics.write_table(rows, f"{out}/routed")
     written = topics.read_table(spark, f"{out}/routed", rows.schema)
-    specs = dimension_spec_list(spark, source_dir)
-    store = DimensionStore(spark, f"{out}/dims")
-    upsert_dimensions(spark, written.filter(F.col("sink_kind") == "dim"), specs, store)
+    upsert_dimensions(spark, source_dir, written.filter(F.col("sink_kind") == "dim"), f"{out}/dims")
     facts = written.filter(F.col("sink_kind") == "fact").select(
         "sink_table", F.to_json("data").alias("value")
     )
@@ -141,19 +109,15 @@ def dim_route_v2(spark: SparkSession, source_dir: str, output_dir: str | None =
     rows = C.route_dims_by_table(captured(spark, source_dir), rules(spark, source_dir))
     topics.write_table(rows, f"{out}/routed")
     written = topics.read_table(spark, f"{out}/routed", rows.schema)
-    store = DimensionStore(spark, f"{out}/dims")
-    upsert_dimensions(spark, written, dimension_spec_list(spark, source_dir), store)
+    upsert_dimensions(spark, source_dir, written, f"{out}/dims")
     return written.select("change_id", "table_name", "type", "sink_table", "data")
 
 
 def dim_table_create(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Declare every dimension table from its rule and create the missing ones."""
     out = output_dir or run_dir(spark, "dim_table_create")
-    specs_df = C.dimension_specs(rules(spark, source_dir))
-    store = DimensionStore(spark, f"{out}/dims")
-    for spec in dimension_spec_list(spark, source_dir):
-        store.create(spec["sink_table"], _store_columns(spec), spec["pk"])
-    return specs_df
+    dimensions.create_tables(C.dimension_specs(rules(spark, source_dir)), f"{out}/dims")
+    return dimensions.tables(spark, f"{out}/dims")
 
 
 def dimension_sources(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
@@ -190,19 +154,14 @@ def _dimension_rows(spark: SparkSession, source_dir: str, sink_table: str) -> Da
 
 
 def current_dimensions(
-    spark: SparkSession, source_dir: str, sink_tables: list[str], staging_dir: str | None = None
+    spark: SparkSession, source_dir: str, sink_tables: list[str]
 ) -> dict[str, DataFrame]:
     """Current values of several dimensions (lazy), sharing one routed scan.
 
     Columns are those the warehouse reads (``DIMENSIONS``); the key is ``id``.
-    With ``staging_dir`` the routed rows are written once first, for callers
-    that then run each dimension as its own job.
     """
     sources = dimension_sources(spark, source_dir)
     shared = routed_dimension_rows(spark, source_dir, {t: sources.get(t, []) for t in sink_tables})
-    if staging_dir:
-        topics.write_table(shared, staging_dir)
-        shared = topics.read_table(spark, staging_dir, shared.schema)
     out = {}
     for table in sink_tables:
         cols = DIMENSIONS[table]
@@ -220,40 +179,37 @@ def current_dimension(spark: SparkSession, source_dir: str, sink_table: str) ->
 
 def _dimension_job(spark, source_dir, sink_table, output_dir) -> DataFrame:
     out = output_dir or run_dir(spark, sink_table)
-    cols = DIMENSIONS[sink_table]
-    rows = _dimension_rows(spark, source_dir, sink_table)
-    store = DimensionStore(spark, f"{out}/dims")
-    store.create(sink_table, cols)
-    return store.upsert(sink_table, C.merge_columns(rows, cols, "id"), cols, "id").select(*cols)
+    upsert_dimensions(spark, source_dir, _dimension_rows(spark, source_dir, sink_table), f"{out}/dims")
+    return dimensions.current(spark, f"{out}/dims", sink_table, DIMENSIONS[sink_table])
 
 
 def dim_user_current(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Current user dimension, written to a versioned dimension table."""
+    """Current user dimension, merged from the changes in its dimension table."""
     return _dimension_job(spark, source_dir, "dim_user_info", output_dir)
 
 
 def dim_sku_current(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Current sku dimension, written to a versioned dimension table."""
+    """Current sku dimension, merged from the changes in its dimension table."""
     return _dimension_job(spark, source_dir, "dim_sku_info", output_dir)
 
 
 def dim_spu_current(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Current spu dimension, written to a versioned dimension table."""
+    """Current spu dimension, merged from the changes in its dimension table."""
     return _dimension_job(spark, source_dir, "dim_spu_info", output_dir)
 
 
 def dim_trademark_current(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Current brand dimension, written to a versioned dimension table."""
+    """Current brand dimension, merged from the changes in its dimension table."""
     return _dimension_job(spark, source_dir, "dim_base_trademark", output_dir)
 
 
 def dim_category3_current(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Current leaf-category dimension, written to a versioned dimension table."""
+    """Current leaf-category dimension, merged from the changes in its dimension table."""
     return _dimension_job(spark, source_dir, "dim_base_category3", output_dir)
 
 
 def dim_province_current(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Current province dimension, written to a versioned dimension table."""
+    """Current province dimension, merged from the changes in its dimension table."""
     return _dimension_job(spark, source_dir, "dim_base_province", output_dir)
 
 

@@ -11,7 +11,7 @@ from martlane.operators import logs as L
 from martlane.operators import orders as O
 from martlane.operators import products as P
 from martlane.operators import stats as S
-from martlane.plans.changes import captured, current_dimensions
+from martlane.plans.changes import DIMENSION_ROLES, captured, current_dimensions
 from martlane.operators import traffic as TR
 from martlane.plans.logs import clean_events
 from martlane.session import run_dir
@@ -50,18 +50,10 @@ def order_detail_join(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def catalog(spark: SparkSession, source_dir: str, staging_dir: str | None = None) -> dict[str, DataFrame]:
+def catalog(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The current dimensions the lookups read (see ``current_dimensions``)."""
-    roles = {
-        "users": "dim_user_info",
-        "provinces": "dim_base_province",
-        "skus": "dim_sku_info",
-        "spus": "dim_spu_info",
-        "trademarks": "dim_base_trademark",
-        "categories": "dim_base_category3",
-    }
-    dims = current_dimensions(spark, source_dir, list(roles.values()), staging_dir)
-    return {role: dims[table] for role, table in roles.items()}
+    dims = current_dimensions(spark, source_dir, list(DIMENSION_ROLES.values()))
+    return {role: dims[table] for role, table in DIMENSION_ROLES.items()}
 
 
 def order_wide_frame(
@@ -171,7 +163,6 @@ def order_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return O.status_changes(fact_changes(spark, source_dir))
 
 
-# Jobs of this module, by name.
 def refund_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refunded amount and orders per sku and local day, against the amount ordered that day.
 
@@ -219,6 +210,7 @@ def sales_ranking_daily(spark: SparkSession, source_dir: str, top: int = 10) ->
         "stat_date", "level", "rank", "id", "name", "order_amount")
 
 
+# Jobs of this module, by name.
 JOBS = [
     "refund_rate_daily",
     "sales_ranking_daily",

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +26,14 @@ from pyspark.sql import functions as F
 from martlane.operators import changes as C
 from martlane.operators import logs as L
 from martlane.operators import orders as O
+from martlane.operators import prices as PR
 from martlane.operators import products as P
 from martlane.operators import stats as S
 from martlane.operators import traffic as TR
 from martlane.plans import changes as CH
-from martlane.plans.orders import catalog
 from martlane.plans.traffic import dictionary
 from martlane.session import run_dir
-from martlane.sources import replay, topics
-from martlane.sources.dimensions import DimensionStore
+from martlane.sources import dimensions, replay
 from martlane.sources.tables import APP_LOG, CATALOG_SNAPSHOT, DB_CHANGES, read_table
 from martlane.streaming import pipelines as SP
 
@@ -41,6 +41,7 @@ DEFAULT_SLICES = 4
 #: 2100-01-01 08:00 on the shop clock.
 END_OF_HISTORY_MS = 4_102_444_800_000
 VISITOR_COLUMNS = S.VISITOR_STATS_COLUMNS
+LOOKUP_SCHEMA = "id string, image map<string,string>, sink_table string"
 
 
 class StreamRun:
@@ -74,10 +75,12 @@ class StreamRun:
         self._publish("app_log", read_table(self.spark, self.source_dir, APP_LOG), order, index)
 
     def publish_changes(self, index: int) -> None:
-        """Publish slice ``index`` of snapshot and feed, in ``captured_at`` order."""
-        feed = read_table(self.spark, self.source_dir, CATALOG_SNAPSHOT).unionByName(
-            read_table(self.spark, self.source_dir, DB_CHANGES)
-        )
+        """Publish slice ``index`` of snapshot and feed, in ``captured_at`` order.
+
+        The snapshot comes first, so it counts as captured before all time.
+        """
+        snapshot = read_table(self.spark, self.source_dir, CATALOG_SNAPSHOT).withColumn("captured_at", F.timestamp_millis(F.lit(0)))
+        feed = snapshot.unionByName(read_table(self.spark, self.source_dir, DB_CHANGES))
         self._publish("changes", feed, "captured_at", index)
 
     def publish_end(self) -> None:
@@ -198,37 +201,74 @@ class StreamRun:
         """Normalised changes for queries that watermark on event time."""
         return SP.normalised_changes(self.raw_changes())
 
-    def snapshot_dims(self) -> dict[str, DataFrame]:
-        """Current dimensions, materialised once so lookups do not recompute them per batch."""
-        out = {}
-        staged = catalog(self.spark, self.source_dir, self.path("dims_at_start/_routed"))
-        for key, df in staged.items():
-            path = self.path(f"dims_at_start/{key}")
-            topics.write_table(df, path, mode="overwrite")
-            out[key] = self.spark.read.parquet(path)
-        return out
-
-    def start_order_wide(self, dims: dict[str, DataFrame], as_of: str = O.DEFAULT_AGE_AS_OF):
-        wide = SP.order_wide_stream(self.raw_facts(), dims, as_of)
+    def run_dimensions(self) -> None:
+        """Apply the new dimension changes, each batch to all dimensions at once; the rules are read for every batch."""
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            routed = C.route(batch, CH.rules(self.spark, self.source_dir)).where(F.col("sink_kind") == "dim")
+            CH.upsert_dimensions(self.spark, self.source_dir, routed, self.path("dims"), batch_id)
+
+        SP.run_to_end(
+            self.raw_facts().writeStream.foreachBatch(apply).option("checkpointLocation", self.checkpoint("dims"))
+            .trigger(availableNow=True).start()
+        )
+
+    def lookups(self) -> dict[str, DataFrame]:
+        """The dimensions as they stand now, written once so that all joins of a step read the same values."""
+        path = self.path(f"lookups/{uuid.uuid4().hex}")
+        images = dimensions.current_values(self.spark, self.path("dims")).groupBy("sink_table", "id").agg(
+            F.map_from_entries(F.collect_list(F.struct("col", "value"))).alias("image"))
+        images.write.partitionBy("sink_table").parquet(path)
+        return _dimension_frames(self.spark.read.schema(LOOKUP_SCHEMA).parquet(path))
+
+    def start_order_wide(self, as_of: str = O.DEFAULT_AGE_AS_OF):
+        """Order lines that find their order are described by the dimensions as they stand when the query starts."""
+        wide = SP.order_wide_stream(self.raw_facts(), self.lookups(), as_of)
         return SP.file_sink(wide, self.path("order_wide"), self.checkpoint("order_wide"))
 
-    def run_order_wide(self, dims: dict[str, DataFrame], as_of: str = O.DEFAULT_AGE_AS_OF) -> None:
-        SP.run_to_end(self.start_order_wide(dims, as_of))
+    def run_order_wide(self) -> None:
+        SP.run_to_end(self.start_order_wide())
 
-    def order_wide_schema(self, dims):
-        return SP.order_wide_stream(self.raw_facts(), dims, O.DEFAULT_AGE_AS_OF).schema
+    def order_wide_schema(self):
+        nothing = _dimension_frames(self.spark.createDataFrame([], LOOKUP_SCHEMA))
+        return SP.order_wide_stream(self.raw_facts(), nothing, O.DEFAULT_AGE_AS_OF).schema
 
-    def order_wide(self, dims) -> DataFrame:
-        return self.follow("order_wide", self.order_wide_schema(dims))
+    def order_wide(self) -> DataFrame:
+        return self.follow("order_wide", self.order_wide_schema())
 
-    def run_payment_wide(self, dims) -> None:
-        pays = SP.payment_wide_stream(self.raw_facts(), self.order_wide(dims))
+    def run_payment_wide(self) -> None:
+        pays = SP.payment_wide_stream(self.raw_facts(), self.order_wide())
         SP.run_to_end(SP.file_sink(pays, self.path("payment_wide"), self.checkpoint("payment_wide")))
 
-    def payment_wide(self, dims) -> DataFrame:
-        schema = SP.payment_wide_stream(self.raw_facts(), self.order_wide(dims)).schema
+    def payment_wide(self) -> DataFrame:
+        schema = SP.payment_wide_stream(self.raw_facts(), self.order_wide()).schema
         return self.follow("payment_wide", schema)
 
+    def run_province_stats(self, as_of_ms: int = S.DEFAULT_AS_OF_MS) -> None:
+        stats = SP.province_stats_stream(self.order_wide(), as_of_ms)
+        SP.run_to_end(SP.batch_store_sink(stats, self.path("province_stats"), self.checkpoint("province_stats")))
+
+    def run_product_stats(self) -> None:
+        """Product names and prices are those in force when each window is written."""
+        events = self.events()
+        traffic = P.traffic_measures(TR.page_log(events), L.display_exposures(L.expand_arrays(events)))
+        changes = self.raw_facts()
+        facts = P.change_fact_rows(changes, "favor_info", "favor", False)
+        for table, kind, with_order in (("cart_info", "cart", False), ("order_refund_info", "refund", True),
+                                        ("comment_info", "comment", True)):
+            facts = facts.unionByName(P.change_fact_rows(changes, table, kind, with_order))
+        measures = SP.product_measure_stream(traffic, facts, self.order_wide(), self.payment_wide())
+        SP.run_to_end(SP.batch_store_sink(measures, self.path("product_stats"), self.checkpoint("product_stats"),
+                                          transform=lambda b: SP.enrich_product_batch(b, self.lookups())))
+
+
+def _dimension_frames(images: DataFrame) -> dict[str, DataFrame]:
+    """A frame for each dimension that facts look up, from its rows as maps."""
+    return {
+        role: images.where(F.col("sink_table") == table).select(*[F.col("image")[c].alias(c) for c in CH.DIMENSIONS[table]])
+        for role, table in CH.DIMENSION_ROLES.items()
+    }
+
 
 def _read_file_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -370,7 +410,6 @@ def _route_batches(run: StreamRun):
     the batch's facts are published, and every write is keyed by batch id.
     """
     spark = run.spark
-    store = DimensionStore(spark, run.path("dims"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rules = CH.rules(spark, run.source_dir)
@@ -378,8 +417,7 @@ def _route_batches(run: StreamRun):
         path = run.path(f"routed/batch_id={batch_id:010d}")
         routed.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
-        CH.upsert_dimensions(spark, written.filter(F.col("sink_kind") == "dim"),
-                             CH.dimension_spec_list(spark, run.source_dir), store)
+        CH.upsert_dimensions(spark, run.source_dir, written.filter(F.col("sink_kind") == "dim"), run.path("dims"), batch_id)
         facts = written.filter(F.col("sink_kind") == "fact").select(
             "sink_table", F.to_json("data").alias("value")
         )
@@ -387,11 +425,11 @@ def _route_batches(run: StreamRun):
             run.path(f"topics/batch_id={batch_id:010d}")
         )
 
-    return write, store
+    return write
 
 
 def _change_route_step(run: StreamRun):
-    write, store = _route_batches(run)
+    write = _route_batches(run)
 
     def step() -> None:
         query = (
@@ -402,15 +440,14 @@ def _change_route_step(run: StreamRun):
         )
         SP.run_to_end(query)
 
-    return step, store
+    return step
 
 
 def change_route_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                         slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous change routing with the rule table re-read every batch."""
     run = StreamRun(spark, source_dir, "change_route_stream", output_dir, slices)
-    step, _ = _change_route_step(run)
-    run.drive([step], log=False, changes=True)
+    run.drive([_change_route_step(run)], log=False, changes=True)
     return SP.read_store(spark, run.path("routed"), C.ROUTE_COLUMNS)
 
 
@@ -421,25 +458,8 @@ def dim_upsert_stream(spark: SparkSession, source_dir: str, output_dir: str | No
     One row per table, key and rule column: ``sink_table, id, col, value``.
     """
     run = StreamRun(spark, source_dir, "dim_upsert_stream", output_dir, slices)
-    step, store = _change_route_step(run)
-    run.drive([step], log=False, changes=True)
-    parts = []
-    for spec in CH.dimension_spec_list(spark, source_dir):
-        table, pk = spec["sink_table"], spec["pk"]
-        current = store.current(table)
-        if current is None:
-            continue
-        cols = list(dict.fromkeys([pk, *spec["columns"]]))
-        values = [F.col(f"`{c}`") if c in current.columns else F.lit(None).cast("string") for c in cols]
-        pairs = F.map_from_arrays(F.array(*[F.lit(c) for c in cols]), F.array(*values))
-        parts.append(
-            current.select(F.lit(table).alias("sink_table"), F.col(f"`{pk}`").alias("id"),
-                           F.explode(pairs).alias("col", "value"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    run.drive([_change_route_step(run)], log=False, changes=True)
+    return dimensions.current_values(spark, run.path("dims"))
 
 
 ORDER_WIDE_STREAM_COLUMNS = [
@@ -453,63 +473,62 @@ def order_wide_stream(spark: SparkSession, source_dir: str, output_dir: str | No
                       slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous order-wide table from the change stream."""
     run = StreamRun(spark, source_dir, "order_wide_stream", output_dir, slices)
-    dims = run.snapshot_dims()
-    run.drive([lambda: run.run_order_wide(dims)], log=False, changes=True)
-    return _read_file_sink(spark, run.path("order_wide"), run.order_wide_schema(dims)).select(
-        *ORDER_WIDE_STREAM_COLUMNS
-    )
+    run.drive([run.run_dimensions, run.run_order_wide], log=False, changes=True)
+    return _read_file_sink(spark, run.path("order_wide"), run.order_wide_schema()).select(*ORDER_WIDE_STREAM_COLUMNS)
+
+
+def order_price_check(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                      slices: int = DEFAULT_SLICES) -> DataFrame:
+    """Each order line against the catalog price in force when it was captured, while the catalog keeps changing.
+
+    A later catalog change never alters an earlier line, wherever the stream is
+    cut.  Every batch writes the merged catalog for the next one beside its rows.
+    """
+    run = StreamRun(spark, source_dir, "order_price_check", output_dir, slices)
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        state = spark.read.schema(PR.STATE_SCHEMA).parquet(run.path(f"catalog/{batch_id - 1}")) if batch_id else \
+            spark.createDataFrame([], PR.STATE_SCHEMA)
+        routed = C.route(batch, CH.rules(spark, source_dir)).where(F.col("sink_table") == CH.DIMENSION_ROLES["skus"])
+        catalog = PR.catalog_changes(routed.join(batch.select("change_id", "captured_at"), "change_id"))
+        PR.check_prices(batch, state, catalog).write.mode("overwrite").parquet(run.path(f"prices/batch_id={batch_id:010d}"))
+        PR.latest_catalog(state, catalog).write.mode("overwrite").parquet(run.path(f"catalog/{batch_id}"))
+        batch.unpersist()
+
+    def step() -> None:
+        SP.run_to_end(run.changes().writeStream.foreachBatch(check).option("checkpointLocation", run.checkpoint("prices"))
+                      .trigger(availableNow=True).start())
+
+    run.drive([step], log=False, changes=True)
+    return SP.read_store(spark, run.path("prices"), PR.PRICE_CHECK_COLUMNS)
 
 
 def payment_wide_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                         slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous payment-wide table: payments joined to the order-wide stream."""
     run = StreamRun(spark, source_dir, "payment_wide_stream", output_dir, slices)
-    dims = run.snapshot_dims()
-    run.drive([lambda: run.run_order_wide(dims), lambda: run.run_payment_wide(dims)], log=False, changes=True)
-    schema = SP.payment_wide_stream(run.raw_facts(), run.order_wide(dims)).schema
-    return _read_file_sink(spark, run.path("payment_wide"), schema)
+    run.drive([run.run_dimensions, run.run_order_wide, run.run_payment_wide], log=False, changes=True)
+    return _read_file_sink(spark, run.path("payment_wide"), run.payment_wide().schema)
 
 
 def province_stats_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                           slices: int = DEFAULT_SLICES, as_of_ms: int = S.DEFAULT_AS_OF_MS) -> DataFrame:
     """Continuous ten-second province statistics from the order-wide stream."""
     run = StreamRun(spark, source_dir, "province_stats_stream", output_dir, slices)
-    dims = run.snapshot_dims()
-
-    def provinces() -> None:
-        stats = SP.province_stats_stream(run.order_wide(dims), as_of_ms)
-        SP.run_to_end(SP.batch_store_sink(stats, run.path("province_stats"), run.checkpoint("province_stats")))
-
-    run.drive([lambda: run.run_order_wide(dims), provinces], log=False, changes=True, close=True)
+    run.drive([run.run_dimensions, run.run_order_wide, lambda: run.run_province_stats(as_of_ms)],
+              log=False, changes=True, close=True)
     return SP.read_store(spark, run.path("province_stats"), S.PROVINCE_STATS_COLUMNS)
 
 
 def product_stats_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                          slices: int = DEFAULT_SLICES) -> DataFrame:
-    """Continuous ten-second product statistics from the log and change streams.
-
-    Catalog names are looked up per emitted batch, so they are the values
-    current when each window closes.
-    """
+    """Continuous ten-second product statistics from the log and change streams."""
     run = StreamRun(spark, source_dir, "product_stats_stream", output_dir, slices)
-    dims = run.snapshot_dims()
-
-    def products() -> None:
-        events = run.events()
-        traffic = P.traffic_measures(TR.page_log(events), L.display_exposures(L.expand_arrays(events)))
-        changes = run.raw_facts()
-        facts = P.change_fact_rows(changes, "favor_info", "favor", False)
-        for table, kind, with_order in (("cart_info", "cart", False), ("order_refund_info", "refund", True),
-                                        ("comment_info", "comment", True)):
-            facts = facts.unionByName(P.change_fact_rows(changes, table, kind, with_order))
-        measures = SP.product_measure_stream(traffic, facts, run.order_wide(dims), run.payment_wide(dims))
-        SP.run_to_end(SP.batch_store_sink(measures, run.path("product_stats"), run.checkpoint("product_stats"),
-                                          transform=lambda b: SP.enrich_product_batch(b, dims)))
-
     # The log side and the order side are independent until the statistics.
     run.drive(
-        [lambda: SP.run_together(run.start_events(), run.start_order_wide(dims)),
-         lambda: run.run_payment_wide(dims), products],
+        [run.run_dimensions, lambda: SP.run_together(run.start_events(), run.start_order_wide()),
+         run.run_payment_wide, run.run_product_stats],
         log=True, changes=True, close=True,
     )
     return SP.read_store(spark, run.path("product_stats"), P.PRODUCT_STATS_COLUMNS)
@@ -529,6 +548,7 @@ JOBS = [
     "change_route_stream",
     "dim_upsert_stream",
     "order_wide_stream",
+    "order_price_check",
     "payment_wide_stream",
     "province_stats_stream",
     "product_stats_stream",

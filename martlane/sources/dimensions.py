@@ -1,172 +1,81 @@
-"""Versioned, key-bucketed dimension tables.
-
-Parquet tables cannot be updated in place.  A dimension is therefore a folder
-of versions, ``<root>/<table>/v=<n>/bucket=<b>``, where rows are spread over a
-fixed number of buckets by a hash of the key.  An upsert writes version
-``n + 1`` holding only the buckets its changes touch, rewritten in full.  The
-table is, bucket by bucket, the newest committed version (one with
-``_SUCCESS``) that holds it.  Upsert cost therefore follows the change set, not
-the table size.  A version becomes visible whole or not at all, and a failed
-writer leaves only an uncommitted folder behind.
-
-All dimension columns are strings; the key column is named by the rule
-(``id`` unless it says otherwise).  Rows are never deleted.  Beside each column
-the table keeps the commit sequence (``change_id``) of the change that wrote
-it, so a change captured late never overwrites a newer value, whatever the
-batch boundaries.
+"""Dimension tables, kept as the changes that wrote them.
+
+All dimensions share one Parquet table of changes (``sink_table``,
+``change_id``, ``data``), to which every batch is appended in one write.  A
+batch counts once its number is in the one-row-per-batch table of finished
+batches, so it changes all dimensions or none, and repeating it changes nothing.
+
+A column's current value comes from the change with the largest ``change_id``
+that carries it: an explicit null clears it, and a change captured late never
+overwrites a newer value, whatever the batches.  Rows are never deleted, and
+all columns are strings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-VERSION_PREFIX = "v="
-BUCKET_PREFIX = "bucket="
-SEQ_PREFIX = "__seq__"
-DEFAULT_BUCKETS = 16
-
-
-def stored_schema(columns: list[str], pk: str) -> T.StructType:
-    fields = [T.StructField(c, T.StringType(), True) for c in columns]
-    fields += [T.StructField(SEQ_PREFIX + c, T.LongType(), True) for c in columns if c != pk]
-    return T.StructType(fields)
-
-
-def _visible(df: DataFrame) -> DataFrame:
-    return df.select(*[f"`{c}`" for c in df.columns if not c.startswith(SEQ_PREFIX) and c != "bucket"])
-
-
-class DimensionStore:
-    """Dimension tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf), p
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def _version_path(self, table: str, version: int) -> str:
-        return f"{self.path(table)}/{VERSION_PREFIX}{version:08d}"
-
-    def versions(self, table: str) -> list[int]:
-        """Committed versions of ``table``, oldest first."""
-        fs, p = self._fs(self.path(table))
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith(VERSION_PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(found)
-
-    def _next_version(self, table: str) -> int:
-        """A number above every version folder, so one that a failed writer left behind is never reused."""
-        fs, p = self._fs(self.path(table))
-        names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
-        taken = [int(n[len(VERSION_PREFIX):]) for n in names if n.startswith(VERSION_PREFIX)]
-        return max(taken, default=-1) + 1
-
-    def exists(self, table: str) -> bool:
-        return bool(self.versions(table))
-
-    def bucket_paths(self, table: str) -> dict[int, str]:
-        """Folder of the newest committed version of each bucket."""
-        latest: dict[int, str] = {}
-        for version in self.versions(table):
-            fs, p = self._fs(self._version_path(table, version))
-            for status in fs.listStatus(p):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(BUCKET_PREFIX):
-                    latest[int(name[len(BUCKET_PREFIX):])] = status.getPath().toString()
-        return latest
-
-    def create(self, table: str, columns: list[str], pk: str = "id") -> bool:
-        """Create an empty table when absent; an existing table is never altered."""
-        if self.exists(table):
-            return False
-        empty = self.spark.createDataFrame([], stored_schema(columns, pk))
-        empty.write.mode("errorifexists").parquet(self._version_path(table, self._next_version(table)))
-        return True
-
-    def _stored(self, table: str, columns: list[str], pk: str, buckets: set[int] | None = None) -> DataFrame:
-        paths = [p for b, p in sorted(self.bucket_paths(table).items()) if buckets is None or b in buckets]
-        if not paths:
-            return self.spark.createDataFrame([], stored_schema(columns, pk))
-        return self.spark.read.schema(stored_schema(columns, pk)).parquet(*paths)
-
-    def current(self, table: str, columns: list[str] | None = None, pk: str = "id") -> DataFrame | None:
-        """The table as of the newest committed versions, without sequence columns.
-
-        Without ``columns`` the stored columns are read from the files.
-        """
-        if not self.exists(table):
-            return None
-        if columns is not None:
-            return _visible(self._stored(table, columns, pk))
-        paths = list(self.bucket_paths(table).values()) or [self._version_path(table, self.versions(table)[0])]
-        return _visible(self.spark.read.parquet(*paths))
-
-    def _bucket_of(self, key: str):
-        return self.bucket_of(F.col(key))
-
-    def bucket_of(self, key: Column) -> Column:
-        """Bucket of a key column (string ids hash the same everywhere)."""
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
-    def upsert(
-        self, table: str, merged: DataFrame, columns: list[str], pk: str = "id",
-        touched: set[int] | None = None,
-    ) -> DataFrame:
-        """Apply merged changes (from ``merge_columns``) and publish a new version.
-
-        Only the buckets holding a changed key are read and rewritten.  A
-        column takes the change's value where the change carried it with a
-        larger commit sequence than the stored one; an explicit null clears
-        it.  Returns the whole table after the upsert, without sequence columns.
-        ``touched`` (the buckets of the changed keys), when the caller knows
-        it, saves a pass over the changes.
-        """
-        merged = merged.withColumn("bucket", self._bucket_of(pk))
-        stored = self.bucket_paths(table)
-        if touched is not None:
-            pass
-        elif stored:
-            # At most ``buckets`` small values reach the driver.
-            touched = {r.bucket for r in merged.select("bucket").distinct().collect()}
-        else:
-            # Nothing stored yet: no bucket needs reading, and no extra pass over the changes.
-            touched = set(range(self.buckets))
-        if touched:
-            current = self._stored(table, columns, pk, touched).withColumn("bucket", self._bucket_of(pk))
-            c = current.alias("c")
-            m = merged.alias("m")
-            joined = c.join(m, F.col(f"c.`{pk}`") == F.col(f"m.`{pk}`"), "full_outer")
-            out = [
-                F.coalesce(F.col(f"m.`{pk}`"), F.col(f"c.`{pk}`")).alias(pk),
-                F.coalesce(F.col("m.bucket"), F.col("c.bucket")).alias("bucket"),
-            ]
-            seqs = []
-            for col in columns:
-                if col == pk:
-                    continue
-                old, old_seq = F.col(f"c.`{col}`"), F.col(f"c.`{SEQ_PREFIX}{col}`")
-                new_seq = F.col(f"m.`{col}__seq`")
-                take = new_seq.isNotNull() & (old_seq.isNull() | (new_seq > old_seq))
-                out.append(F.when(take, F.col(f"m.`{col}`")).otherwise(old).alias(col))
-                seqs.append(F.when(take, new_seq).otherwise(old_seq).alias(SEQ_PREFIX + col))
-            version = self._next_version(table)
-            # One task and one file per touched bucket.
-            rows = joined.select(*out, *seqs).repartition(len(touched), "bucket")
-            rows.write.mode("errorifexists").partitionBy("bucket").parquet(self._version_path(table, version))
-        return self.current(table, columns, pk)
+
+from martlane.operators.changes import merge_columns
+
+_TABLE = "sink_table string, pk string, columns array<string>, extend string"
+_CHANGE = "change_id long, data map<string,string>, batch_id long, sink_table string"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def tables(spark: SparkSession, root: str) -> DataFrame:
+    """The declared dimension tables: ``sink_table, pk, columns, extend``."""
+    return _read(spark, f"{root}/tables", _TABLE)
+
+
+def create_tables(specs: DataFrame, root: str) -> None:
+    """Declare the tables of ``specs`` that are missing; existing ones are never altered."""
+    missing = specs.join(tables(specs.sparkSession, root), "sink_table", "left_anti")
+    if not missing.isEmpty():
+        missing.select("sink_table", F.coalesce("pk", F.lit("id")).alias("pk"), "columns", "extend").coalesce(1).write.mode(
+            "append").parquet(f"{root}/tables")
+
+
+def append_batch(changes: DataFrame, root: str, batch_id: int = 0) -> None:
+    """Apply one batch of changes (``sink_table, change_id, data``) to all dimensions at once."""
+    spark = changes.sparkSession
+    if not _finished(spark, root).where(F.col("batch_id") == batch_id).isEmpty():
+        return
+    changes.select("sink_table", "change_id", "data").write.mode("overwrite").partitionBy("sink_table").parquet(
+        f"{root}/changes/batch_id={batch_id}")
+    spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(f"{root}/finished")
+
+
+def _finished(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, f"{root}/finished", "batch_id long")
+
+
+def all_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The changes of all finished batches."""
+    return _read(spark, f"{root}/changes", _CHANGE).join(_finished(spark, root).distinct(), "batch_id", "left_semi")
+
+
+def current(spark: SparkSession, root: str, table: str, columns: list[str], pk: str = "id") -> DataFrame:
+    """One dimension's rows with their current values in ``columns``."""
+    rows = all_changes(spark, root).where(F.col("sink_table") == table)
+    return merge_columns(rows, columns, pk).select(*[f"`{c}`" for c in columns])
+
+
+def current_values(spark: SparkSession, root: str) -> DataFrame:
+    """``sink_table, id, col, value`` for every declared column of every row of every dimension."""
+    rows = all_changes(spark, root).join(F.broadcast(tables(spark, root)), "sink_table")  # a row per dimension table
+    wanted = F.array_distinct(F.concat(F.array("pk"), "columns"))
+    values = rows.select("sink_table", F.col("data")[F.col("pk")].alias("id"), "change_id", "data", F.explode(wanted).alias("col"))
+    carried = F.when(F.map_contains_key("data", F.col("col")), F.col("change_id"))
+    return values.where("id is not null").groupBy("sink_table", "id", "col").agg(
+        F.max_by(F.col("data")[F.col("col")], carried).alias("value"))

@@ -19,7 +19,7 @@ from martlane.operators import orders as O
 from martlane.operators import products as P
 from martlane.operators import stats as S
 from martlane.operators import traffic as TR
-from martlane.sources.dimensions import DimensionStore
+from martlane.sources import dimensions
 
 # 2026-03-02 00:00:00 at UTC+8, in epoch ms.
 DAY0 = 1772380800000
@@ -307,28 +307,36 @@ def test_dimension_merge_and_store(spark, scratch):
     ], "k string, data map<string,string>, change_id long")
     merged = C.merge_columns(feed, ["id", "a", "b"]).collect()[0]
     assert (merged.a, merged.b) == ("z", None)
-    store = DimensionStore(spark, f"{scratch}/dims")
-    assert store.create("dim_t", ["id", "a", "b"])
-    assert not store.create("dim_t", ["id", "a", "b"])
-    # Newer change first, an older one captured later: the newer value stays.
-    store.upsert("dim_t", C.merge_columns(feed.filter("change_id = 3"), ["id", "a", "b"]), ["id", "a", "b"])
-    out = store.upsert("dim_t", C.merge_columns(feed.filter("change_id = 1"), ["id", "a", "b"]),
-                       ["id", "a", "b"]).collect()[0]
-    assert (out.a, out.b) == ("z", "y")
-    assert len(store.versions("dim_t")) == 3
-
-
-def test_dimension_writes_pass_a_folder_left_by_a_failed_writer(spark, scratch):
-    store = DimensionStore(spark, f"{scratch}/dims")
-    left_over = spark.createDataFrame([("9", "lost")], "id string, a string")
-    for version in (0, 3):  # a committed version has a _SUCCESS file, these have none
-        left_over.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-            f"{scratch}/dims/dim_t/v={version:08d}")
-        assert store.create("dim_t", ["id", "a"]) is (version == 0)
-        feed = spark.createDataFrame([("1", {"id": "1", "a": str(version)}, version + 1)],
-                                     "k string, data map<string,string>, change_id long")
-        out = store.upsert("dim_t", C.merge_columns(feed, ["id", "a"]), ["id", "a"]).collect()
-        assert [tuple(r) for r in out] == [("1", str(version))]
+
+
+def _dim_change(change_id, data, table="dim_t"):
+    return table, change_id, data
+
+
+DIM_SCHEMA = "sink_table string, change_id long, data map<string,string>"
+
+
+def test_dimensions_keep_the_newest_value_of_each_column(spark, scratch):
+    batches = [[_dim_change(3, {"id": "1", "a": "z"})], [_dim_change(1, {"id": "1", "a": "x", "b": "y"}), _dim_change(2, {"id": "2", "b": None})]]
+    specs = spark.createDataFrame([("dim_t", None, ["id", "a", " b"], None)], "sink_table string, pk string, columns array<string>, extend string")
+    dimensions.create_tables(specs, scratch)
+    dimensions.create_tables(specs.withColumn("columns", F.array(F.lit("other"))), scratch)  # an existing table stays as it is
+    for batch_id in (0, 1, 1, 0):  # a newer change is captured first, and batches are repeated
+        dimensions.append_batch(spark.createDataFrame(batches[batch_id], DIM_SCHEMA), scratch, batch_id)
+    rows = dimensions.current(spark, scratch, "dim_t", ["id", "a", "b"]).collect()
+    assert {tuple(r) for r in rows} == {("1", "z", "y"), ("2", None, None)}
+    values = dimensions.current_values(spark, scratch).collect()
+    assert {tuple(r)[1:] for r in values} == {("1", "id", "1"), ("1", "a", "z"), ("1", " b", None), ("2", "id", "2"), ("2", "a", None), ("2", " b", None)}
+
+
+def test_a_batch_that_fails_halfway_changes_no_dimension(spark, scratch):
+    changes = spark.createDataFrame([_dim_change(1, {"id": "1", "a": "x"}), _dim_change(2, {"id": "7", "a": "y"}, "dim_u")], DIM_SCHEMA)
+    dimensions.append_batch(changes.where("change_id = 1"), scratch, 0)
+    # The second batch stopped after it had written one of its tables.
+    changes.where("change_id = 2").write.partitionBy("sink_table").parquet(f"{scratch}/changes/batch_id=1")
+    assert dimensions.current(spark, scratch, "dim_u", ["id", "a"]).count() == 0
+    dimensions.append_batch(changes, scratch, 1)
+    assert [tuple(r) for r in dimensions.current(spark, scratch, "dim_u", ["id", "a"]).collect()] == [("7", "y")]
 
 
 def test_changelog_and_current_state(spark):
