@@ -212,24 +212,30 @@ def new_flag_first_event(events: DataFrame) -> DataFrame:
     )
 
 
-def new_flag_first_day(events: DataFrame) -> DataFrame:
-    """A device counts as new only on the local date of its first event.
+def first_day_anchors(events: DataFrame, order: tuple[str, ...] = ("ts", "log_id")) -> DataFrame:
+    """``mid, anchor``: the local date on which each device counts as new.
 
-    The first event (by ``ts``, then ``log_id``) fixes an anchor: its date when
-    it claims "1", else the day before.  Later claims keep "1" only on the
-    anchor date.  Adds ``is_new``.
+    Its first event (by ``order``) fixes it: the event's date if it claims "1",
+    else the day before.
     """
-    first = events.groupBy("mid").agg(
-        F.min(F.struct("ts", "log_id", "claimed")).alias("_f")
-    )
-    first_date = local_date(F.col("_f.ts"))
-    anchor = F.when(F.col("_f.claimed") == "1", first_date).otherwise(F.date_sub(first_date, 1))
-    anchors = first.select("mid", anchor.alias("_anchor"))
+    first = events.groupBy("mid").agg(F.min(F.struct(*dict.fromkeys([*order, "ts", "claimed"]))).alias("_f"))
+    first_date = local_date("_f.ts")
+    return first.select("mid", F.when(F.col("_f.claimed") == "1", first_date).otherwise(F.date_sub(first_date, 1)).alias("anchor"))
+
+
+def flag_by_anchor(events: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Claims of "1" hold on the device's anchor date only.  Adds ``is_new``."""
     is_new = F.when(
         F.col("claimed") == "1",
         F.when(local_date("ts") == F.col("_anchor"), "1").otherwise("0"),
     ).otherwise(F.col("claimed"))
-    return events.join(anchors, "mid", "left").withColumn("is_new", is_new).drop("_anchor")
+    known = anchors.select("mid", F.col("anchor").alias("_anchor"))
+    return events.join(known, "mid", "left").withColumn("is_new", is_new).drop("_anchor")
+
+
+def new_flag_first_day(events: DataFrame) -> DataFrame:
+    """A device counts as new only on the local date of its first event (by ``ts``, then ``log_id``).  Adds ``is_new``."""
+    return flag_by_anchor(events, first_day_anchors(events))
 
 
 # ---------------------------------------------------------------- topic split

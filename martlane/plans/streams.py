@@ -133,15 +133,15 @@ class StreamRun:
     # -- log chain
 
     def events_schema(self):
-        return SP.corrected_event_stream(self.raw_log()).schema
+        return SP.event_stream(self.raw_log()).schema.add("is_new", "string")
 
     def start_quarantine(self):
         return SP.file_sink(SP.quarantine_stream(self.raw_log()), self.path("quarantine"),
                             self.checkpoint("quarantine"))
 
     def start_events(self):
-        return SP.file_sink(SP.corrected_event_stream(self.raw_log()), self.path("events"),
-                            self.checkpoint("events"))
+        return SP.corrected_event_sink(SP.event_stream(self.raw_log()), self.path("events"), self.path("anchors"),
+                                       self.checkpoint("events"))
 
     def run_quarantine(self) -> None:
         SP.run_to_end(self.start_quarantine())
@@ -154,7 +154,7 @@ class StreamRun:
         SP.run_together(self.start_quarantine(), self.start_events())
 
     def events(self) -> DataFrame:
-        return self.follow("events", self.events_schema())
+        return SP.stream_folder(self.spark, self.path("events"), self.events_schema(), by_batch=True)
 
     def pages(self) -> DataFrame:
         return TR.page_log(self.events())
@@ -285,18 +285,11 @@ def raw_log_archive_stream(spark: SparkSession, source_dir: str, output_dir: str
                            slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuously archive every message once into daily folders by arrival date.
 
-    The archive query is stopped and resumed from its checkpoint after every
-    slice; the commit log of the file sink keeps each message written once.
+    The archive query is stopped and resumed from its checkpoint after every slice.
     """
     run = StreamRun(spark, source_dir, "raw_log_archive_stream", output_dir, slices)
-    schema = SP.archive_stream(run.raw_log()).schema
-
-    def archive() -> None:
-        SP.run_to_end(SP.file_sink(SP.archive_stream(run.raw_log()), run.path("archive"),
-                                   run.checkpoint("archive"), partition_by="dt"))
-
-    run.drive([archive])
-    return _read_file_sink(spark, run.path("archive"), schema)
+    run.drive([lambda: SP.run_to_end(SP.archive_sink(run.raw_log(), run.path("archive"), run.checkpoint("archive")))])
+    return spark.read.schema(SP.ARCHIVE_SCHEMA).parquet(run.path("archive")).select("log_id", "dt", "line")
 
 
 def _split_schema(run: StreamRun):

@@ -13,29 +13,19 @@ all columns are strings.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlane.operators.changes import merge_columns
+from martlane.sources.tables import read_written
 
 _TABLE = "sink_table string, pk string, columns array<string>, extend string"
 _CHANGE = "change_id long, data map<string,string>, batch_id long, sink_table string"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, empty if nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def tables(spark: SparkSession, root: str) -> DataFrame:
     """The declared dimension tables: ``sink_table, pk, columns, extend``."""
-    return _read(spark, f"{root}/tables", _TABLE)
+    return read_written(spark, f"{root}/tables", _TABLE)
 
 
 def create_tables(specs: DataFrame, root: str) -> None:
@@ -57,12 +47,12 @@ def append_batch(changes: DataFrame, root: str, batch_id: int = 0) -> None:
 
 
 def _finished(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, f"{root}/finished", "batch_id long")
+    return read_written(spark, f"{root}/finished", "batch_id long")
 
 
 def all_changes(spark: SparkSession, root: str) -> DataFrame:
     """The changes of all finished batches."""
-    return _read(spark, f"{root}/changes", _CHANGE).join(_finished(spark, root).distinct(), "batch_id", "left_semi")
+    return read_written(spark, f"{root}/changes", _CHANGE).join(_finished(spark, root).distinct(), "batch_id", "left_semi")
 
 
 def current(spark: SparkSession, root: str, table: str, columns: list[str], pk: str = "id") -> DataFrame:

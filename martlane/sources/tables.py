@@ -9,6 +9,7 @@ filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 APP_LOG = "app_log"
@@ -26,6 +27,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, empty if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a CPU-heavy scan at least one partition per core.
 

@@ -14,7 +14,6 @@ wait for bounce decisions), 1 s for the order joins and province statistics.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +27,7 @@ from martlane.operators import logs as L
 from martlane.operators import orders as O
 from martlane.operators import products as P
 from martlane.operators import traffic as TR
+from martlane.sources.tables import read_written
 from martlane.streaming import state as ST
 
 BOUNCE_DELAY = "2 seconds"
@@ -52,7 +52,7 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("after", T.MapType(T.StringType(), T.StringType())),
 ])
 
-# Flat event columns carried through the arrival-order flag correction.
+# Event columns that the streams carry; arrays are kept as JSON text.
 FLAT_EVENT_COLUMNS = [
     "log_id", "arrived_at", "mid", "ts", "uid", "vc", "ch", "ar", "claimed", "has_start",
     "start_nonempty", "has_error", "page_is_object", "page_id", "last_page_id", "item",
@@ -118,11 +118,10 @@ def read_store(spark: SparkSession, store: str, columns: list[str]) -> DataFrame
 
 
 def stream_folder(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                  files_per_batch: int | None = None) -> DataFrame:
+                  by_batch: bool = False) -> DataFrame:
+    """Follow a folder of files, or of one folder per batch."""
     reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
+    return reader.option("recursiveFileLookup", str(by_batch).lower()).load(path)
 
 
 # ------------------------------------------------------------------ log side
@@ -138,32 +137,59 @@ def quarantine_stream(raw: DataFrame) -> DataFrame:
     )
 
 
-def archive_stream(raw: DataFrame) -> DataFrame:
-    """Every message once, dated by its local arrival date.
+def archive_sink(raw: DataFrame, path: str, checkpoint: str):
+    """Write every message once, unchanged, into one folder per local arrival date.
 
-    Ids are remembered for good, as a message may be replayed or delivered at any time.
+    Copies of a message share its arrival time, so they are looked for in the
+    folders of the batch's own dates.  That also makes a repeated batch harmless,
+    and no ids need to be remembered.
     """
-    return (
-        raw.dropDuplicates(["log_id"])
-        .select("log_id", local_date(F.unix_millis("arrived_at")).alias("dt"), "line")
-    )
+    spark = raw.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = L.raw_archive_rows(batch).persist()
+        dates = [r.dt for r in rows.select("dt").distinct().collect()]
+        there = read_written(spark, path, ARCHIVE_SCHEMA).where(F.col("dt").isin(dates)).select("log_id")
+        rows.join(there, "log_id", "left_anti").write.mode("append").partitionBy("dt").parquet(path)
+        rows.unpersist()
 
+    return raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
-def corrected_event_stream(raw: DataFrame) -> DataFrame:
-    """Clean events, once each, with ``is_new`` corrected by first day in arrival order.
 
-    The per-device state is one anchor date; it survives restarts in the
-    checkpoint and never expires.
-    """
+ARCHIVE_SCHEMA = "log_id long, dt date, line string"
+
+
+def event_stream(raw: DataFrame) -> DataFrame:
+    """Clean events, once each, with the new-visitor flag as sent."""
     parsed = L.parse_messages(raw).filter("is_clean")
-    events = (
-        L.extract_events(parsed, arrays_as_json=True)
-        .select(*FLAT_EVENT_COLUMNS)
-        .dropDuplicates(["log_id"])
-    )
-    out_schema = T.StructType(events.schema.fields + [T.StructField("is_new", T.StringType())])
-    return events.groupBy("mid").applyInPandasWithState(
-        ST.flag_by_arrival, out_schema, ST.FLAG_STATE, "append", GroupStateTimeout.NoTimeout
+    return L.extract_events(parsed, arrays_as_json=True).select(*FLAT_EVENT_COLUMNS).dropDuplicates(["log_id"])
+
+
+ANCHOR_SCHEMA = "mid string, anchor date, batch_id long"
+
+
+def corrected_event_sink(events: DataFrame, path: str, anchors_path: str, checkpoint: str):
+    """Write ``events`` with ``is_new`` corrected by first day in arrival order.
+
+    The table of anchor dates gains the devices that each batch brings.  Events
+    are joined with it, so a busy device's events are dealt out like any others.
+    A repeated batch reads the anchors of the batches before it, and replaces
+    its own output.
+    """
+    spark = events.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        before = read_written(spark, anchors_path, ANCHOR_SCHEMA).where(F.col("batch_id") < batch_id).select("mid", "anchor")
+        own = f"{anchors_path}/batch_id={batch_id}"
+        L.first_day_anchors(batch, ("log_id",)).join(before, "mid", "left_anti").write.mode("overwrite").parquet(own)
+        anchors = before.unionByName(spark.read.schema("mid string, anchor date").parquet(own))
+        L.flag_by_anchor(batch, anchors).select(*FLAT_EVENT_COLUMNS, "is_new").write.mode("overwrite").parquet(
+            f"{path}/{batch_id:010d}")
+        batch.unpersist()
+
+    return (
+        events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
 
@@ -269,18 +295,10 @@ def late_rows_sink(pages: DataFrame, store: str, checkpoint: str, delay_ms: int
     spark = pages.sparkSession
     progress_path = f"{checkpoint}/watermarks"
 
-    def load_progress() -> dict[int, int]:
-        try:
-            rows = spark.read.json(progress_path).collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return {}  # no batch has been written yet
-        return {int(r.batch_id): int(r.max_ts) for r in rows if r.max_ts is not None}
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        progress = load_progress()
-        earlier = [v for k, v in progress.items() if k < batch_id]
+        # Each batch keeps the largest time up to it, so only the last one before is read.
+        before = read_written(spark, f"{progress_path}/{batch_id - 1}", "max_ts long").collect()
+        earlier = [r.max_ts for r in before if r.max_ts is not None]
         watermark = (max(earlier) - delay_ms) if earlier else None
         if watermark is None:
             late = batch.limit(0)
@@ -292,9 +310,7 @@ def late_rows_sink(pages: DataFrame, store: str, checkpoint: str, delay_ms: int
             "overwrite").parquet(f"{store}/batch_id={batch_id:010d}")
         mx = batch.agg(F.max("ts")).collect()[0][0]
         top = max([v for v in [mx, *earlier] if v is not None], default=None)
-        spark.createDataFrame(
-            [(batch_id, top)], "batch_id long, max_ts long"
-        ).write.mode("overwrite").json(f"{progress_path}/batch_id={batch_id:010d}")
+        spark.createDataFrame([(top,)], "max_ts long").write.mode("overwrite").parquet(f"{progress_path}/{batch_id}")
 
     return (
         pages.writeStream.foreachBatch(write)

@@ -1,10 +1,8 @@
 """Per-key state of the continuous traffic jobs (``applyInPandasWithState``).
 
-Three stateful steps follow arrival rather than event-time order, or need
+Two stateful steps follow arrival rather than event-time order, or need
 timers, and so cannot be written as built-in streaming operators:
 
-* ``flag_by_arrival``: per device, the first event to arrive fixes the anchor
-  date of the new-visitor flag; the state is that one date and never expires.
 * ``first_entry_of_day``: per (device, local date), the first session entry to
   arrive is emitted once; the key is kept, since an entry may arrive at any time.
 * ``bounce_watch``: per device, pending session entries wait for their
@@ -28,40 +26,10 @@ from pyspark import cloudpickle
 # Functions of this module run inside Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DAY_MS = 86_400_000
-LOCAL_OFFSET_MS = 8 * 3600 * 1000
-
-FLAG_STATE = "anchor_day long"
 VISIT_STATE = "emitted boolean"
 BOUNCE_STATE = "buffer string"
 
 
-def _local_day(ts: pd.Series) -> pd.Series:
-    return (ts.astype("int64") + LOCAL_OFFSET_MS) // DAY_MS
-
-
-def flag_by_arrival(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Correct ``claimed`` into ``is_new`` by first day, in ``log_id`` order."""
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return
-    df = pd.concat(frames, ignore_index=True).sort_values("log_id", kind="stable")
-    anchor = int(state.get[0]) if state.exists else None
-    days = _local_day(df["ts"]).tolist()
-    out = []
-    for claimed, day in zip(df["claimed"].tolist(), days):
-        if anchor is None:
-            anchor = day if claimed == "1" else day - 1
-            out.append(claimed)
-        elif claimed == "1":
-            out.append("1" if day == anchor else "0")
-        else:
-            out.append(claimed)
-    state.update((anchor,))
-    df["is_new"] = out
-    yield df
-
-
 def first_entry_of_day(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Emit the first-arriving entry of a (device, day) key once."""
     frames = [p for p in pdfs if len(p)]
