@@ -159,9 +159,12 @@ class StreamRun:
     def pages(self) -> DataFrame:
         return TR.page_log(self.events())
 
+    def start_split(self):
+        return SP.file_sink(SP.split_stream(self.events()), self.path("topics"), self.checkpoint("topics"),
+                            fmt="json", partition_by="topic")
+
     def run_split(self) -> None:
-        SP.run_to_end(SP.file_sink(SP.split_stream(self.events()), self.path("topics"),
-                                   self.checkpoint("topics"), fmt="json", partition_by="topic"))
+        SP.run_to_end(self.start_split())
 
     def start_uniques(self):
         return SP.file_sink(SP.first_entry_stream(self.pages()), self.path("unique_visit"),
@@ -184,12 +187,19 @@ class StreamRun:
     def run_bounces(self) -> None:
         SP.run_to_end(self.start_bounces())
 
-    def run_visitor_stats(self) -> None:
+    def start_visitor_stats(self):
         uniques = self.follow("unique_visit", self.uniques_schema(), "json")
         bounces = self.follow("bounce", SP.BOUNCE_SCHEMA, "json")
         stats = SP.visitor_stats_stream(self.pages(), uniques, bounces)
-        SP.run_to_end(SP.batch_store_sink(stats, self.path("visitor_stats"), self.checkpoint("visitor_stats")))
+        return SP.batch_store_sink(stats, self.path("visitor_stats"), self.checkpoint("visitor_stats"))
 
+    def run_visitor_stats(self) -> None:
+        SP.run_to_end(self.start_visitor_stats())
+
+    def start_keyword_stats(self, words: DataFrame, as_of_ms: int = S.DEFAULT_AS_OF_MS):
+        return SP.batch_store_sink(
+            SP.search_text_stream(self.pages()), self.path("keyword_stats"), self.checkpoint("keyword_stats"),
+            transform=lambda batch: SP.keyword_batch(batch, words, as_of_ms))
 
     # -- change chain
 
@@ -236,17 +246,20 @@ class StreamRun:
     def order_wide(self) -> DataFrame:
         return self.follow("order_wide", self.order_wide_schema())
 
-    def run_payment_wide(self) -> None:
+    def start_payment_wide(self):
         pays = SP.payment_wide_stream(self.raw_facts(), self.order_wide())
-        SP.run_to_end(SP.file_sink(pays, self.path("payment_wide"), self.checkpoint("payment_wide")))
+        return SP.file_sink(pays, self.path("payment_wide"), self.checkpoint("payment_wide"))
+
+    def run_payment_wide(self) -> None:
+        SP.run_to_end(self.start_payment_wide())
 
     def payment_wide(self) -> DataFrame:
         schema = SP.payment_wide_stream(self.raw_facts(), self.order_wide()).schema
         return self.follow("payment_wide", schema)
 
-    def run_province_stats(self, as_of_ms: int = S.DEFAULT_AS_OF_MS) -> None:
+    def start_province_stats(self, as_of_ms: int = S.DEFAULT_AS_OF_MS):
         stats = SP.province_stats_stream(self.order_wide(), as_of_ms)
-        SP.run_to_end(SP.batch_store_sink(stats, self.path("province_stats"), self.checkpoint("province_stats")))
+        return SP.batch_store_sink(stats, self.path("province_stats"), self.checkpoint("province_stats"))
 
     def run_product_stats(self) -> None:
         """Product names and prices are those in force when each window is written."""
@@ -367,13 +380,7 @@ def keyword_stats_stream(spark: SparkSession, source_dir: str, output_dir: str |
     """Continuous ten-second keyword counts, each closed window appended once."""
     run = StreamRun(spark, source_dir, "keyword_stats_stream", output_dir, slices)
     words = dictionary(spark, source_dir)
-
-    def keywords() -> None:
-        SP.run_to_end(SP.batch_store_sink(
-            SP.search_text_stream(run.pages()), run.path("keyword_stats"), run.checkpoint("keyword_stats"),
-            transform=lambda batch: SP.keyword_batch(batch, words, as_of_ms)))
-
-    run.drive([run.run_events, keywords], close=True)
+    run.drive([run.run_events, lambda: SP.run_to_end(run.start_keyword_stats(words, as_of_ms))], close=True)
     return SP.read_store(spark, run.path("keyword_stats"), S.KEYWORD_STATS_COLUMNS)
 
 
@@ -396,8 +403,8 @@ def late_log_rows(spark: SparkSession, source_dir: str, output_dir: str | None =
 # ---------------------------------------------------------------- change jobs
 
 
-def _route_batches(run: StreamRun):
-    """``foreachBatch`` body of the continuous change routing.
+def change_route_query(run: StreamRun):
+    """Start the continuous change routing.
 
     Rules are re-read for every batch, dimension upserts are committed before
     the batch's facts are published, and every write is keyed by batch id.
@@ -405,42 +412,24 @@ def _route_batches(run: StreamRun):
     spark = run.spark
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rules = CH.rules(spark, run.source_dir)
-        routed = C.route(batch, rules)
         path = run.path(f"routed/batch_id={batch_id:010d}")
-        routed.write.mode("overwrite").parquet(path)
+        C.route(batch, CH.rules(spark, run.source_dir)).write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
         CH.upsert_dimensions(spark, run.source_dir, written.filter(F.col("sink_kind") == "dim"), run.path("dims"), batch_id)
-        facts = written.filter(F.col("sink_kind") == "fact").select(
-            "sink_table", F.to_json("data").alias("value")
-        )
-        facts.write.mode("overwrite").partitionBy("sink_table").text(
-            run.path(f"topics/batch_id={batch_id:010d}")
-        )
-
-    return write
-
-
-def _change_route_step(run: StreamRun):
-    write = _route_batches(run)
+        facts = written.filter(F.col("sink_kind") == "fact").select("sink_table", F.to_json("data").alias("value"))
+        facts.write.mode("overwrite").partitionBy("sink_table").text(run.path(f"fact_topics/batch_id={batch_id:010d}"))
 
-    def step() -> None:
-        query = (
-            run.changes().writeStream.foreachBatch(write)
-            .option("checkpointLocation", run.checkpoint("change_route"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        SP.run_to_end(query)
-
-    return step
+    return (
+        run.changes().writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint("change_route"))
+        .trigger(availableNow=True).start()
+    )
 
 
 def change_route_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                         slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous change routing with the rule table re-read every batch."""
     run = StreamRun(spark, source_dir, "change_route_stream", output_dir, slices)
-    run.drive([_change_route_step(run)], log=False, changes=True)
+    run.drive([lambda: SP.run_to_end(change_route_query(run))], log=False, changes=True)
     return SP.read_store(spark, run.path("routed"), C.ROUTE_COLUMNS)
 
 
@@ -451,7 +440,7 @@ def dim_upsert_stream(spark: SparkSession, source_dir: str, output_dir: str | No
     One row per table, key and rule column: ``sink_table, id, col, value``.
     """
     run = StreamRun(spark, source_dir, "dim_upsert_stream", output_dir, slices)
-    run.drive([_change_route_step(run)], log=False, changes=True)
+    run.drive([lambda: SP.run_to_end(change_route_query(run))], log=False, changes=True)
     return dimensions.current_values(spark, run.path("dims"))
 
 
@@ -509,7 +498,7 @@ def province_stats_stream(spark: SparkSession, source_dir: str, output_dir: str
                           slices: int = DEFAULT_SLICES, as_of_ms: int = S.DEFAULT_AS_OF_MS) -> DataFrame:
     """Continuous ten-second province statistics from the order-wide stream."""
     run = StreamRun(spark, source_dir, "province_stats_stream", output_dir, slices)
-    run.drive([run.run_dimensions, run.run_order_wide, lambda: run.run_province_stats(as_of_ms)],
+    run.drive([run.run_dimensions, run.run_order_wide, lambda: SP.run_to_end(run.start_province_stats(as_of_ms))],
               log=False, changes=True, close=True)
     return SP.read_store(spark, run.path("province_stats"), S.PROVINCE_STATS_COLUMNS)
 

@@ -173,12 +173,17 @@ def corrected_event_sink(events: DataFrame, path: str, anchors_path: str, checkp
 
     The table of anchor dates gains the devices that each batch brings.  Events
     are joined with it, so a busy device's events are dealt out like any others.
-    A repeated batch reads the anchors of the batches before it, and replaces
-    its own output.
+    A batch that was cut short reads the anchors of the batches before it again
+    and replaces its own output.  One that was finished is not written again, as
+    other queries may have read it.
     """
     spark = events.sparkSession
+    finished = f"{checkpoint}/finished"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if not read_written(spark, f"{finished}/{batch_id}", "batch_id long").isEmpty():
+            batch.write.format("noop").mode("overwrite").save()  # the ids seen are still to be remembered
+            return
         batch.persist()
         before = read_written(spark, anchors_path, ANCHOR_SCHEMA).where(F.col("batch_id") < batch_id).select("mid", "anchor")
         own = f"{anchors_path}/batch_id={batch_id}"
@@ -186,6 +191,7 @@ def corrected_event_sink(events: DataFrame, path: str, anchors_path: str, checkp
         anchors = before.unionByName(spark.read.schema("mid string, anchor date").parquet(own))
         L.flag_by_anchor(batch, anchors).select(*FLAT_EVENT_COLUMNS, "is_new").write.mode("overwrite").parquet(
             f"{path}/{batch_id:010d}")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{finished}/{batch_id}")
         batch.unpersist()
 
     return (
