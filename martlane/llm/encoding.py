@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import string
+from functools import cache
 
 import numpy as np
 
@@ -78,7 +79,10 @@ class WordMemo(dict):
             return ids
         head = word.rstrip(string.punctuation)
         if len(head) == len(word) or not head.lstrip("\n").isalpha():
-            return self.whole(word if word[0] == "\n" else " " + word)
+            ids = self.whole(word if word[0] == "\n" else " " + word)
+            if len(word) < 4:  # lone signs come often, long numbers hardly ever again
+                self[word] = ids
+            return ids
         tail = word[len(head):]
         if tail not in self.tails:
             if len(self.tails) > 10_000:
@@ -105,3 +109,9 @@ class Encoder:
             self.memo.clear()
         words = ("\n" + text).replace("\n", " \n").split(" ")
         return b"".join(map(self.memo.__getitem__, words[1:]))[len(self.memo.newline):]
+
+
+@cache
+def process_encoder(path: str, memo_words: int = 300_000) -> Encoder:
+    """The encoder that all tasks of a Python worker share, so that later tasks know the words of earlier ones."""
+    return Encoder(path, memo_words)

@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.llm.encoding import Encoder
+from martlane.llm.encoding import process_encoder
+from martlane.llm.samples import slices
 
 _MANIFEST = "shard int, name string, documents long, tokens long, width int"
 
@@ -42,20 +43,19 @@ def write_token_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         shard, name = TaskContext.get().partitionId(), f"part-{uuid.uuid4().hex}"
-        encoder = Encoder(tokenizer, memo_words=700_000)
+        encoder = process_encoder(tokenizer, 700_000)
         width = 2 if max(encoder.memo.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        lengths, ids = [], []
+        lengths, ids, end = [], [], np.array([end_id], "<u4").tobytes()
         out = None
-        for batch in batches:
+        for batch in slices(batches):
             if not batch.num_rows:
                 continue
             if out is None:
                 store.create_dir(root, recursive=True)
                 out = store.open_output_stream(f"{root}/{name}.ids")
-            for text in batch.column(1):
-                tokens = np.append(np.frombuffer(encoder.encode(text.as_py()), "<u4"), end_id)
-                lengths.append(len(tokens))
-                out.write(tokens.astype(f"<u{width}").tobytes())
+            encoded = [encoder.encode(text) for text in batch.column(1).to_pylist()]
+            lengths += [len(tokens) // 4 + 1 for tokens in encoded]
+            out.write(np.frombuffer(end.join([*encoded, b""]), "<u4").astype(f"<u{width}").tobytes())
             ids.append(batch.column(0).fill_null(-1).to_numpy())
         if out is None:
             return

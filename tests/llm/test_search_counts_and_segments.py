@@ -102,6 +102,7 @@ def test_segmentations_are_the_best_of_all():
         assert np.allclose([score for score, _ in found], best)
         assert len({ids for _, ids in found}) == len(found)
         assert {segmenter.decode(ids) for _, ids in found} == {text}
+        assert {segmenter.processor.decode(np.frombuffer(ids, "<u4").tolist()) for _, ids in found} == {text}
 
 
 def test_segmentations_of_odd_rows(spark):
