@@ -89,8 +89,7 @@ def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four best SentencePiece segmentations of every document, with checksums of the ids and of the text decoded from them."""
     model = default_tokenizer("piece_bpe_32k.model")
-    found = segmentations.best_segmentations(read_table(spark, source_dir, "documents"), model)
-    return segmentations.decode_segmentations(found, model).select(
+    return segmentations.best_segmentations(read_table(spark, source_dir, "documents"), model).select(
         "doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
 

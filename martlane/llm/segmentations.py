@@ -14,6 +14,7 @@ import heapq
 import math
 import re
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import count
 
 import numpy as np
@@ -67,6 +68,11 @@ class Segmenter(dict):
             if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))
         }
         self.pieces, self.longest, self.words = pieces, max(map(len, pieces)), _word_pattern(pieces).findall
+        # What each id spells, in bytes.
+        self.spelled = [
+            bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else b"" if sp.is_control(i)
+            else sp.decode([i]).encode() if sp.is_unknown(i) else sp.id_to_piece(i).replace(_GAP, " ").encode() for i in range(size)
+        ]
         # By character: the tree of what may follow, and the ids and score of the piece that ends here, if any.
         self.tree: dict[str, tuple] = {}
         for piece in sorted(pieces):  # shorter pieces come before those that they begin
@@ -170,42 +176,47 @@ class Segmenter(dict):
         return found
 
     def decode(self, ids: bytes) -> str:
-        """The text of a segmentation."""
-        return self.processor.decode(np.frombuffer(ids, "<u4").tolist())
+        """The text of a segmentation, without the gap put before its first word."""
+        text = b"".join(map(self.spelled.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
+        return text.removeprefix(" ")
+
+
+@cache
+def process_segmenter(model: str, best: int = 4) -> Segmenter:
+    """The segmenter that all tasks of a Python worker share, so that later tasks know the words of earlier ones."""
+    return Segmenter(model, best)
 
 
 def best_segmentations(docs: DataFrame, model: str, best: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, rank, score, ids)``: up to ``best`` segmentations of every whole text.
+    """``(doc_id, rank, score, ids, text)``: up to ``best`` segmentations of every whole text.
 
-    ``ids`` holds unsigned little-endian 32-bit piece ids.  A null or empty text
+    ``ids`` holds unsigned little-endian 32-bit piece ids, and ``text`` is decoded
+    from them again, so that a loss would show.  A null or empty text
     has one segmentation, without pieces.  Repeated rows are each segmented.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(model, best)
+        segmenter = process_segmenter(model, best)
         for batch in slices(batches, 64):
-            rows = [(doc_id, rank, score, ids)
+            rows = [(doc_id, rank, score, ids, segmenter.decode(ids))
                     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                     for rank, (score, ids) in enumerate(segmenter.encode(text), 1)]
             if rows:
-                types = [pa.int64(), pa.int32(), pa.float64(), pa.binary()]
+                types = [pa.int64(), pa.int32(), pa.float64(), pa.binary(), pa.string()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 ["doc_id", "rank", "score", "ids"])
+                                                 ["doc_id", "rank", "score", "ids", "text"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "doc_id long, rank int, score double, ids binary")
+        run, "doc_id long, rank int, score double, ids binary, text string")
 
 
 def decode_segmentations(rows: DataFrame, model: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``rows`` with the text that the piece ids in ``ids_col`` spell; null ids spell a null text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
-        decode = SentencePieceProcessor(model_file=model).decode
+        decode = process_segmenter(model).decode
         for batch in slices(batches, 64):
-            texts = [None if ids is None else decode(np.frombuffer(ids, "<u4").tolist()) if ids else ""
-                     for ids in batch.column(ids_col).to_pylist()]
+            texts = [None if ids is None else decode(ids) for ids in batch.column(ids_col).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
 
     return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField(text_col, StringType())]))
