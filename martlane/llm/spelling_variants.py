@@ -58,7 +58,10 @@ def _rare_grams(counted: DataFrame) -> DataFrame:
     grams = F.transform(F.sequence(F.lit(1), F.length("word") - 1),
                         lambda i: F.struct(i.alias("place"), F.substring(F.col("word"), i, F.lit(2)).alias("gram")))
     rows = counted.select("word", "n", F.inline(grams))
-    known = rows.join(rows.groupBy("gram").agg(F.count("*").alias("cost")), "gram")
+    folder = run_dir(counted.sparkSession, "gram-counts")
+    rows.groupBy("gram").agg(F.count("*").alias("cost")).write.parquet(folder)
+    # The counts are read back with a known size, so that words stay where they are if there are few grams.
+    known = rows.join(counted.sparkSession.read.parquet(folder), "gram")
     ranked = known.groupBy("word", "n").agg(F.sort_array(F.collect_list(F.struct("cost", "gram", "place"))).alias("g"))
     third = F.struct(F.col("g")[2]["cost"], F.col("g")[2]["gram"])
     rare = F.filter("g", lambda g: F.struct(g["cost"], g["gram"]) <= third)
