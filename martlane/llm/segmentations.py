@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import count
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,7 @@ class Segmenter(dict):
         ]
         # By character: the tree of what may follow, and the ids and score of the piece that ends here, if any.
         self.tree: dict[str, tuple] = {}
+        self.known: set[str] = set()  # characters that can be spelled
         for piece in sorted(pieces):  # shorter pieces come before those that they begin
             branch = self.tree
             for char in piece[:-1]:
@@ -83,6 +85,9 @@ class Segmenter(dict):
 
     def spell_new(self, word: str) -> None:
         """Give every character of ``word`` that is no piece its spelling in bytes."""
+        if self.known.issuperset(word):
+            return
+        self.known.update(word)
         for char in set(word):
             branch, ids, _ = self.tree.get(char, ({}, None, 0.0))
             if not ids:
@@ -177,7 +182,8 @@ class Segmenter(dict):
 
     def decode(self, ids: bytes) -> str:
         """The text of a segmentation, without the gap put before its first word."""
-        text = b"".join(map(self.spelled.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
+        pieces = itemgetter(*np.frombuffer(ids, "<u4").tolist(), 0, 0)(self.spelled)[:-2] if ids else ()
+        text = b"".join(pieces).decode(errors="replace")
         return text.removeprefix(" ")
 
 
