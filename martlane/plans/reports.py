@@ -1,4 +1,4 @@
-"""Reports over the warehouse: sessions, the way to a purchase, retention, product keywords and missing rows."""
+"""Reports over the warehouse: sessions, purchases and what led to them, retention, keywords, history and missing rows."""
 
 from __future__ import annotations
 
@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlane.functions.tokens import with_tokens
+from martlane.operators import changes as C
 from martlane.operators import gaps as G
+from martlane.operators import history as H
+from martlane.operators import sales as SA
 from martlane.operators import sessions as SE
 from martlane.operators import stats as S
+from martlane.plans import changes as CH
 from martlane.plans import orders as PO
-from martlane.plans.logs import events_first_day
+from martlane.plans.logs import clean_events, events_first_day
 from martlane.plans.traffic import dictionary, page_log
 from martlane.session import run_dir
 from martlane.sources import topics
@@ -38,6 +42,24 @@ def wide_table_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.line_gaps(orders, lines).unionByName(G.payment_gaps(orders, PO.order_detail_join(spark, source_dir), payments))
 
 
+def sales_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order line with the product page view that led to it, to compare traffic sources by sales."""
+    return SA.attribute_sales(PO.order_detail_join(spark, source_dir), SA.product_clicks(clean_events(spark, source_dir)))
+
+
+def sku_bought_together(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+    """For each sku the ``top`` others most closely tied to it by common orders."""
+    return SA.bought_together(PO.order_detail_join(spark, source_dir), top)
+
+
+def dim_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every dimension row, so that old facts can be described by the values of their time."""
+    captured, rules = CH.captured(spark, source_dir), CH.rules(spark, source_dir)
+    specs = C.dimension_specs(rules).select(F.explode("columns").alias("col")).distinct().collect()  # a row per column
+    changes = C.route(captured, rules).where(F.col("sink_kind") == "dim").join(captured.select("change_id", "captured_at"), "change_id")
+    return H.dimension_history(changes, sorted({"id", *(r.col for r in specs)}))
+
+
 #: Keyword source and the product measure that it counts.
 PRODUCT_KEYWORD_SOURCES = {"CLICK": "click_ct", "CART": "cart_ct", "ORDER": "order_ct"}
 
@@ -69,5 +91,8 @@ JOBS = [
     "purchase_funnel_daily",
     "device_retention_daily",
     "wide_table_gaps",
+    "sales_attribution",
+    "sku_bought_together",
+    "dim_history",
     "product_keyword_stats_daily",
 ]

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlane.operators import gaps as G
+from martlane.operators import history as H
+from martlane.operators import sales as SA
 from martlane.operators import sessions as SE
-from martlane.plans import orders, reports, traffic
+from martlane.plans import changes, orders, reports, traffic
 
 DAY0 = 1772380800000  # 2026-03-02 00:00 on the shop's clock
 HOUR = 3_600_000
@@ -126,3 +128,61 @@ def test_keywords_of_product_names(spark, monkeypatch, scratch):
     assert {tuple(r) for r in found} == {
         (word, n, source, "d1", "d2", 7) for source, word, n in [
             ("CLICK", "red", 5), ("CLICK", "ring", 3), ("CLICK", "cup", 2), ("ORDER", "red", 1), ("ORDER", "ring", 1)]}
+
+
+@pytest.mark.parametrize("slice_ms", [7, 10**9])
+def test_sales_go_to_the_last_view_before_the_order(spark, slice_ms):
+    rng = random.Random(3)
+    pick = lambda *values: rng.choice(values)
+    clicks = [(pick(1, 1, 1, 2, None), pick(5, 6, None), rng.randint(0, 60), k, "c", f"s{k}") for k in range(300)]
+    lines = [(k, 1, pick(1, 2, 3, None), pick(5, 6, 7), pick(None, *range(60)), k) for k in range(200)]
+    expected = {}
+    for detail_id, _, user, sku, at, _ in lines:
+        seen = [(c[2], c[3]) for c in clicks if None not in (user, at) and c[:2] == (user, sku) and c[2] <= at]
+        expected[detail_id] = max(seen, default=(None, None))
+    found = SA.attribute_sales(
+        spark.createDataFrame(lines, "detail_id long, order_id long, user_id long, sku_id long, create_ts long, split_total_amount long"),
+        spark.createDataFrame(clicks, "user_id long, sku_id long, ts long, log_id long, ch string, source_type string"), slice_ms).collect()
+    assert len(found) == len(lines) and {r.detail_id: (r.click_ts, r.click_log_id) for r in found} == expected
+    assert all(r.source_type == (None if r.click_log_id is None else f"s{r.click_log_id}") and r.amount == r.detail_id for r in found)
+
+
+def test_skus_bought_together(spark):
+    rows = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 3), (3, 1), (3, None), (None, 1), (None, 2), (4, 9)]
+    found = SA.bought_together(spark.createDataFrame(rows, "order_id long, sku_id long"))
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 1, 2, 2, 2 / 3), (1, 2, 3, 1, 1 / 3), (2, 1, 1, 2, 2 / 3), (2, 2, 3, 1, 1 / 2), (3, 1, 2, 1, 1 / 2), (3, 2, 1, 1, 1 / 3)}
+
+
+@pytest.mark.parametrize("slice_size", [3, 100_000])
+def test_versions_equal_a_walk_through_the_changes(spark, slice_size):
+    rng = random.Random(9)
+    rows = [(rng.choice("tu"), k, {"id": str(rng.randint(1, 3)), **rng.choice([{"a": "x"}, {"a": "y"}, {"b": "x"}, {"a": None}, {}, {"b": None}])})
+            for k in range(1, 200)]
+    current, expected = {}, []
+    for table, change_id, data in rows:
+        row = current.setdefault((table, data["id"]), {})
+        before = dict(row)
+        row.update(data)
+        image = lambda r: {k: v for k, v in r.items() if v is not None}
+        if image(row) != image(before):
+            expected.append((table, data["id"], change_id, tuple(sorted(image(row).items()))))
+    rng.shuffle(rows)
+    changes = spark.createDataFrame(rows, "sink_table string, change_id long, data map<string,string>").withColumn("captured_at", F.current_timestamp())
+    found = H.dimension_history(changes, ["a", "b", "id"], slice_size=slice_size).orderBy("sink_table", "id", "version").collect()
+    assert sorted((r.sink_table, r.id, r.from_change_id, tuple(sorted(r.image.items()))) for r in found) == sorted(expected)
+    for one, following in zip(found, found[1:]):
+        same = (one.sink_table, one.id) == (following.sink_table, following.id)
+        assert one.to_change_id == (following.from_change_id if same else None) and following.version == (one.version + 1 if same else 1)
+
+
+def test_last_versions_are_the_current_dimensions(spark, sf0001, scratch):
+    last = {r.id: r.image for r in reports.dim_history(spark, sf0001).where("to_change_id is null and sink_table = 'dim_sku_info'").collect()}
+    now = changes.dim_sku_current(spark, sf0001, scratch).collect()
+    assert {r.id: {k: v for k, v in r.asDict().items() if v is not None} for r in now} == last
+
+
+def test_every_joined_line_is_attributed_once(spark, sf0001):
+    found = reports.sales_attribution(spark, sf0001)
+    assert found.columns == SA.ATTRIBUTION_COLUMNS
+    assert found.count() == found.select("detail_id").distinct().count() == orders.order_detail_join(spark, sf0001).count()
