@@ -2,31 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import random
 from decimal import Decimal
 
 import pytest
 
 from martlane.plans import streams
-from martlane.streaming.pipelines import CHANGE_SCHEMA
 from tests.frames import diff, spark_rows
-
-START = dt.datetime(2026, 3, 2)
-RULES = ("rule_seq long, op string, changed_at timestamp, source_table string, operate_type string, sink_type string, "
-         "sink_table string, sink_columns string, sink_pk string, sink_extend string")
-
-
-def write_shop(spark, folder: str, snapshot: list[tuple], feed: list[tuple]) -> str:
-    """Write the change tables of a small shop; a change is ``(change_id, second, table, op, image)``."""
-    for name, rows in (("catalog_snapshot", snapshot), ("db_changes", feed)):
-        full = [(i, START + dt.timedelta(seconds=at), "shopdb", table, op, {}, image) for i, at, table, op, image in rows]
-        spark.createDataFrame(full, CHANGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    rules = [(k, "create", START, "sku_info", op, "hbase", "dim_sku_info", "id,sku_name,price", None, None)
-             for k, op in enumerate(["read", "create", "update"])]
-    spark.createDataFrame(rules, RULES).coalesce(1).write.parquet(f"{folder}/sink_rules.parquet")
-    return folder
-
+from tests.shop import write_shop
 
 def test_a_price_changed_between_two_lines(spark, scratch):
     line = lambda i: {"id": str(i), "order_id": "1", "sku_id": "5", "order_price": "10.00"}
