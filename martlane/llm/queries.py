@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlane.llm import (
-    disclosure, divergence, language_id, packing, pivot_search, quality, segmentations, simhash, token_files, token_rollups,
-    toxicity, whitening,
+    disclosure, divergence, language_id, packing, pivot_search, quality, segmentations, simhash, token_files, toxicity,
+    whitening,
 )
 from martlane.llm.encoding import default_tokenizer
 from martlane.llm.samples import fold
@@ -78,14 +78,6 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return pivot_search.top_products(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
-def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Token totals by source, language and tokenizer after all documents are added in one batch."""
-    store = run_dir(spark, "token-totals")
-    docs = token_rollups.inserts(read_table(spark, source_dir, "documents"))
-    token_rollups.commit_batch(store, "initial-load", token_rollups.count_changes(docs, default_tokenizer(), "byte_bpe_50k"))
-    return token_rollups.totals(spark, store)
-
-
 def piece_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four best SentencePiece segmentations of every document, with checksums of the ids and of the text decoded from them."""
     model = default_tokenizer("piece_bpe_32k.model")

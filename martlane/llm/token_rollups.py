@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.llm.encoding import Encoder
+from martlane.llm.encoding import process_encoder
 from martlane.llm.samples import slices
 from martlane.session import run_dir
 
@@ -45,7 +45,7 @@ def count_changes(changes: DataFrame, tokenizer: str, version: str) -> DataFrame
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = process_encoder(tokenizer)
         for batch in slices(batches):
             tokens = [len(encoder.encode(text)) // 4 for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
