@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlane.functions.timefmt import event_timestamp, floor_div, local_date
+from martlane.operators.components import connected_components
 
 PAGE_LOG_COLUMNS = [
     "log_id",
@@ -148,3 +149,19 @@ def search_terms(pages: DataFrame) -> DataFrame:
     return pages.filter((F.col("page_id") == "good_list") & F.col("item").isNotNull()).select(
         "log_id", "mid", F.col("item").alias("fullword"), "ts"
     )
+
+
+def visitor_identities(events: DataFrame) -> DataFrame:
+    """``kind, id, visitor_id``: devices and accounts that were used together, directly or through others, as one visitor.
+
+    A visitor is named after its smallest device.  A device that no account was
+    used on is a visitor of its own.
+    """
+    # Devices sort before accounts, so the smallest node of every group is a device.
+    device, account = F.concat(F.lit("0"), "mid"), F.concat(F.lit("1"), F.nullif("uid", F.lit("")))
+    links = events.select(device.alias("a"), account.alias("b")).distinct()
+    groups = connected_components(links.where("b is not null"))
+    alone = links.select(F.col("a").alias("node")).distinct().join(groups, "node", "left_anti").select("node", F.col("node").alias("component"))
+    return groups.unionByName(alone).select(
+        F.when(F.col("node").startswith("0"), "device").otherwise("account").alias("kind"),
+        F.substring("node", 2, 2**31 - 1).alias("id"), F.substring("component", 2, 2**31 - 1).alias("visitor_id"))

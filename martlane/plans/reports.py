@@ -12,6 +12,7 @@ from martlane.operators import history as H
 from martlane.operators import sales as SA
 from martlane.operators import sessions as SE
 from martlane.operators import stats as S
+from martlane.operators import traffic as TR
 from martlane.plans import changes as CH
 from martlane.plans import orders as PO
 from martlane.plans.logs import clean_events, events_first_day
@@ -35,6 +36,11 @@ def device_retention_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return SE.device_retention(events_first_day(spark, source_dir))
 
 
+def visitor_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Devices and accounts linked into visitors, so that a person with several devices can be counted once."""
+    return TR.visitor_identities(clean_events(spark, source_dir))
+
+
 def wide_table_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines and payments that never reach the wide tables, with the first reason that applies."""
     orders = PO.orders(spark, source_dir)
@@ -90,6 +96,7 @@ JOBS = [
     "session_summary",
     "purchase_funnel_daily",
     "device_retention_daily",
+    "visitor_identities",
     "wide_table_gaps",
     "sales_attribution",
     "sku_bought_together",

@@ -12,6 +12,7 @@ from martlane.operators import gaps as G
 from martlane.operators import history as H
 from martlane.operators import sales as SA
 from martlane.operators import sessions as SE
+from martlane.operators import traffic as TR
 from martlane.plans import changes, orders, reports, traffic
 
 DAY0 = 1772380800000  # 2026-03-02 00:00 on the shop's clock
@@ -186,3 +187,23 @@ def test_every_joined_line_is_attributed_once(spark, sf0001):
     found = reports.sales_attribution(spark, sf0001)
     assert found.columns == SA.ATTRIBUTION_COLUMNS
     assert found.count() == found.select("detail_id").distinct().count() == orders.order_detail_join(spark, sf0001).count()
+
+
+def test_visitors_equal_the_groups_found_by_merging(spark):
+    rng = random.Random(7)
+    rows = [(f"m{rng.randint(0, 60)}", rng.choice([None, "", f"u{rng.randint(0, 45)}", f"u{rng.randint(0, 45)}"])) for _ in range(90)]
+    rows += [(f"chain{k}", f"c{k + d}") for k in range(30) for d in (0, 1)] + [("A", "same"), ("a", "Same"), ("same", None), ("é", "same")]
+    groups = {("device", mid): {("device", mid)} for mid, _ in rows} | {("account", uid): {("account", uid)} for _, uid in rows if uid}
+    for mid, uid in rows:
+        if uid:
+            merged = groups["device", mid] | groups["account", uid]
+            groups.update(dict.fromkeys(merged, merged))
+    found = TR.visitor_identities(spark.createDataFrame(rows * 2, "mid string, uid string"))
+    assert sorted(tuple(r) for r in found.collect()) == sorted(
+        (*node, min(name for kind, name in group if kind == "device")) for node, group in groups.items())
+
+
+def test_every_device_is_a_visitor(spark, sf0001):
+    found = reports.visitor_identities(spark, sf0001).collect()
+    devices = {r.mid for r in traffic.events_first_day(spark, sf0001).select("mid").distinct().collect()}
+    assert sorted(r.id for r in found if r.kind == "device") == sorted(devices)
