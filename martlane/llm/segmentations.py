@@ -190,7 +190,7 @@ class Segmenter(dict):
 @cache
 def process_segmenter(model: str, best: int = 4) -> Segmenter:
     """The segmenter that all tasks of a Python worker share, so that later tasks know the words of earlier ones."""
-    return Segmenter(model, best)
+    return Segmenter(model, best, memo_words=800_000)
 
 
 def best_segmentations(docs: DataFrame, model: str, best: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
