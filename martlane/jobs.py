@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlane.plans import backfill, changes, live, logs, orders, reports, streams, traffic
+from martlane.plans import backfill, changes, corrections, live, logs, orders, reports, streams, traffic
 
 Job = Callable[..., DataFrame]
 
@@ -14,7 +14,7 @@ Job = Callable[..., DataFrame]
 def registry() -> dict[str, Job]:
     """Every job, each a function of ``(spark, source_dir, **options)``."""
     out: dict[str, Job] = {}
-    for module in (logs, traffic, changes, orders, reports, streams, live, backfill):
+    for module in (logs, traffic, changes, orders, reports, corrections, streams, live, backfill):
         for name in getattr(module, "JOBS", ()):
             out[name] = getattr(module, name)
     return out
