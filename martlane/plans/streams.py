@@ -36,6 +36,7 @@ from martlane.session import run_dir
 from martlane.sources import dimensions, replay
 from martlane.sources.tables import APP_LOG, CATALOG_SNAPSHOT, DB_CHANGES, read_table
 from martlane.streaming import pipelines as SP
+from martlane.streaming import unpaid as UN
 
 DEFAULT_SLICES = 4
 #: 2100-01-01 08:00 on the shop clock.
@@ -486,6 +487,26 @@ def order_price_check(spark: SparkSession, source_dir: str, output_dir: str | No
     return SP.read_store(spark, run.path("prices"), PR.PRICE_CHECK_COLUMNS)
 
 
+def unpaid_orders_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                         slices: int = DEFAULT_SLICES) -> DataFrame:
+    """Orders not paid before they expired, so that the shop can release their stock or remind the customer.
+
+    The list is current after every batch: a payment captured late withdraws its
+    order if it was made in time, and is shown beside it otherwise.
+    """
+    run = StreamRun(spark, source_dir, "unpaid_orders_stream", output_dir, slices)
+    store = run.path("unpaid")
+
+    def step() -> None:
+        SP.run_to_end(
+            UN.order_progress(run.raw_changes()).writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: UN.list_expired(batch, batch_id, store))
+            .option("checkpointLocation", run.checkpoint("unpaid")).trigger(availableNow=True).start())
+
+    run.drive([step], log=False, changes=True)
+    return UN.unpaid_orders(spark, store)
+
+
 def payment_wide_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                         slices: int = DEFAULT_SLICES) -> DataFrame:
     """Continuous payment-wide table: payments joined to the order-wide stream."""
@@ -531,6 +552,7 @@ JOBS = [
     "dim_upsert_stream",
     "order_wide_stream",
     "order_price_check",
+    "unpaid_orders_stream",
     "payment_wide_stream",
     "province_stats_stream",
     "product_stats_stream",
