@@ -5,6 +5,11 @@ d(q, x)^2) / 2``.  By the triangle inequality ``d(q, x)`` is at least ``|d(q, p)
 - d(x, p)|`` for every pivot ``p``, so distances to many pivots, computed once,
 bound every product from above.  Vectors are evaluated from the highest bound
 down, until no bound reaches the k-th best product found.
+
+The same bound holds for whole groups.  Vectors are grouped by their nearest
+pivot, and each group's range of distances to every pivot is known.  A query
+searches its own group first and is then sent only to the groups whose bound
+reaches its k-th best product, so vectors that cannot be a result are not moved.
 """
 
 from __future__ import annotations
@@ -74,6 +79,49 @@ def search_block(
         yield from ((int(query_id), int(vec_id), int(score)) for score, vec_id in best)
 
 
+def place_vectors(rows: DataFrame, pivots: np.ndarray, width: int) -> DataFrame:
+    """``rows`` with ``home``, the nearest pivot, ``away``, the distances to all pivots, and ``square``, the squared norm."""
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = _matrix(batch["x"], width).astype(float)
+            away = np.stack([np.linalg.norm(x - p, axis=1) for p in pivots], 1)
+            yield batch.assign(home=away.argmin(1).astype(np.int32), away=list(away), square=(x**2).sum(1))
+
+    return rows.mapInPandas(place, "vec_id long, x array<long>, asks boolean, home int, away array<double>, square double")
+
+
+def group_ranges(rows: DataFrame, n_pivots: int) -> dict[str, np.ndarray]:
+    """For each group, by its pivot: rows, queries, largest squared norm, least and greatest distance to every pivot."""
+    ends = [end(F.get("away", F.lit(p))) for end in (F.min, F.max) for p in range(n_pivots)]
+    known = {r[0]: r[1:] for r in rows.groupBy("home").agg(  # a row per pivot
+        F.count("*"), F.count_if("asks"), F.max("square"), *ends).collect()}
+    table = np.array([known.get(p, [0, 0, 0] + [np.inf] * n_pivots + [-np.inf] * n_pivots) for p in range(n_pivots)], float)
+    table = table.reshape(n_pivots, 3 + 2 * n_pivots)
+    return {"n": table[:, 0], "asking": table[:, 1], "square": table[:, 2],
+            "low": table[:, 3:3 + n_pivots], "high": table[:, 3 + n_pivots:]}
+
+
+def reachable_groups(away: np.ndarray, square: float, least: float, groups: dict[str, np.ndarray]) -> np.ndarray:
+    """The groups that may hold a product of ``least`` or more with a query at distances ``away`` from the pivots."""
+    gap = np.maximum(groups["low"] - away, away - groups["high"]).max(1, initial=0)
+    gap = np.maximum(0, gap - 1e-9 * (gap + away.max()) - 1e-6)  # rounding must not lower a bound
+    bound = (square + groups["square"] - gap**2) / 2
+    return np.flatnonzero((groups["n"] > 0) & (bound + 1e-9 * (square + groups["square"]) + 1 >= least))
+
+
+def groups_to_search(queries: DataFrame, groups: dict[str, np.ndarray]) -> DataFrame:
+    """A row for each query and group ``to`` other than its own that may reach its product ``least`` (null: any may)."""
+
+    @F.pandas_udf("array<int>")
+    def reachable(away: pd.Series, square: pd.Series, least: pd.Series, home: pd.Series) -> pd.Series:
+        least = least.astype(float).fillna(-np.inf)
+        found = [reachable_groups(*row, groups) for row in zip(away, square, least)]
+        return pd.Series([g[g != own].astype(np.int32) for g, own in zip(found, home)])
+
+    return queries.withColumn("to", F.explode(reachable("away", "square", "least", "home")))
+
+
 def top_products(
     vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0, n_pivots: int = 24, sampled: int = 2048,
     query_block: int = 1024, block: int = 16_384, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -83,8 +131,8 @@ def top_products(
     Components are scaled and rounded down to integers first.  Vectors that are
     null or hold a null or non-finite component take no part; shorter ones are
     padded with zeros.  Rows with a query's id are never its results.  Pivots
-    come from a sample of ``sampled`` vectors; every query meets every vector, in
-    blocks of both.
+    come from a sample of ``sampled`` vectors.  Groups of any size are searched in
+    blocks of vectors and of queries.
     """
     spark = vectors.sparkSession
     whole = F.transform(F.col(vector_col), lambda x: F.floor(x.cast("double") * scale).cast("long"))
@@ -92,19 +140,12 @@ def top_products(
     vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("vec_id"), whole.alias("x"), is_query.alias("asks")).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    size = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("asking"), F.max(F.size("x")).alias("width")).first()
-    width = size["width"] or 0
+    width = rows.agg(F.max(F.size("x"))).first()[0] or 0
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sampled).select("x").toPandas()
     pivots = choose_pivots(_matrix(sample["x"], width), n_pivots)
-    blocks, query_blocks = size["n"] // block + 1, size["asking"] // query_block + 1
-
-    def spread(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        """Give each row a block of its side, and a copy for every block of the other side."""
-        return rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own))).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))))
-
-    asking = spread(rows.where("asks").select("vec_id", "x"), "q", query_blocks, "b", blocks)
-    asked = spread(rows.select("vec_id", "x"), "b", blocks, "q", query_blocks)
+    place_vectors(rows, pivots, width).write.parquet(f"{folder}-placed")
+    rows = spark.read.parquet(f"{folder}-placed")
+    groups = group_ranges(rows, len(pivots))
 
     def search(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         best = []
@@ -113,7 +154,27 @@ def top_products(
                                 _matrix(found["x"], width), found["vec_id"].to_numpy(), pivots, k)
         return pd.DataFrame(best, columns=["query_id", "vec_id", "score"], dtype="int64")
 
-    best = asking.groupBy("q", "b").cogroup(asked.groupBy("q", "b")).applyInPandas(search, _FOUND)
+    def parts(name: str, group: str, size: int) -> Column:
+        """How many blocks of ``size`` the rows of a group are dealt out to."""
+        return F.element_at(F.array(F.lit(1), *[F.lit(int(n) // size + 1) for n in groups[name]]), F.col(group) + 2)
+
+    # A block of queries has one home, so that its queries need much the same groups.
+    queries = rows.where("asks").withColumn("q", F.pmod(F.xxhash64("vec_id"), parts("asking", "home", query_block)))
+    asked = rows.select("vec_id", "x", F.col("home").alias("to")).withColumn("b", F.pmod(F.xxhash64("vec_id"), parts("n", "to", block)))
+
+    def search_groups(queries: DataFrame) -> DataFrame:
+        """The best rows of every block of the group ``to`` for each query; a vector moves once per block of queries that needs it."""
+        keys = ["home", "q", "to", "b"]
+        blocks = F.explode(F.sequence(F.lit(0).cast("long"), (parts("n", "to", block) - 1).cast("long"))).alias("b")
+        asking = queries.select("vec_id", "x", "home", "q", "to", blocks)
+        needed = asked.join(queries.select("home", "q", "to").distinct(), "to")
+        apart = needed.select(*[F.col(c).alias(c) for c in ["vec_id", "x", *keys]])  # both sides come from the same table
+        return asking.groupBy(*keys).cogroup(apart.groupBy(*keys)).applyInPandas(search, _FOUND)
+
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    ranked = lambda found: found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked(search_groups(queries.withColumn("to", F.col("home")))).write.parquet(f"{folder}-home")
+    home = spark.read.parquet(f"{folder}-home")
+    least = home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    others = groups_to_search(queries.join(least, "vec_id", "left"), groups)
+    return ranked(home.drop("rank").unionByName(search_groups(others))).select("query_id", "rank", "vec_id", "score")

@@ -38,6 +38,28 @@ def test_top_products_equal_all_products(spark, blocks):
     assert {tuple(r) for r in found.collect()} == plain_top(rows, 5)
 
 
+def test_queries_skip_groups_that_cannot_hold_a_result(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(12, 8))
+    x = (centres / np.linalg.norm(centres, axis=1, keepdims=True) * 900)[np.arange(1200) % 12] + rng.normal(size=(1200, 8)) * 5
+    x = x.astype(np.int64)
+    pivots = pivot_search.choose_pivots(x, 12)
+    rows = spark.createDataFrame([(i, v.tolist(), i % 50 == 0) for i, v in enumerate(x)], "vec_id long, x array<long>, asks boolean")
+    placed = pivot_search.place_vectors(rows, pivots, 8)
+    groups = pivot_search.group_ranges(placed, len(pivots))
+    assert groups["n"].sum() == 1200 and groups["asking"].sum() == 24
+    home = {r.vec_id: r.home for r in placed.select("vec_id", "home").collect()}
+    asking = placed.where("asks").withColumn("least", F.lit(None).cast("long"))
+    assert pivot_search.groups_to_search(asking, groups).count() == 24 * 11  # without a product to reach, every group may hold one
+    products = x @ x.T
+    fifth = {i: int(sorted((products[i, j] for j in range(1200) if j != i and home[j] == home[i]), reverse=True)[4]) for i in range(0, 1200, 50)}
+    least = spark.createDataFrame(list(fifth.items()), "vec_id long, least long")
+    sent = {(r.vec_id, r.to) for r in pivot_search.groups_to_search(placed.join(least, "vec_id"), groups).collect()}
+    assert len(sent) < 24 * 11 / 2
+    needed = {(i, home[j]) for i in fifth for j in range(1200) if products[i, j] >= fifth[i] and home[j] != home[i]}
+    assert needed <= sent
+
+
 def test_search_stops_before_the_last_vector(monkeypatch):
     rng = np.random.default_rng(1)
     x = (np.repeat(rng.normal(size=(20, 4)) * 900, 200, 0) + rng.normal(size=(4000, 4))).astype(np.int64)
