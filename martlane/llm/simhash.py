@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from martlane.operators.components import connected_components
 from martlane.llm.samples import parts, slices
 from martlane.session import run_dir
+from martlane.sources.tables import spread
 
 #: Most fingerprints of a crowded signature that one comparison block takes from one side.
 BLOCK = 8192
@@ -146,25 +147,28 @@ def links(prints: DataFrame, max_bits: int = 3, block: int = BLOCK) -> DataFrame
 
 
 def near_duplicates(
-    docs: DataFrame, width: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, width: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text", share: int = 1_000_000
 ) -> DataFrame:
     """``(doc_id, fp, component_id)``: each row's fingerprint and near-duplicate group.
 
     Fingerprints link at ``max_bits`` or fewer differing bits, and
     ``component_id`` is the smallest id reachable over links.  A null or empty
     text has fingerprint zero and links like any other.  Repeated rows stay,
-    other columns are ignored, and an empty table gives no rows.
+    other columns are ignored, and an empty table gives no rows.  Rows of one
+    fingerprint are named in parts of about ``share``, however common it is.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "fingerprints")
     fingerprints(docs, width, id_col, text_col).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.ceil(F.count("*") / share).alias("parts"))
     distinct.write.parquet(f"{folder}-distinct")
     distinct = spark.read.parquet(f"{folder}-distinct")
-    groups = connected_components(links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    # Every fingerprint gives many signatures, so even a small table is dealt out to all cores.
+    groups = connected_components(links(spread(distinct.select("fp")), max_bits)).withColumnRenamed("node", "fp")
     named = groups.join(distinct, "fp").groupBy("component").agg(F.min("first_id").alias("group_id"))
-    known = distinct.join(groups.join(named, "component").select("fp", "group_id"), "fp", "left")
-    return rows.join(known.select("fp", F.coalesce("group_id", "first_id").alias("component_id")), "fp").select(
-        "doc_id", "fp", "component_id"
-    )
+    known = distinct.join(groups.join(named, "component").select("fp", "group_id"), "fp", "left").select(
+        "fp", F.coalesce("group_id", "first_id").alias("component_id"), F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part"))
+    common = F.broadcast(distinct.where("parts > 1").select("fp", "parts"))  # fewer than one for every ``share`` rows
+    part = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.lit(0)) + 1
+    return rows.join(common, "fp", "left").withColumn("part", part).join(known, ["fp", "part"]).select("doc_id", "fp", "component_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from martlane.llm import simhash
@@ -47,7 +48,8 @@ def test_long_text_is_cut_without_losing_shingles(monkeypatch):
     assert simhash.fingerprint(text.encode()) == whole == plain_fingerprint(text)
 
 
-def test_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("share", [1_000_000, 2])
+def test_groups_equal_all_pairs(spark, share):
     rng = random.Random(7)
     words = [f"w{i}" for i in range(300)]
     texts = list(TEXTS)
@@ -59,7 +61,7 @@ def test_groups_equal_all_pairs(spark):
             texts.append(" ".join(copy))
     rows = [(i * 3 + 1, t, "x", 0) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fp string, component_id int")
-    found = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
+    found = {r.doc_id: r for r in simhash.near_duplicates(docs, share=share).collect()}
     prints = {i: plain_fingerprint(t) for i, t, *_ in rows}
     assert {k: r.fp % 2**64 for k, r in found.items()} == prints
     assert {k: r.component_id for k, r in found.items()} == plain_groups(prints, 3)
