@@ -414,3 +414,22 @@ def test_long_word_lists_segment_like_the_sequential_walk(spark):
     found = {r.id: r.tokens for r in with_tokens(rows, words, "text").collect()}
     known, longest = prepare_dictionary([w for w in short if w])
     assert found == {k: tokenize(text, known, longest) for k, text in enumerate(texts)}
+
+
+def test_lookup_matches_ids_exactly_as_text_with_small_keys(spark):
+    facts = spark.createDataFrame([(7,), (8,), (None,)], "sku_id long")
+    skus = spark.createDataFrame([("7", "a"), ("08", "b"), (" 8", "c"), ("x", "d"), (None, "e")], "id string, sku_name string")
+    found = O.lookup(facts, skus, "sku_id", {"sku_name": "name"})
+    assert {(r.sku_id, r.name) for r in found.collect()} == {(7, "a"), (8, None), (None, None)}
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in line]
+    assert joins and not any("cast(sku_id" in line for line in joins)  # compared as numbers
+
+
+def test_described_skus_carry_the_names_of_their_spu_brand_and_category(spark):
+    skus = spark.createDataFrame([("1", "5", "6", "7"), ("2", "05", None, "9")], "id string, spu_id string, tm_id string, category3_id string")
+    spus = spark.createDataFrame([("5", "phone")], "id string, spu_name string")
+    brands = spark.createDataFrame([("6", "acme")], "id string, tm_name string")
+    categories = spark.createDataFrame([("7", "mobile")], "id string, name string")
+    got = O.describe_skus(skus, spus, brands, categories).select("id", "spu_name", "tm_name", "category3_name")
+    assert {tuple(r) for r in got.collect()} == {("1", "phone", "acme", "mobile"), ("2", None, None, None)}
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
