@@ -148,8 +148,10 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.9, support: float = 3
     ).where((F.col("wordings") >= support) | (F.col("term") == "")).write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
 
-    pairs = near.where("term != ''")
-    found = texts.select(F.explode(_terms(F.col("text"))).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi")
+    # Few of them are terms.  On their own they have a known size, so that texts are not dealt out by word to meet them.
+    near.where("term != ''").write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    found = texts.select(F.explode(_terms(F.col("text"))).alias("term")).join(pairs.select("term"), "term", "left_semi")
     everywhere = found.groupBy("term").agg(F.count("*").alias("documents"))
     entities = near.where("term = ''").select("entity", F.col("together").alias("mentions"))
     content = F.log(F.lit(texts.count()) / F.col("mentions"))
