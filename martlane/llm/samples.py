@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -89,15 +90,18 @@ def feature_matrix(sample: DataFrame, features: Callable[[pa.RecordBatch], np.nd
     """The features and classes of a bounded sample, gathered for fitting.
 
     ``features`` gets batches with the columns of ``sample`` and returns a row of
-    32-bit floats for each document.
+    32-bit floats for each document.  Most of them are zero, so rows travel
+    compressed, and they are put in order here: a sort by Spark would gather
+    whole rows as bounds of its ranges.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            rows = [x.tobytes() for x in features(part).astype(np.float32)]
+            rows = [zlib.compress(x.tobytes(), 1) for x in features(part).astype(np.float32)]
             yield pa.RecordBatch.from_arrays([part.column("class").cast(pa.string()), pa.array(rows, pa.binary())],
                                              ["class", "x"])
 
-    found = sample.mapInArrow(run, "class string, x binary").orderBy("class", "x").toArrow()
-    x = np.frombuffer(b"".join(found["x"].to_pylist()), np.float32)
-    return x.reshape(found.num_rows, -1) if found.num_rows else x.reshape(0, 0), found["class"].to_pylist()
+    found = sample.mapInArrow(run, "class string, x binary").toArrow().to_pydict()
+    rows = sorted(zip(found["class"], map(zlib.decompress, found["x"])))
+    x = np.frombuffer(b"".join(row for _, row in rows), np.float32)
+    return x.reshape(len(rows), -1) if rows else x.reshape(0, 0), [name for name, _ in rows]

@@ -127,8 +127,9 @@ def links(prints: DataFrame, max_bits: int = 3, block: int = BLOCK) -> DataFrame
     ).select("a", "b")
 
     blocks = F.ceil(F.col("n") / block).cast("int")
+    # Signatures are 64 times as many as fingerprints, which Spark doesn't foresee when it looks for a side to broadcast.
     members = (
-        _signatures(prints, max_bits).join(shared.where("n > 2").select(*keys, "n"), keys)
+        _signatures(prints, max_bits).hint("merge").join(shared.where("n > 2").select(*keys, "n"), keys)
         .withColumn("blocks", blocks)
         .withColumn("own", F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -94,3 +94,11 @@ def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(90, 91), (5, 5), (91, 90)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {**{i: 0 for i in range(41)}, 90: 90, 91: 90}
+
+
+def test_signatures_are_not_broadcast(spark, scratch):
+    """A table of fingerprints that is small enough to broadcast has 64 times as many signatures."""
+    spark.range(200).selectExpr("xxhash64(id) as fp").write.parquet(f"{scratch}/prints")
+    found = simhash.links(spark.read.parquet(f"{scratch}/prints"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
