@@ -18,6 +18,27 @@ def test_filters_on_messages_do_not_parse_them_again(spark):
     assert not [step for step in plan.splitlines() if "Filter" in step and "parseJson" in step]
 
 
+def test_event_fields_are_taken_from_a_message_at_once(spark):
+    # Messages made up for the test, with values of unexpected types.
+    sent = [
+        '{"common":{"mid":"a","vc":{"x":1},"ar":3},"ts":1,"page":"home","start":"","displays":{}}',
+        '{"common":{"mid":"a"},"ts":1,"page":{"page_id":5,"during_time":"7"},"start":{"entry":"icon","loading_time":9},'
+        '"error":{"error_code":1.5,"msg":[1]},"displays":[null,{"item":4,"pos_id":3},{"pos_id":"1"}],"actions":[{"ts":5}]}',
+        '{"common":{"mid":"a"},"ts":1,"page":null,"start":null,"error":null,"actions":[]}',
+    ]
+    lines = spark.createDataFrame([(i, None, line) for i, line in enumerate(sent)], "log_id long, arrived_at timestamp, line string")
+    events = L.extract_events(L.parse_messages(lines).where("is_clean"))
+    odd, full, bare = events.orderBy("log_id").collect()
+    assert (odd.vc, odd.ar, odd.page_is_object, odd.has_start, odd.start_nonempty, odd.displays) == ('{"x":1}', "3", False, True, False, None)
+    assert (full.page_id, full.during_time, full.entry, full.loading_time, full.start_nonempty) == ("5", None, "icon", 9, True)
+    assert (full.has_error, full.error_code, full.msg) == (True, None, "[1]")
+    assert [tuple(d) for d in full.displays] == [(None,) * 4, (None, "4", None, 3), (None,) * 4]
+    assert [tuple(a) for a in full.actions] == [(None, None, None, 5)]
+    assert (bare.page_is_object, bare.has_start, bare.has_error, bare.actions) == (False, False, False, [])
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("struct<page_id") <= 1 and plan.count("$.common") <= 4  # once for the events, else only to judge the device id
+
+
 def test_a_slice_from_one_part_of_a_table_is_many_files(spark, scratch):
     rows = spark.range(0, 3 * replay.ROWS_PER_FILE, 1, 1)
     replay.publish_slice(rows, "id", [None, None], 0, scratch)
