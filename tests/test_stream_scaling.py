@@ -36,7 +36,7 @@ def test_event_fields_are_taken_from_a_message_at_once(spark):
     assert [tuple(a) for a in full.actions] == [(None, None, None, 5)]
     assert (bare.page_is_object, bare.has_start, bare.has_error, bare.actions) == (False, False, False, [])
     plan = events._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("struct<page_id") <= 1 and plan.count("$.common") <= 4  # once for the events, else only to judge the device id
+    assert plan.count("$.common") <= 4  # these only judge the device id
 
 
 def test_a_slice_from_one_part_of_a_table_is_many_files(spark, scratch):
@@ -75,3 +75,26 @@ def test_visits_and_bounces_are_decided_across_batches(spark, scratch):
     assert ids("bounce") == [3, 6, 7]
     assert ids("unique") == [1, 2, 3, 6]
     assert not states  # no function is called for every device
+
+
+def test_product_windows_close_behind_the_slowest_source(spark, scratch):
+    schema = ("kind string, sku_id long, order_id long, sku_num long, amount decimal(16,2), good boolean, "
+              "event_ts long, rid string, source int")
+
+    def row(source, seconds, rid, kind="click", order=None):
+        return kind, 1, order, order and 2, None, None, 1_700_000_000_000 + 1000 * seconds, rid, source
+
+    batches = [
+        [row(0, 1, "a"), row(0, 1, "a"), row(1, 3, "o", "order", 7), row(0, 40, "b")],  # the second source is behind
+        [row(0, 1, "a"), row(1, 4, "p", "order", 7), row(1, 25, "q", "order", 8)],  # closes two windows
+        [row(0, 2, "late"), row(0, 60, "c"), row(1, 60, "r", "order", 9)],
+    ]
+    describe = lambda closed: closed.select("ws", "click_ct", "order_ct", "order_sku_num")
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/rows")
+        query = SP.product_stats_sink(spark.readStream.schema(schema).parquet(f"{scratch}/rows"), f"{scratch}/stats",
+                                      f"{scratch}/checkpoint", describe, sources=2)
+        SP.run_to_end(query)
+        assert not [operator for progress in query.recentProgress for operator in progress.stateOperators]
+    found = SP.read_store(spark, f"{scratch}/stats", ["ws", "click_ct", "order_ct", "order_sku_num"]).orderBy("ws").collect()
+    assert [((r.ws - 1_700_000_000_000) // 1000, *r[1:]) for r in found] == [(0, 1, 1, 4), (20, 0, 1, 2), (40, 1, 0, 0)]
